@@ -58,47 +58,37 @@ def parse_iso_date(c: str | Column) -> Column:
     """A date shaped exactly dddd-dd-dd, cast; NULL when the shape differs.
 
     A shaped but impossible date (2025-02-30) also gives NULL; pair with
-    :func:`iso_date_impossible` to tell the two apart.
+    :func:`iso_date_shaped` to tell the two apart.
     """
     c = col(c)
     return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
-def iso_date_impossible(c: str | Column) -> Column:
-    c = col(c)
-    return F.coalesce(c.rlike(ISO_DATE_SHAPE) & c.try_cast("date").isNull(), F.lit(False))
-
-
-def _canonical_timestamp(c: Column) -> Column:
-    """Rewrite a fully shaped timestamp as 'yyyy-MM-dd HH:mm:ss[.ffffff]'.
-
-    The separator may be a space or lowercase t; a fraction is truncated to
-    microseconds and a zone suffix is dropped.
-    """
-    date_part = F.regexp_extract(c, TIMESTAMP_FULL, 1)
-    time_part = F.regexp_extract(c, TIMESTAMP_FULL, 2)
-    fraction = F.substring(F.regexp_extract(c, TIMESTAMP_FULL, 3), 1, 7)
-    return F.concat(date_part, F.lit(" "), time_part, fraction)
-
-
 def parse_guarded_timestamp(c: str | Column) -> Column:
     """A punch or schedule timestamp, or NULL.
 
-    Text that does not start with a date, a space or lowercase t and
-    hh:mm:ss is NULL.  Text that starts so but carries anything other than
-    an optional fraction and zone, or names an impossible date or time, is
-    also NULL here; :func:`timestamp_impossible` flags it for rejection.
+    Only text of the form date, a space or lowercase t, hh:mm:ss, an optional
+    fraction (truncated to microseconds) and an optional zone (ignored) is
+    cast; an impossible date or time gives NULL.  Pair with
+    :func:`timestamp_shaped` to tell text that merely fails the guard (NULL,
+    kept) from shaped text that is invalid (rejected).
     """
     c = col(c)
-    return F.when(c.rlike(TIMESTAMP_FULL), _canonical_timestamp(c).try_cast("timestamp_ntz"))
+    canonical = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 1 << 20))
+    return F.when(c.rlike(TIMESTAMP_FULL), canonical.try_cast("timestamp_ntz"))
 
 
-def timestamp_impossible(c: str | Column) -> Column:
-    """True when the text passes the shape guard but is not a valid date-time."""
-    c = col(c)
-    valid = F.when(c.rlike(TIMESTAMP_FULL),
-                   _canonical_timestamp(c).try_cast("timestamp_ntz").isNotNull())
-    return F.coalesce(c.rlike(TIMESTAMP_GUARD) & ~F.coalesce(valid, F.lit(False)), F.lit(False))
+def timestamp_shaped(c: str | Column) -> Column:
+    """True when the text starts with date, a space or lowercase t, and hh:mm:ss."""
+    return F.coalesce(col(c).rlike(TIMESTAMP_GUARD), F.lit(False))
+
+
+def hours_shaped(c: str | Column) -> Column:
+    return F.coalesce(col(c).rlike(HOURS_SHAPE), F.lit(False))
+
+
+def iso_date_shaped(c: str | Column) -> Column:
+    return F.coalesce(col(c).rlike(ISO_DATE_SHAPE), F.lit(False))
 
 
 def parse_hours(c: str | Column) -> Column:
@@ -107,12 +97,6 @@ def parse_hours(c: str | Column) -> Column:
     return F.when(c.rlike(HOURS_SHAPE), c.try_cast("decimal(5,2)"))
 
 
-def hours_out_of_range(c: str | Column) -> Column:
-    """True when the hours text is well shaped but rounds to 1000 or more."""
-    c = col(c)
-    return F.coalesce(c.rlike(HOURS_SHAPE) & c.try_cast("decimal(5,2)").isNull(), F.lit(False))
-
-
 def parse_decimal_4_1(c: str | Column) -> Column:
     """A decimal rounded half up to one place, NULL when blank or not a decimal under 1000."""
     return blank_to_null(c).try_cast("decimal(4,1)")
@@ -174,6 +158,11 @@ def first_failure(reasons: Column, raw_by_field: dict[str, Column]) -> Column:
 
 
 def failing_fields(checks: list[tuple[str, Column]]) -> Column:
-    """Names of the failing checks, in the given order, as array<string>."""
-    return F.filter(F.array(*[F.when(fail, F.lit(name)) for name, fail in checks]),
-                    lambda x: x.isNotNull())
+    """Names of the failing checks, in the given order, as array<string>.
+
+    Built by concatenating one- or zero-element arrays, which stays inside
+    generated code (a lambda filter would fall back to interpretation).
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(fail, F.lit(False)), F.array(F.lit(name))).otherwise(empty)
+                      for name, fail in checks])

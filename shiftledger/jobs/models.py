@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
 from shiftledger.plans import marts, staging
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
-from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table
+from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table, spread_partitions
 
 # The date tenure is counted to when a build does not say otherwise.
 DEFAULT_AS_OF = "2026-12-31"
 
 
+def _feed(spark: SparkSession, root: str, name: str, columns: list[str], loaded_before) -> DataFrame:
+    df = read_table(spark, root, name, columns + ["loaded_at", "source_file"])
+    if loaded_before is not None:
+        df = df.filter(F.col("loaded_at") < F.lit(loaded_before))
+    return spread_partitions(df)
+
+
 def employee_feed(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:
-    df = read_table(spark, root, EMPLOYEE_FEED, EMPLOYEE_COLUMNS + ["loaded_at", "source_file"])
-    return df if loaded_before is None else df.filter(F.col("loaded_at") < F.lit(loaded_before))
+    """Raw employee rows, optionally only those loaded before a time."""
+    return _feed(spark, root, EMPLOYEE_FEED, EMPLOYEE_COLUMNS, loaded_before)
 
 
 def punch_feed(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:
-    df = read_table(spark, root, PUNCH_FEED, PUNCH_COLUMNS + ["loaded_at", "source_file"])
-    return df if loaded_before is None else df.filter(F.col("loaded_at") < F.lit(loaded_before))
+    """Raw timesheet rows, optionally only those loaded before a time."""
+    return _feed(spark, root, PUNCH_FEED, PUNCH_COLUMNS, loaded_before)
 
 
 def employee_ids(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:

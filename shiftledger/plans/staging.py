@@ -9,7 +9,7 @@ then the greatest file name, then the greatest raw values column by column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import cleanse as C
@@ -24,37 +24,41 @@ _REQUIRED_DATES = ["job_start_date", "dob", "hire_date", "recent_hire_date"]
 
 # ---------------------------------------------------------------- employees
 
+_EMPLOYEE_PARSERS = {
+    "job_start_date": C.parse_date_flexible,
+    "dob": C.parse_date_flexible,
+    "hire_date": C.parse_date_flexible,
+    "recent_hire_date": C.parse_date_flexible,
+    "term_date": C.parse_date_flexible,
+    "years_of_experience": C.parse_decimal_4_1,
+    "is_per_deim": C.parse_boolean_word,
+    "scheduled_weekly_hour": C.parse_integer,
+    "active_status": C.parse_boolean_word,
+}
+
+
+def _parsed_employees(raw: DataFrame) -> DataFrame:
+    """Raw rows plus each typed field parsed once, as ``_v_<field>``."""
+    return raw.select("*", *[parse(f).alias(f"_v_{f}") for f, parse in _EMPLOYEE_PARSERS.items()])
+
+
 def _employee_checks() -> list[tuple[str, object]]:
-    """(field, failure) pairs in table order."""
+    """(field, failure) pairs in table order, over parsed rows."""
     checks = {"client_employee_id": F.col("client_employee_id").isNull()}
-    for d in _REQUIRED_DATES:
-        checks[d] = C.parse_date_flexible(d).isNull()
-    checks["term_date"] = C.unparsed("term_date", C.parse_date_flexible("term_date"))
-    checks["years_of_experience"] = C.unparsed("years_of_experience",
-                                               C.parse_decimal_4_1("years_of_experience"))
-    checks["is_per_deim"] = C.unparsed("is_per_deim", C.parse_boolean_word("is_per_deim"))
-    checks["scheduled_weekly_hour"] = C.unparsed("scheduled_weekly_hour",
-                                                 C.parse_integer("scheduled_weekly_hour"))
-    checks["active_status"] = C.unparsed("active_status", C.parse_boolean_word("active_status"))
+    for f in _EMPLOYEE_PARSERS:
+        typed = F.col(f"_v_{f}")
+        checks[f] = typed.isNull() if f in _REQUIRED_DATES else C.unparsed(f, typed)
     return [(c, checks[c]) for c in EMPLOYEE_COLUMNS if c in checks]
 
 
 def _with_employee_reasons(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_reasons", C.failing_fields(_employee_checks()))
+    return _parsed_employees(raw).withColumn("_reasons", C.failing_fields(_employee_checks()))
 
 
 def _typed_employee_columns() -> list:
-    typed = {
-        "department_name": C.strip_department_prefix("department_name", "department_id"),
-        "term_date": C.parse_date_flexible("term_date"),
-        "years_of_experience": C.parse_decimal_4_1("years_of_experience"),
-        "is_per_deim": C.parse_boolean_word("is_per_deim"),
-        "scheduled_weekly_hour": C.parse_integer("scheduled_weekly_hour"),
-        "active_status": C.parse_boolean_word("active_status"),
-    }
-    for d in _REQUIRED_DATES:
-        typed[d] = C.parse_date_flexible(d)
-    typed["anniversary_date"] = F.add_months(C.parse_date_flexible("recent_hire_date"), 12)
+    typed = {f: F.col(f"_v_{f}") for f in _EMPLOYEE_PARSERS}
+    typed["department_name"] = C.strip_department_prefix("department_name", "department_id")
+    typed["anniversary_date"] = F.add_months(F.col("_v_recent_hire_date"), 12)
     out = []
     for field in STG_EMPLOYEES.fields:
         expr = typed.get(field.name, F.col(field.name))
@@ -77,7 +81,7 @@ def stage_employees(raw_employees: DataFrame) -> DataFrame:
     """One typed row per employee id from the accepted raw rows."""
     accepted = _with_employee_reasons(raw_employees).filter(F.size("_reasons") == 0)
     order = greatest_first(["loaded_at", "source_file"] + EMPLOYEE_COLUMNS[1:])
-    latest = latest_per_key(accepted.drop("_reasons"), EMPLOYEE_KEY, order)
+    latest = latest_per_key(accepted, EMPLOYEE_KEY, order)
     return latest.select(*_typed_employee_columns())
 
 
@@ -106,14 +110,18 @@ def _drop_blank_punches(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
+_PUNCH_PARSERS = {
+    "hours_worked": C.parse_hours,
+    "punch_apply_date": C.parse_iso_date,
+    **{t: C.parse_guarded_timestamp for t in _TIMESTAMPS},
+}
+
+
 def _punch_checks() -> list[tuple[str, object]]:
-    checks = {
-        "hours_worked": C.hours_out_of_range("hours_worked"),
-        "punch_apply_date": C.iso_date_impossible("punch_apply_date"),
-    }
-    for t in _TIMESTAMPS:
-        checks[t] = C.timestamp_impossible(t)
-    return [(c, checks[c]) for c in PUNCH_COLUMNS if c in checks]
+    """(field, rejection) pairs in table order: shaped right but no valid value."""
+    shaped = {"hours_worked": C.hours_shaped, "punch_apply_date": C.iso_date_shaped,
+              **{t: C.timestamp_shaped for t in _TIMESTAMPS}}
+    return [(c, shaped[c](c) & F.col(f"_v_{c}").isNull()) for c in PUNCH_COLUMNS if c in shaped]
 
 
 def _typed_punch_columns() -> list:
@@ -127,18 +135,16 @@ def _typed_punch_columns() -> list:
             F.nullif(F.col("punch_in_comment"), F.lit(C.NULL_SENTINEL)), blank_is_empty=True),
         "punch_out_comment": C.split_multivalue(
             F.nullif(F.col("punch_out_comment"), F.lit(C.NULL_SENTINEL)), blank_is_empty=True),
-        "hours_worked": C.parse_hours("hours_worked"),
-        "punch_apply_date": C.parse_iso_date("punch_apply_date"),
+        **{f: F.col(f"_v_{f}") for f in _PUNCH_PARSERS},
     }
-    for t in _TIMESTAMPS:
-        typed[t] = C.parse_guarded_timestamp(t)
     return [typed.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in STG_TIMESHEETS.fields]
 
 
 def _screened_punches(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:
     known = _drop_blank_punches(known_employee_punches(raw_punches, raw_employees))
-    return known.withColumn("_reasons", C.failing_fields(_punch_checks()))
+    parsed = known.select("*", *[parse(f).alias(f"_v_{f}") for f, parse in _PUNCH_PARSERS.items()])
+    return parsed.withColumn("_reasons", C.failing_fields(_punch_checks()))
 
 
 def punch_rejects(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:
@@ -153,21 +159,35 @@ def punch_rejects(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame
 
 
 def typed_punches(screened: DataFrame) -> DataFrame:
-    """Type accepted punches and drop those without a work date, punch-in or punch-out.
+    """Typed punches with an ``_excluded`` flag instead of a filter.
 
-    Raw text of the non-key columns is kept (prefixed ``_raw_``) for the
+    A row is excluded when it is rejected or lacks a work date, punch-in or
+    punch-out.  Flagging rather than filtering here keeps every field parsed
+    once: a filter would be pushed below this projection and re-evaluate the
+    parsers.  Raw text of the non-key columns is kept (``_raw_``) for the
     deduplication tie-break.
     """
     raw_cols = [c for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
-    typed = screened.filter(F.size("_reasons") == 0).select(
-        *_typed_punch_columns(), *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
-    return typed.dropna(subset=["punch_apply_date", "punch_in_datetime", "punch_out_datetime"])
+    typed = screened.select(*_typed_punch_columns(), "_reasons",
+                            *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
+    missing = (F.col("punch_apply_date").isNull() | F.col("punch_in_datetime").isNull()
+               | F.col("punch_out_datetime").isNull())
+    return typed.withColumn("_excluded", (F.size("_reasons") > 0) | missing).drop("_reasons")
 
 
 def dedupe_punches(typed: DataFrame) -> DataFrame:
+    """Keep the latest accepted row per punch key.
+
+    Excluded rows rank after every accepted row of their key, so a key whose
+    best row is excluded has no accepted row at all; the filter after the
+    window drops them together with the duplicates.
+    """
     raw_cols = [f"_raw_{c}" for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
-    order = greatest_first(["loaded_at", "source_file"] + raw_cols)
-    return latest_per_key(typed, PUNCH_KEY, order).drop(*raw_cols)
+    order = [F.col("_excluded").asc()] + greatest_first(["loaded_at", "source_file"] + raw_cols)
+    rank = F.row_number().over(Window.partitionBy(*PUNCH_KEY).orderBy(*order))
+    return (typed.withColumn("_rank", rank)
+            .filter((F.col("_rank") == 1) & ~F.col("_excluded"))
+            .drop("_rank", "_excluded", *raw_cols))
 
 
 def stage_timesheets(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:

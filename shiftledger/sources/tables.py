@@ -22,7 +22,26 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Read one input table; ``columns`` limits the scan to those columns."""
+               columns: list[str] | None = None, spread: bool = False) -> DataFrame:
+    """Read one input table; ``columns`` limits the scan to those columns.
+
+    With ``spread``, an input that yields fewer scan tasks than the cluster's
+    default parallelism (a few large row groups) is rebalanced round-robin
+    so that row-level parsing runs on every core.  Round-robin, not hashing on
+    a key, so that a key holding a large share of the rows cannot skew it.
+    Inputs that already split into enough tasks are left untouched.
+    """
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        df = spread_partitions(df)
+    return df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
