@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
+from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans import marts, staging
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table, spread_partitions
@@ -17,7 +18,7 @@ DEFAULT_AS_OF = "2026-12-31"
 def _feed(spark: SparkSession, root: str, name: str, columns: list[str], loaded_before) -> DataFrame:
     df = read_table(spark, root, name, columns + ["loaded_at", "source_file"])
     if loaded_before is not None:
-        df = df.filter(F.col("loaded_at") < F.lit(loaded_before))
+        df = df.filter(F.col("loaded_at") < ntz_literal(loaded_before))
     return spread_partitions(df)
 
 
@@ -35,7 +36,7 @@ def employee_ids(spark: SparkSession, root: str, loaded_before=None) -> DataFram
     """Only the id column of the employee feed (for the known-employee filter)."""
     df = read_table(spark, root, EMPLOYEE_FEED, ["client_employee_id", "loaded_at"])
     if loaded_before is not None:
-        df = df.filter(F.col("loaded_at") < F.lit(loaded_before))
+        df = df.filter(F.col("loaded_at") < ntz_literal(loaded_before))
     return df.select("client_employee_id")
 
 

@@ -51,4 +51,10 @@ def rows_after_cursor(source: DataFrame, cursor, column: str = "loaded_at") -> D
     """
     if cursor is None:
         return source
-    return source.filter(F.col(column) > F.lit(cursor))
+    return source.filter(F.col(column) > ntz_literal(cursor))
+
+
+def ntz_literal(value):
+    """A timestamp_ntz literal from a datetime or ISO text, independent of time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

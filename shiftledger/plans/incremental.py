@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import calendar as cal
-from shiftledger.operators.merge import rows_after_cursor, upsert_by_key
+from shiftledger.operators.merge import ntz_literal, rows_after_cursor, upsert_by_key
 from shiftledger.plans import marts, staging
 from shiftledger.sources.store import TableStore
 
@@ -78,9 +78,9 @@ def refresh_stg_employees(store: TableStore, raw_employees: DataFrame) -> bool:
 def newly_seen_employee_punches(raw_punches: DataFrame, raw_employees: DataFrame, cursor) -> DataFrame:
     """Punches loaded up to ``cursor`` whose employee first appears after it."""
     ids = raw_employees.select("client_employee_id").dropDuplicates()
-    seen = raw_employees.filter(F.col("loaded_at") <= F.lit(cursor)).select("client_employee_id")
+    seen = raw_employees.filter(F.col("loaded_at") <= ntz_literal(cursor)).select("client_employee_id")
     new_ids = ids.join(seen, "client_employee_id", "left_anti")
-    old = raw_punches.filter(F.col("loaded_at") <= F.lit(cursor))
+    old = raw_punches.filter(F.col("loaded_at") <= ntz_literal(cursor))
     return old.join(new_ids, "client_employee_id", "left_semi")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import calendar as cal
 from shiftledger.functions import cleanse as C
+from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans.marts import in_calendar
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 
@@ -249,7 +250,7 @@ def short_rest_violations(stg: DataFrame, min_rest_hours: int = 8) -> DataFrame:
 def affected_employee_days(stg: DataFrame, batch_from, start=cal.CALENDAR_START,
                            end=cal.CALENDAR_END) -> DataFrame:
     """Employee-days touched by punches loaded at or after ``batch_from``."""
-    batch = stg.filter((F.col("loaded_at") >= F.lit(batch_from))
+    batch = stg.filter((F.col("loaded_at") >= ntz_literal(batch_from))
                        & in_calendar(F.col("punch_apply_date"), start, end))
     return (batch.groupBy("client_employee_id", cal.date_key(F.col("punch_apply_date")).alias("date_key"))
             .agg(F.count(F.lit(1)).alias("new_punches"),

@@ -95,7 +95,8 @@ class TableStore:
 
     # -------------------------------------------------------------- writes
 
-    def write_parts(self, name: str, df: DataFrame, part_col: str | None = None) -> dict[str, str]:
+    def write_parts(self, name: str, df: DataFrame, part_col: str | None = None,
+                    append: bool = False) -> dict[str, str]:
         """Write ``df`` to a fresh folder; return {part: folder} for what was written.
 
         With ``part_col`` (a string column), each distinct value becomes one
@@ -105,7 +106,7 @@ class TableStore:
         base = f"{self.root}/{name}/{dt.datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if part_col is None:
             df.write.parquet(base)
-            return {WHOLE: base}
+            return {base.rsplit("/", 1)[1] if append else WHOLE: base}
         df.withColumnRenamed(part_col, "_part").write.partitionBy("_part").parquet(base)
         fs, path = self._fs(base)
         written = {}
@@ -116,13 +117,16 @@ class TableStore:
                     written[leaf[len("_part="):]] = f"{base}/{leaf}"
         return written
 
-    def publish(self, changes: dict[str, dict]) -> int:
+    def publish(self, changes: dict[str, dict], before_commit=None) -> int:
         """Atomically publish several tables.
 
         ``changes`` maps a table name to a dict with ``df`` (the rows to
         write, or None to move only the cursor), and optionally ``part_col`` (partitioned table), ``replace``
         (the parts that ``df`` fully replaces; default: all parts),
-        ``keep_parts`` (True to add parts rather than replace) and ``cursor``.
+        ``keep_parts`` (True to add parts rather than replace), ``append``
+        (add ``df`` as a new part of an unpartitioned table) and ``cursor``.
+        ``before_commit`` is called after all data is written and before the
+        commit record (for progress reporting).
         """
         current = self.state()
         tables = {}
@@ -133,8 +137,8 @@ class TableStore:
                 # Only the cursor moves; the table's data stays as it is.
                 tables[name] = {**current[name], "cursor": change.get("cursor")}
                 continue
-            written = self.write_parts(name, df, change.get("part_col"))
-            if change.get("keep_parts"):
+            written = self.write_parts(name, df, change.get("part_col"), append=bool(change.get("append")))
+            if change.get("keep_parts") or change.get("append"):
                 parts = {**old, **written}
             elif change.get("replace") is not None:
                 dropped = set(change["replace"])
@@ -145,8 +149,24 @@ class TableStore:
             stored_schema = T.StructType([f for f in df.schema.fields if f.name != change.get("part_col")])
             cursor = change.get("cursor", current.get(name, {}).get("cursor"))
             tables[name] = {"parts": parts, "schema": stored_schema.json(), "cursor": cursor}
+        if before_commit is not None:
+            before_commit()
         return self._commit(tables)
 
+    def register(self, tables: dict[str, tuple[str, T.StructType]]) -> int:
+        """Publish existing Parquet data as the first version of tables, without copying.
+
+        ``tables`` maps a name to (path, schema); the path becomes the part
+        ``initial``.
+        """
+        return self._commit({name: {"parts": {"initial": path}, "schema": schema.json(), "cursor": None}
+                             for name, (path, schema) in tables.items()})
+
+    def added_parts(self, name: str, before: dict[str, str]) -> list[str]:
+        """Parts of ``name`` that are not in an earlier ``parts`` mapping."""
+        e = self.entry(name)
+        return sorted(k for k in (e["parts"] if e else {}) if k not in before)
+
     def ensure(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` if absent; True if created."""
         if self.exists(name):
