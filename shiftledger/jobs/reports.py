@@ -154,3 +154,27 @@ def approx_hours_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def punch_audit_sample(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable one-percent sample of staged punches."""
     return R.punch_audit_sample(M.stg_timesheets(spark, root))
+
+
+def manager_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's reporting depth and top manager, with cycles flagged."""
+    from shiftledger.plans import org
+    return org.manager_chain_depth(M.dim_employees(spark, root))
+
+
+def manager_span_of_control(spark: SparkSession, root: str) -> DataFrame:
+    """Direct and total reports of every manager."""
+    from shiftledger.plans import org
+    return org.manager_span_of_control(M.dim_employees(spark, root))
+
+
+def early_attrition_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of leaving within 180 days of hire for each active employee."""
+    from shiftledger.plans import attrition
+    return attrition.early_attrition_risk(M.dim_employees(spark, root))
+
+
+def department_hours_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's worked hours per department."""
+    from shiftledger.plans import forecast
+    return forecast.department_hours_forecast(M.fact_attendance(spark, root))
