@@ -99,3 +99,10 @@ def dim_date_build(spark: SparkSession, root: str) -> DataFrame:
 def fact_attendance_build(spark: SparkSession, root: str) -> DataFrame:
     """Daily attendance per employee, day and department."""
     return fact_attendance(spark, root)
+
+
+def attendance_from_raw(raw_employees: DataFrame, raw_punches: DataFrame) -> DataFrame:
+    """Daily attendance built from raw employee and timesheet rows given as DataFrames."""
+    stg_emp = staging.stage_employees(raw_employees)
+    stg_ts = staging.stage_timesheets(raw_punches, raw_employees.select("client_employee_id"))
+    return marts.build_fact_attendance(stg_ts, stg_emp.select("client_employee_id"))
