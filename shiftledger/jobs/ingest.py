@@ -34,16 +34,22 @@ def register_raw_layer(store: TableStore, tables_root: str) -> None:
 
 
 def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
-                 run_time: dt.datetime | None = None, on_step=None) -> tuple[DataFrame, dict]:
+                 run_time: dt.datetime | None = None, on_step=None, only_paths: list[str] | None = None,
+                 record_as: dict | None = None) -> tuple[DataFrame, dict]:
     """Load new files from ``inbox_root``; return per-file outcomes and the raw parts added.
 
     ``on_step`` (optional) is called with a step name - 'listed', 'tokenised',
-    'written', 'committed' - as the load progresses.
+    'written', 'committed' - as the load progresses.  ``only_paths`` limits
+    the load to those files (a micro-batch of a stream).  ``record_as``
+    ({"table": name, "cursor": {...}}) appends the outcomes to that table in
+    the same commit as the data, with the given cursor.
     """
     step = on_step or (lambda name: None)
     run_time = run_time or dt.datetime.utcnow()
     ledger = store.read(P.LEDGER)
     files = inbox.list_files(spark, inbox_root)
+    if only_paths is not None:
+        files = files.filter(F.col("path").isin(only_paths))
     candidates = (P.classify(files).filter("discovered")
                   .join(ledger.select("file_name"), "file_name", "left_anti"))
     paths = [r.path for r in candidates.select("path").collect()]
@@ -56,12 +62,18 @@ def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
     after = ledger.agg(F.max("processed_at")).first()[0]
     loaded = P.load_times(outcomes.filter(F.col("status") == "loaded"), after, run_time)
     before = {name: dict((store.entry(name) or {}).get("parts", {})) for name in (P.EMPLOYEES, P.TIMESHEETS)}
+    extra = {}
+    if record_as is not None:
+        extra[record_as["table"]] = {"df": outcomes, "append": True, "cursor": record_as.get("cursor")}
     if loaded.isEmpty():
+        if extra:
+            store.publish(extra)
         return outcomes, {}
     store.publish({
         P.EMPLOYEES: {"df": P.bind_records(tokens, loaded, P.EMPLOYEES, EMPLOYEE_COLUMNS), "append": True},
         P.TIMESHEETS: {"df": P.bind_records(tokens, loaded, P.TIMESHEETS, PUNCH_COLUMNS), "append": True},
         P.LEDGER: {"df": P.ledger_rows(loaded), "append": True},
+        **extra,
     }, before_commit=lambda: step("written"))
     step("committed")
     return outcomes, {name: store.added_parts(name, before[name]) for name in before}

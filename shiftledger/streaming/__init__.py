@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous inbox loading and attendance maintenance."""
