@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import calendar as cal
 from shiftledger.operators.merge import ntz_literal, rows_after_cursor, upsert_by_key
+from shiftledger import schemas as S
 from shiftledger.plans import marts, staging
 from shiftledger.sources.store import TableStore
 
@@ -64,13 +65,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def refresh_stg_employees(store: TableStore, raw_employees: DataFrame) -> bool:
     """Upsert staged employees from raw rows newer than the table; True if changed."""
-    target = store.read(STG_EMPLOYEES) if store.exists(STG_EMPLOYEES) else None
-    cursor = _max_loaded_at(target) if target is not None else None
+    store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
+    target = store.read(STG_EMPLOYEES)
+    cursor = _max_loaded_at(target)
     delta_raw = rows_after_cursor(raw_employees, cursor)
     if delta_raw.isEmpty():
         return False
     delta = staging.stage_employees(delta_raw)
-    new = delta if target is None else upsert_by_key(target, delta, staging.EMPLOYEE_KEY)
+    new = upsert_by_key(target, delta, staging.EMPLOYEE_KEY)
     store.publish({STG_EMPLOYEES: {"df": new}})
     return True
 
@@ -86,8 +88,9 @@ def newly_seen_employee_punches(raw_punches: DataFrame, raw_employees: DataFrame
 
 def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employees: DataFrame) -> list[str]:
     """Upsert staged punches; return the apply months rewritten."""
-    exists = store.exists(STG_TIMESHEETS)
-    target_cursor = _max_loaded_at(store.read(STG_TIMESHEETS)) if exists else None
+    store.ensure(STG_TIMESHEETS, S.STG_TIMESHEETS)
+    exists = bool(store.parts(STG_TIMESHEETS))
+    target_cursor = _max_loaded_at(store.read(STG_TIMESHEETS))
     if target_cursor is None:
         delta_raw = raw_punches
     else:
@@ -111,13 +114,12 @@ def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employ
 
 def refresh_dim_employees(store: TableStore, as_of) -> None:
     """Bring staged employees newer than the dimension's cursor; recompute open tenure."""
+    store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
+    store.ensure(DIM_EMPLOYEES, S.DIM_EMPLOYEES)
     stg = store.read(STG_EMPLOYEES)
     cursor = _from_iso(store.cursor(DIM_EMPLOYEES).get("loaded_at"))
     incoming = marts.build_dim_employees(rows_after_cursor(stg, cursor), as_of)
-    if store.exists(DIM_EMPLOYEES):
-        merged = upsert_by_key(store.read(DIM_EMPLOYEES), incoming, ["client_employee_id"])
-    else:
-        merged = incoming
+    merged = upsert_by_key(store.read(DIM_EMPLOYEES), incoming, ["client_employee_id"])
     merged = marts.refresh_open_tenure(merged, as_of)
     store.publish({DIM_EMPLOYEES: {"df": merged, "cursor": {"loaded_at": _iso(_max_loaded_at(stg))}}})
 
@@ -143,6 +145,9 @@ def _fact_month(df: DataFrame) -> DataFrame:
 
 def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDAR_END) -> list[str]:
     """Recompute touched employee-days from all their punches; return months rewritten."""
+    for name, schema in ((STG_EMPLOYEES, S.STG_EMPLOYEES), (STG_TIMESHEETS, S.STG_TIMESHEETS),
+                         (DIM_EMPLOYEES, S.DIM_EMPLOYEES)):
+        store.ensure(name, schema)
     stg_emp = store.read(STG_EMPLOYEES)
     dim_ids = store.read(DIM_EMPLOYEES).select("client_employee_id")
     cursor = store.cursor(FACT_ATTENDANCE)
