@@ -20,18 +20,18 @@ def validate_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def edit_statuses(spark: SparkSession, root: str) -> DataFrame:
     """applied, duplicate, not_found or invalid per change."""
-    return E.edit_statuses(_edits(spark, root), M.dim_employees(spark, root))
+    return E.edit_statuses(_edits(spark, root), M.materialized(M.dim_employees(spark, root)))
 
 
 def create_employees(spark: SparkSession, root: str) -> DataFrame:
     """New dimension rows from applied creates."""
-    edits, dim = _edits(spark, root), M.dim_employees(spark, root)
+    edits, dim = _edits(spark, root), M.materialized(M.dim_employees(spark, root))
     return E.create_employees(edits, E.edit_statuses(edits, dim))
 
 
 def patch_employees(spark: SparkSession, root: str) -> DataFrame:
     """Employees after applied patches."""
-    edits, dim = _edits(spark, root), M.dim_employees(spark, root)
+    edits, dim = _edits(spark, root), M.materialized(M.dim_employees(spark, root))
     rows = E.patch_employees(edits, E.edit_statuses(edits, dim), dim)
     return rows.select("client_employee_id", "fullname", "work_email", "job_title", "department_name",
                        "hire_date", "recent_hire_date", "term_date", "tenure", "is_active", "is_rehired",
@@ -40,7 +40,7 @@ def patch_employees(spark: SparkSession, root: str) -> DataFrame:
 
 def soft_delete_employees(spark: SparkSession, root: str) -> DataFrame:
     """Employees after applied soft deletes."""
-    edits, dim = _edits(spark, root), M.dim_employees(spark, root)
+    edits, dim = _edits(spark, root), M.materialized(M.dim_employees(spark, root))
     rows = E.soft_delete_employees(edits, E.edit_statuses(edits, dim), dim)
     return rows.select("client_employee_id", "term_date", "tenure", "is_active", "is_early_attrition",
                        "loaded_at", "source_file")
@@ -48,7 +48,7 @@ def soft_delete_employees(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_employee_edits(spark: SparkSession, root: str) -> DataFrame:
     """The dimension after the whole batch of changes."""
-    new_dim, _ = E.apply_edits(M.dim_employees(spark, root), _edits(spark, root))
+    new_dim, _ = E.apply_edits(M.materialized(M.dim_employees(spark, root)), _edits(spark, root))
     return new_dim.select("client_employee_id", "fullname", "work_email", "department_name", "hire_date",
                           "recent_hire_date", "term_date", "tenure", "is_active", "is_rehired",
                           "is_early_attrition", "loaded_at", "source_file")

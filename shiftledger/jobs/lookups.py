@@ -35,17 +35,17 @@ def get_employee_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 def list_timesheets_pages(spark: SparkSession, root: str) -> DataFrame:
     """The requested newest-first page of each timesheet search."""
-    return L.list_timesheets_pages(_requests(spark, root), M.stg_timesheets(spark, root))
+    return L.list_timesheets_pages(_requests(spark, root), M.materialized(M.stg_timesheets(spark, root)))
 
 
 def list_timesheets_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total matching punches of each timesheet search."""
-    return L.list_timesheets_totals(_requests(spark, root), M.stg_timesheets(spark, root))
+    return L.list_timesheets_totals(_requests(spark, root), M.materialized(M.stg_timesheets(spark, root)))
 
 
 def employee_timesheet_pages(spark: SparkSession, root: str) -> DataFrame:
     """One employee's punches per request, telling unknown from empty."""
-    return L.employee_timesheet_pages(_requests(spark, root), M.stg_timesheets(spark, root))
+    return L.employee_timesheet_pages(_requests(spark, root), M.materialized(M.stg_timesheets(spark, root)))
 
 
 def timesheet_summaries(spark: SparkSession, root: str) -> DataFrame:

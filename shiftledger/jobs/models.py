@@ -9,7 +9,7 @@ from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
 from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans import marts, staging
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
-from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table, spread_partitions
+from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table
 
 # The date tenure is counted to when a build does not say otherwise.
 DEFAULT_AS_OF = "2026-12-31"
@@ -19,7 +19,7 @@ def _feed(spark: SparkSession, root: str, name: str, columns: list[str], loaded_
     df = read_table(spark, root, name, columns + ["loaded_at", "source_file"])
     if loaded_before is not None:
         df = df.filter(F.col("loaded_at") < ntz_literal(loaded_before))
-    return spread_partitions(df)
+    return df
 
 
 def employee_feed(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:
@@ -40,6 +40,16 @@ def employee_ids(spark: SparkSession, root: str, loaded_before=None) -> DataFram
     return df.select("client_employee_id")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one built model feeds several branches of a job, so that it is
+    computed once; the checkpoint is reliable storage, so a lost executor
+    does not force the model to be rebuilt.
+    """
+    return df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- builds
 
 def stg_employees(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.jobs import models as M
+from shiftledger.plans import marts
 from shiftledger.plans import reports as R
 
 # Punches loaded from this time on form the batch of affected_employee_days.
@@ -13,7 +14,9 @@ BATCH_FROM = "2026-07-01 00:00:00"
 
 def department_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Fact department names that match no cleaned dimension department name."""
-    return R.department_name_mismatch(M.fact_attendance(spark, root), M.dim_employees(spark, root))
+    dim = M.materialized(M.dim_employees(spark, root))
+    fact = marts.build_fact_attendance(M.stg_timesheets(spark, root), dim.select("client_employee_id"))
+    return R.department_name_mismatch(fact, dim)
 
 
 def overtime_top_departments(spark: SparkSession, root: str) -> DataFrame:

@@ -78,8 +78,12 @@ def employee_rejects(raw_employees: DataFrame) -> DataFrame:
 
 
 def stage_employees(raw_employees: DataFrame) -> DataFrame:
-    """One typed row per employee id from the accepted raw rows."""
-    accepted = _with_employee_reasons(raw_employees).filter(F.size("_reasons") == 0)
+    """One typed row per employee id from the accepted raw rows.
+
+    Hash-partitioned on the id first, which the deduplication window reuses.
+    """
+    accepted = (_with_employee_reasons(raw_employees.repartition("client_employee_id"))
+                .filter(F.size("_reasons") == 0))
     order = greatest_first(["loaded_at", "source_file"] + EMPLOYEE_COLUMNS[1:])
     latest = latest_per_key(accepted, EMPLOYEE_KEY, order)
     return latest.select(*_typed_employee_columns())
@@ -142,7 +146,17 @@ def _typed_punch_columns() -> list:
 
 
 def _screened_punches(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:
+    """Known, non-blank punches with each field parsed and the failing fields listed.
+
+    Rows are hash-partitioned on the employee id and the raw work-date text
+    before parsing.  An accepted work date's text equals its typed value, so
+    the deduplication window (partitioned on the same two columns plus the
+    punch-in) needs no second shuffle, and the parsing work is spread over
+    every task even when the input arrives as one large file.  The agency
+    badge's punches spread over its work dates, so the hot id is split too.
+    """
     known = _drop_blank_punches(known_employee_punches(raw_punches, raw_employees))
+    known = known.repartition("client_employee_id", "punch_apply_date")
     parsed = known.select("*", *[parse(f).alias(f"_v_{f}") for f, parse in _PUNCH_PARSERS.items()])
     return parsed.withColumn("_reasons", C.failing_fields(_punch_checks()))
 
@@ -169,6 +183,7 @@ def typed_punches(screened: DataFrame) -> DataFrame:
     """
     raw_cols = [c for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
     typed = screened.select(*_typed_punch_columns(), "_reasons",
+                            F.col("punch_apply_date").alias("_raw_apply_date"),
                             *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
     missing = (F.col("punch_apply_date").isNull() | F.col("punch_in_datetime").isNull()
                | F.col("punch_out_datetime").isNull())
@@ -184,10 +199,13 @@ def dedupe_punches(typed: DataFrame) -> DataFrame:
     """
     raw_cols = [f"_raw_{c}" for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
     order = [F.col("_excluded").asc()] + greatest_first(["loaded_at", "source_file"] + raw_cols)
-    rank = F.row_number().over(Window.partitionBy(*PUNCH_KEY).orderBy(*order))
+    # Accepted rows have a work date exactly as written, so the raw text stands
+    # in for the typed date in the key (and matches the input partitioning).
+    key = ["client_employee_id", "_raw_apply_date", "punch_in_datetime"]
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return (typed.withColumn("_rank", rank)
             .filter((F.col("_rank") == 1) & ~F.col("_excluded"))
-            .drop("_rank", "_excluded", *raw_cols))
+            .drop("_rank", "_excluded", "_raw_apply_date", *raw_cols))
 
 
 def stage_timesheets(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:

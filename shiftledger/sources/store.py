@@ -33,6 +33,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[dict] | None = None
 
     # -------------------------------------------------------------- commit log
 
@@ -40,7 +41,20 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def _records(self) -> list[dict]:
-        """All commit records, oldest first (one small text file each)."""
+        """All commit records, oldest first (one small text file each).
+
+        Read once per store object and then kept up to date by its own
+        commits (one writer per warehouse); a new store object reads afresh.
+        """
+        if self._cached is None:
+            self._cached = self._read_records()
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (after another writer has committed)."""
+        self._cached = None
+
+    def _read_records(self) -> list[dict]:
         fs, path = self._fs(self._log_dir())
         if not fs.exists(path):
             return []
@@ -71,6 +85,7 @@ class TableStore:
                   "tables": tables}
         path = f"{self._log_dir()}/{version:012d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(path)
+        self._records().append(record)
         return version
 
     # -------------------------------------------------------------- reads
