@@ -234,3 +234,250 @@ fact_attendance AS (
 )"""
 
 FACT_ATTENDANCE_BUILD = f"WITH {FACT_ATTENDANCE_CTE} SELECT * FROM fact_attendance"
+
+
+# ---------------------------------------------------------------- reports
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+_STG = _with(STG_TIMESHEETS_CTE)
+_DIM = _with(DIM_EMPLOYEES_CTE)
+_FACT = _with(FACT_ATTENDANCE_CTE)
+_FACT_MONTH = "make_date(date_key // 10000, (date_key // 100) % 100, 1)"
+_US_DIFF = "(epoch_us(punch_out_datetime) - epoch_us(punch_in_datetime))"
+
+CALENDAR_GAP_PUNCHES = f"""{_STG}
+SELECT CAST(date_trunc('month', punch_apply_date) AS DATE) AS apply_month, count(*) AS punches,
+       count(DISTINCT client_employee_id) AS employees, CAST(sum(hours_worked) AS DECIMAL(25,2)) AS hours
+FROM stg_timesheets
+WHERE punch_apply_date < DATE '2025-01-01' OR punch_apply_date > DATE '2026-12-31'
+GROUP BY 1"""
+
+TIMESHEET_SUMMARY_ALL = f"""{_STG}
+SELECT client_employee_id, count(*) AS total_records,
+       CAST(coalesce(sum(hours_worked), 0) AS DECIMAL(15,2)) AS total_hours_worked,
+       min(punch_apply_date) AS first_punch_date, max(punch_apply_date) AS last_punch_date,
+       count(DISTINCT department_name) AS unique_departments
+FROM stg_timesheets GROUP BY 1"""
+
+AGENCY_POOL_USAGE = f"""{_STG}
+SELECT punch_apply_date, department_name, count(*) AS punches, CAST(sum(hours_worked) AS DECIMAL(25,2)) AS hours,
+       min(punch_in_datetime) AS first_in, max(punch_out_datetime) AS last_out
+FROM stg_timesheets WHERE client_employee_id = '000000' GROUP BY 1, 2"""
+
+PUNCH_LOAD_LATENCY = f"""{_STG}
+SELECT CAST(date_trunc('month', CAST(loaded_at AS DATE)) AS DATE) AS load_month, count(*) AS punches,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - punch_apply_date >= 2) AS late_punches,
+       CAST(max(CAST(loaded_at AS DATE) - punch_apply_date) AS INTEGER) AS max_lag_days,
+       avg(CAST(loaded_at AS DATE) - punch_apply_date) AS mean_lag_days
+FROM stg_timesheets GROUP BY 1"""
+
+HOURS_RANGE_WARNINGS = f"""{_STG}
+SELECT client_employee_id, punch_apply_date, punch_in_datetime, hours_worked,
+       {_US_DIFF} / 3600000000.0 AS elapsed_hours, source_file
+FROM stg_timesheets WHERE hours_worked < 0 OR hours_worked > 24"""
+
+PUNCH_SEQUENCE_ANOMALIES = f"""{_STG}
+SELECT client_employee_id, punch_apply_date, punch_in_datetime, punch_out_datetime,
+       CASE WHEN {_US_DIFF} <= 0 THEN 'ends_before_start' ELSE 'over_24h' END AS kind,
+       CAST(trunc({_US_DIFF} / 60000000.0) AS BIGINT) AS elapsed_minutes
+FROM stg_timesheets WHERE {_US_DIFF} <= 0 OR {_US_DIFF} > 86400000000"""
+
+PAY_CODE_USAGE = f"""{_STG},
+codes AS (SELECT client_employee_id, punch_apply_date, punch_in_datetime, unnest(pay_code) AS pay_code
+          FROM stg_timesheets WHERE pay_code IS NOT NULL)
+SELECT pay_code, count(*) AS occurrences,
+       count(DISTINCT (client_employee_id, punch_apply_date, punch_in_datetime)) AS punches,
+       count(DISTINCT client_employee_id) AS employees
+FROM codes GROUP BY 1"""
+
+AFFECTED_EMPLOYEE_DAYS = f"""{_STG}
+SELECT client_employee_id, CAST(strftime(punch_apply_date, '%Y%m%d') AS INTEGER) AS date_key,
+       count(*) AS new_punches,
+       coalesce(list_sort(list_distinct(list(department_name) FILTER (WHERE department_name IS NOT NULL))),
+                []::VARCHAR[]) AS departments
+FROM stg_timesheets
+WHERE loaded_at >= TIMESTAMP '2026-07-01 00:00:00'
+  AND punch_apply_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
+GROUP BY 1, 2"""
+
+ORPHAN_PUNCHES = """
+SELECT client_employee_id, count(*) AS punch_rows, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, count(DISTINCT source_file) AS files
+FROM punch_feed
+WHERE client_employee_id IS NOT NULL
+  AND client_employee_id NOT IN (SELECT client_employee_id FROM employee_feed WHERE client_employee_id IS NOT NULL)
+GROUP BY 1"""
+
+_OTHER_RAW = ", ".join(c for c in PUNCH_COLUMNS if c not in ("client_employee_id", "punch_apply_date",
+                                                             "punch_in_datetime"))
+PUNCH_RESEND_CONFLICTS = f"""
+SELECT client_employee_id, punch_apply_date, punch_in_datetime, count(*) AS copies,
+       count(DISTINCT ({_OTHER_RAW})) AS versions, count(DISTINCT source_file) AS files,
+       arg_max(source_file, (loaded_at, source_file)) AS kept_source_file
+FROM punch_feed GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+DEPARTMENT_NAME_CLEANUP = f"""
+SELECT department_id, department_name, {_EMP_TYPED['department_name']} AS clean_name, count(*) AS rows
+FROM employee_feed GROUP BY 1, 2"""
+
+HEADCOUNT_BY_ORG_DEPARTMENT = f"""{_with(STG_EMPLOYEES_CTE)}
+SELECT organization_name, department_name, fte_status, count(*) AS headcount,
+       CAST(sum(scheduled_weekly_hour) AS BIGINT) AS weekly_hours,
+       count(*) FILTER (WHERE scheduled_weekly_hour IS NULL) AS missing_hours
+FROM stg_employees WHERE active_status GROUP BY 1, 2, 3"""
+
+EARLY_ATTRITION_BY_HIRE_YEAR = f"""{_DIM}
+SELECT CAST(year(recent_hire_date) AS INTEGER) AS hire_year, count(*) AS employees, count(term_date) AS terminated,
+       count(*) FILTER (WHERE is_early_attrition) AS early_attrition,
+       CASE WHEN count(term_date) > 0 THEN (count(*) FILTER (WHERE is_early_attrition)) / count(term_date) END
+         AS early_rate
+FROM dim_employees GROUP BY 1"""
+
+TENURE_DISTRIBUTION = f"""{_DIM}
+SELECT organization_name,
+       CASE WHEN tenure < 0 THEN '<0' WHEN tenure = 0 THEN '0' WHEN tenure <= 2 THEN '1-2'
+            WHEN tenure <= 5 THEN '3-5' WHEN tenure <= 10 THEN '6-10' WHEN tenure <= 20 THEN '11-20'
+            WHEN tenure IS NOT NULL THEN '21+' END AS band,
+       count(*) FILTER (WHERE is_active) AS active,
+       count(*) FILTER (WHERE is_active IS NOT TRUE) AS inactive
+FROM dim_employees GROUP BY 1, 2"""
+
+DUPLICATE_EMAIL_REPORT = f"""{_DIM}
+SELECT work_email, count(*) AS employees, list_sort(list(client_employee_id)) AS employee_ids
+FROM dim_employees WHERE work_email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+HIRE_ORDER_VIOLATIONS = f"""{_DIM}
+SELECT client_employee_id, hire_date, recent_hire_date,
+       CAST(datediff('day', recent_hire_date, hire_date) AS INTEGER) AS days_apart, source_file
+FROM dim_employees WHERE hire_date > recent_hire_date"""
+
+MANAGER_REFERENCE_CHECK = f"""{_DIM}
+SELECT manager_employee_id, count(*) AS reports FROM dim_employees
+WHERE manager_employee_id IS NOT NULL
+  AND manager_employee_id NOT IN (SELECT client_employee_id FROM dim_employees)
+GROUP BY 1"""
+
+DEPARTMENT_MONTH_ATTENDANCE = f"""{_FACT}
+SELECT department_name, {_FACT_MONTH} AS month, count(*) AS employee_days,
+       count(DISTINCT client_employee_id) AS employees, sum(total_punches) AS punches,
+       CAST(sum(total_hours_worked) AS DECIMAL(25,2)) AS hours, sum(late_arrival_count) AS late,
+       sum(early_departure_count) AS early, sum(overtime_count) AS overtime,
+       sum(late_arrival_count) / sum(total_punches) AS late_rate
+FROM fact_attendance GROUP BY 1, 2"""
+
+EMPLOYEE_MONTH_ATTENDANCE = f"""{_FACT}
+SELECT client_employee_id, {_FACT_MONTH} AS month, count(DISTINCT date_key) AS days_worked,
+       count(DISTINCT department_name) AS departments, sum(total_punches) AS punches,
+       CAST(sum(total_hours_worked) AS DECIMAL(25,2)) AS hours, sum(late_arrival_count) AS late,
+       sum(early_departure_count) AS early, sum(overtime_count) AS overtime
+FROM fact_attendance GROUP BY 1, 2"""
+
+SCHEDULE_ADHERENCE_BY_EMPLOYEE = f"""{_FACT}
+SELECT client_employee_id, count(DISTINCT date_key) AS days, sum(total_punches) AS punches,
+       sum(late_arrival_count) AS late, sum(early_departure_count) AS early, sum(overtime_count) AS overtime,
+       sum(late_arrival_count) / sum(total_punches) AS late_rate,
+       sum(early_departure_count) / sum(total_punches) AS early_rate,
+       sum(overtime_count) / sum(total_punches) AS overtime_rate
+FROM fact_attendance GROUP BY 1"""
+
+SPLIT_DEPARTMENT_DAYS = f"""{_FACT}
+SELECT client_employee_id, date_key,
+       list_sort(list(department_name) FILTER (WHERE department_name IS NOT NULL)) AS departments,
+       sum(total_punches) AS punches, CAST(sum(total_hours_worked) AS DECIMAL(25,2)) AS hours
+FROM fact_attendance GROUP BY 1, 2 HAVING count(department_name) >= 2"""
+
+DEPARTMENT_NAME_MISMATCH = f"""{_FACT}
+SELECT department_name, count(*) AS fact_rows, sum(total_punches) AS punches
+FROM fact_attendance
+WHERE department_name IS NOT NULL
+  AND department_name NOT IN (SELECT department_name FROM dim_employees WHERE department_name IS NOT NULL)
+GROUP BY 1"""
+
+OVERTIME_TOP_DEPARTMENTS = f"""{_FACT},
+per_dept AS (
+  SELECT {_FACT_MONTH} AS month, department_name, sum(overtime_count) AS overtime, sum(total_punches) AS punches
+  FROM fact_attendance WHERE department_name IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY overtime DESC, department_name) AS INTEGER) AS rank
+  FROM per_dept
+)
+SELECT month, rank, department_name, overtime, punches FROM ranked WHERE rank <= 10"""
+
+SHORT_REST_VIOLATIONS = f"""{_STG},
+ordered AS (
+  SELECT client_employee_id, punch_apply_date, punch_in_datetime,
+         lag(punch_out_datetime) OVER (PARTITION BY client_employee_id
+                                       ORDER BY punch_in_datetime, punch_apply_date) AS previous_punch_out
+  FROM stg_timesheets
+)
+SELECT client_employee_id, punch_apply_date, punch_in_datetime, previous_punch_out,
+       CAST(trunc((epoch_us(punch_in_datetime) - epoch_us(previous_punch_out)) / 60000000.0) AS BIGINT) AS rest_minutes
+FROM ordered
+WHERE previous_punch_out IS NOT NULL
+  AND epoch_us(punch_in_datetime) - epoch_us(previous_punch_out) < 28800000000"""
+
+LONGEST_WORKDAY_STREAKS = f"""{_STG},
+days AS (SELECT DISTINCT client_employee_id, punch_apply_date AS d FROM stg_timesheets),
+islands AS (
+  SELECT client_employee_id, d,
+         d - CAST(row_number() OVER (PARTITION BY client_employee_id ORDER BY d) AS INTEGER) AS grp
+  FROM days
+),
+runs AS (
+  SELECT client_employee_id, min(d) AS streak_start, max(d) AS streak_end, CAST(count(*) AS INTEGER) AS streak_days
+  FROM islands GROUP BY client_employee_id, grp
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY client_employee_id ORDER BY streak_days DESC, streak_start) AS r
+  FROM runs
+)
+SELECT b.client_employee_id, b.streak_days, b.streak_start, b.streak_end, w.worked_days
+FROM best b JOIN (SELECT client_employee_id, count(*) AS worked_days FROM days GROUP BY 1) w
+  ON b.client_employee_id = w.client_employee_id
+WHERE b.r = 1"""
+
+RECONCILE_LEDGER_COUNTS = """
+WITH e AS (SELECT source_file, count(*) AS n FROM employee_feed GROUP BY 1),
+     p AS (SELECT source_file, count(*) AS n FROM punch_feed GROUP BY 1),
+     names AS (SELECT file_name FROM load_ledger UNION SELECT source_file FROM e UNION SELECT source_file FROM p),
+     j AS (
+       SELECT n.file_name, l.table_name AS ledger_table, l.record_count,
+              coalesce(l.table_name, CASE WHEN e.n IS NOT NULL THEN 'bronze.employees' ELSE 'bronze.timesheets' END)
+                AS table_name, e.n AS en, p.n AS pn
+       FROM names n LEFT JOIN load_ledger l ON l.file_name = n.file_name
+       LEFT JOIN e ON e.source_file = n.file_name LEFT JOIN p ON p.source_file = n.file_name
+     )
+SELECT file_name, table_name,
+       CAST(coalesce(CASE WHEN table_name = 'bronze.employees' THEN en
+                          WHEN table_name = 'bronze.timesheets' THEN pn END, 0) AS BIGINT) AS feed_rows,
+       record_count AS ledger_count,
+       CASE WHEN ledger_table IS NULL THEN 'no_ledger_row'
+            WHEN record_count IS NULL THEN 'count_unknown'
+            WHEN coalesce(CASE WHEN table_name = 'bronze.employees' THEN en
+                               WHEN table_name = 'bronze.timesheets' THEN pn END, 0) = record_count THEN 'ok'
+            WHEN coalesce(CASE WHEN table_name = 'bronze.employees' THEN en
+                               WHEN table_name = 'bronze.timesheets' THEN pn END, 0) = 0 THEN 'no_rows'
+            ELSE 'count_mismatch' END AS status
+FROM j"""
+
+REQUEST_VALIDATION = """
+SELECT request_id, request_kind, len(reasons) = 0 AS valid, reasons FROM (
+  SELECT request_id, request_kind, list_filter([
+    CASE WHEN request_kind IN ('list_employees', 'list_timesheets', 'employee_timesheets')
+              AND coalesce(page, 1) < 1 THEN 'page' END,
+    CASE WHEN request_kind IN ('list_employees', 'list_timesheets', 'employee_timesheets')
+              AND (coalesce(page_size, 50) < 1 OR coalesce(page_size, 50) > 100) THEN 'page_size' END,
+    CASE WHEN request_kind IN ('get_employee', 'employee_timesheets', 'timesheet_summary')
+              AND coalesce(employee_id, '') = '' THEN 'employee_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM lookup_requests)"""
+
+EMPLOYEE_PRESENCE = f"""{_with(DIM_EMPLOYEES_CTE, STG_TIMESHEETS_CTE)}
+SELECT employee_id,
+       employee_id IN (SELECT client_employee_id FROM dim_employees) AS in_dimension,
+       employee_id IN (SELECT client_employee_id FROM stg_timesheets) AS has_punches,
+       count(*) AS requests
+FROM lookup_requests WHERE employee_id IS NOT NULL GROUP BY 1"""

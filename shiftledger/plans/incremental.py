@@ -96,16 +96,17 @@ def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employ
     else:
         delta_raw = rows_after_cursor(raw_punches, target_cursor).unionByName(
             newly_seen_employee_punches(raw_punches, raw_employees, target_cursor))
-    delta = _checkpointed(staging.stage_timesheets(delta_raw, raw_employees.select("client_employee_id"))
-                          .withColumn(MONTH, month_label(F.col("punch_apply_date"))))
+    staged = (staging.stage_timesheets(delta_raw, raw_employees.select("client_employee_id"))
+              .withColumn(MONTH, month_label(F.col("punch_apply_date"))))
+    if not exists:
+        store.publish({STG_TIMESHEETS: {"df": staged, "part_col": MONTH}})
+        return store.parts(STG_TIMESHEETS)
+    delta = _checkpointed(staged)
     months = sorted(r[0] for r in delta.select(MONTH).distinct().collect())
     if not months:
         return []
-    if exists:
-        old = store.read(STG_TIMESHEETS, parts=months).withColumn(MONTH, month_label(F.col("punch_apply_date")))
-        new = upsert_by_key(old, delta, staging.PUNCH_KEY)
-    else:
-        new = delta
+    old = store.read(STG_TIMESHEETS, parts=months).withColumn(MONTH, month_label(F.col("punch_apply_date")))
+    new = upsert_by_key(old, delta, staging.PUNCH_KEY)
     store.publish({STG_TIMESHEETS: {"df": new, "part_col": MONTH, "replace": months}})
     return months
 
