@@ -67,12 +67,21 @@ def text_match(value, pattern) -> object:
     return F.coalesce(F.ilike(value, pattern), F.lit(False))
 
 
-def _page_window(matches: DataFrame, order: list) -> DataFrame:
+def _page_window(matches: DataFrame, order: list, requests: DataFrame) -> DataFrame:
+    """Each request's page of ``matches``, positions counted over the whole ordered match.
+
+    The deepest position any request asks for bounds every window: filtering
+    on that constant lets Spark keep only that many rows per request in each
+    map task before the shuffle, so a request matching a large share of the
+    rows never gathers them all into one task.
+    """
+    deepest = requests.agg(F.max(F.col("_page") * F.col("_size"))).first()[0] or 0
     w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = matches.withColumn("position", F.row_number().over(w).cast("long"))
+    ranked = matches.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(deepest))
     lo = (F.col("_page") - 1) * F.col("_size") + 1
     hi = F.col("_page") * F.col("_size")
-    return ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi))
+    return (ranked.filter((F.col("_rn") >= lo) & (F.col("_rn") <= hi))
+            .withColumn("position", F.col("_rn").cast("long")).drop("_rn"))
 
 
 def _broadcast_checked(df: DataFrame, limit: int) -> DataFrame:
@@ -101,8 +110,8 @@ def _employee_matches(requests: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def list_employees_pages(req: DataFrame, dim: DataFrame) -> DataFrame:
-    matches = _employee_matches(valid_requests(req, "list_employees"), dim)
-    page = _page_window(matches, [F.col("client_employee_id").asc()])
+    requests = valid_requests(req, "list_employees")
+    page = _page_window(_employee_matches(requests, dim), [F.col("client_employee_id").asc()], requests)
     return page.select("request_id", "position", "client_employee_id", "fullname",
                        "department_name", "is_active")
 
@@ -183,8 +192,8 @@ def _timesheet_matches(requests: DataFrame, stg: DataFrame) -> DataFrame:
 
 
 def list_timesheets_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
-    matches = _timesheet_matches(valid_requests(req, "list_timesheets"), stg)
-    page = _page_window(matches, _newest_first())
+    requests = valid_requests(req, "list_timesheets")
+    page = _page_window(_timesheet_matches(requests, stg), _newest_first(), requests)
     return page.select("request_id", "position", "client_employee_id", "punch_apply_date",
                        "punch_in_datetime", "punch_out_datetime", "department_name", "hours_worked")
 
@@ -216,7 +225,7 @@ def employee_timesheet_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
                            ("punch_out_datetime", "timestamp_ntz"), ("department_name", "string"),
                            ("hours_worked", "decimal(5,2)")]]))
     page = _page_window(_one_employee(requests, stg),
-                        [F.col("punch_apply_date").desc(), F.col("punch_in_datetime").desc()])
+                        [F.col("punch_apply_date").desc(), F.col("punch_in_datetime").desc()], requests)
     rows = page.select("request_id", F.lit(True).alias("found"), "position", "punch_apply_date",
                        "punch_in_datetime", "punch_out_datetime", "department_name", "hours_worked")
     return rows.unionByName(missing)
