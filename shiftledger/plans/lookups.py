@@ -1,11 +1,12 @@
 """Batch lookups: a table of requests answered with joins, not one query per request.
 
 A request's filters are turned into equi-join keys wherever possible: an
-employee id joins on the id; a department term is first matched against the
-small set of distinct department names and then joins on the name; a request
-with neither joins through a month bucket of its date range.  Residual
-predicates (date range, text match) are applied after the join, and each
-request's page is cut with a window per request.
+employee id joins on the id.  Timesheet searches without an employee are
+answered from punch counts per day and department (a department term is
+matched against the distinct department names only): totals come from the
+counts, and a page fetches only the punches of the few days that hold its
+positions.  Each page is cut with a window per request, bounded by the deepest
+position any request asks for.
 """
 
 from __future__ import annotations
@@ -151,56 +152,86 @@ def _in_range(date_col, start, end):
     return (start.isNull() | (date_col >= start)) & (end.isNull() | (date_col <= end))
 
 
-def _timesheet_matches(requests: DataFrame, stg: DataFrame) -> DataFrame:
+def _timesheet_requests(requests: DataFrame) -> DataFrame:
     emp = F.nullif(F.col("employee_id"), F.lit(""))
-    r = requests.select("request_id", "_page", "_size", emp.alias("_emp"),
-                        F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
-                        contains_pattern(F.col("department")).alias("_dept_pat"))
-    punches = stg.select(*_PUNCH_OUT)
+    return requests.select("request_id", "_page", "_size", emp.alias("_emp"),
+                           F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
+                           contains_pattern(F.col("department")).alias("_dept_pat"))
+
+
+def _employee_matches_ts(r: DataFrame, punches: DataFrame) -> DataFrame:
+    """Requests naming an employee: an equi-join on the id, then date and department filters."""
     date_ok = _in_range(F.col("punch_apply_date"), F.col("_start"), F.col("_end"))
     dept_ok = F.col("_dept_pat").isNull() | text_match(F.col("department_name"), F.col("_dept_pat"))
+    return (punches.join(r.filter(F.col("_emp").isNotNull()), punches["client_employee_id"] == F.col("_emp"))
+            .filter(date_ok & dept_ok))
 
-    # 1. requests naming an employee: equi-join on the id.
-    by_emp = (punches.join(r.filter(F.col("_emp").isNotNull()),
-                           punches["client_employee_id"] == F.col("_emp"))
-              .filter(date_ok & dept_ok))
-
-    # 2. department term only: match the term against distinct names, then join on the name.
-    names = punches.select("department_name").filter(F.col("department_name").isNotNull()).dropDuplicates()
-    dept_reqs = r.filter(F.col("_emp").isNull() & F.col("_dept_pat").isNotNull())
-    resolved = (names.withColumnRenamed("department_name", "_dept_name")
-                .join(_broadcast_checked(dept_reqs, BROADCAST_REQUESTS_LIMIT),
-                      text_match(F.col("_dept_name"), F.col("_dept_pat"))))
-    by_dept = (punches.join(resolved, punches["department_name"] == resolved["_dept_name"])
-               .filter(date_ok).drop("_dept_name"))
-
-    # 3. no employee and no department: join through the months of the date range.
-    open_reqs = r.filter(F.col("_emp").isNull() & F.col("_dept_pat").isNull())
-    lo, hi = punches.agg(F.min("punch_apply_date"), F.max("punch_apply_date")).first()
-    lo, hi = F.lit(lo).cast("date"), F.lit(hi).cast("date")
-    months = (open_reqs
-              .withColumn("_from", F.trunc(F.greatest(F.coalesce("_start", lo), lo), "month"))
-              .withColumn("_to", F.trunc(F.least(F.coalesce("_end", hi), hi), "month"))
-              .filter(F.col("_from") <= F.col("_to"))
-              .withColumn("_month", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))))
-              .drop("_from", "_to"))
-    by_range = (punches.withColumn("_month", F.trunc("punch_apply_date", "month"))
-                .join(months, "_month").filter(date_ok).drop("_month"))
 
-    cols = ["request_id", "_page", "_size"] + _PUNCH_OUT
-    return by_emp.select(*cols).unionByName(by_dept.select(*cols)).unionByName(by_range.select(*cols))
+def _request_days(r: DataFrame, punches: DataFrame) -> DataFrame:
+    """Requests without an employee: matching punch counts per request and work day.
+
+    Punches are first counted per (day, department); a department term is
+    matched against the distinct department names only; a request without a
+    term takes every department.  The result has one row per request and day
+    with matches, and ``before``: the matches on later days (newest first).
+    """
+    cells = punches.groupBy("punch_apply_date", "department_name").agg(F.count(F.lit(1)).alias("n"))
+    open_reqs = r.filter(F.col("_emp").isNull())
+    names = cells.select("department_name").filter(F.col("department_name").isNotNull()).dropDuplicates()
+    by_term = (names.join(_broadcast_checked(open_reqs.filter(F.col("_dept_pat").isNotNull()),
+                                             BROADCAST_REQUESTS_LIMIT),
+                          text_match(F.col("department_name"), F.col("_dept_pat")))
+               .join(cells, "department_name"))
+    day_cells = cells.groupBy("punch_apply_date").agg(F.sum("n").alias("n"))
+    lo, hi = day_cells.agg(F.min("punch_apply_date"), F.max("punch_apply_date")).first()
+    lo, hi = F.lit(lo).cast("date"), F.lit(hi).cast("date")
+    any_dept = (open_reqs.filter(F.col("_dept_pat").isNull())
+                .withColumn("_from", F.greatest(F.coalesce("_start", lo), lo))
+                .withColumn("_to", F.least(F.coalesce("_end", hi), hi))
+                .filter(F.col("_from") <= F.col("_to"))
+                .withColumn("punch_apply_date", F.explode(F.sequence("_from", "_to")))
+                .join(day_cells, "punch_apply_date"))
+    cols = ["request_id", "_page", "_size", "_dept_pat", "punch_apply_date", "n"]
+    per_day = (by_term.filter(_in_range(F.col("punch_apply_date"), F.col("_start"), F.col("_end")))
+               .select(*cols).unionByName(any_dept.select(*cols))
+               .groupBy("request_id", "_page", "_size", "_dept_pat", "punch_apply_date")
+               .agg(F.sum("n").alias("n")))
+    newer = Window.partitionBy("request_id").orderBy(F.col("punch_apply_date").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return per_day.withColumn("before", F.coalesce(F.sum("n").over(newer), F.lit(0)))
+
+
+def _day_pages(request_days: DataFrame, punches: DataFrame) -> DataFrame:
+    """The page rows of requests without an employee, fetching only the days that hold them."""
+    lo = (F.col("_page") - 1) * F.col("_size") + 1
+    hi = F.col("_page") * F.col("_size")
+    needed = request_days.filter((F.col("before") < hi) & (F.col("before") + F.col("n") >= lo))
+    rows = punches.join(needed, "punch_apply_date")
+    rows = rows.filter(F.col("_dept_pat").isNull() | text_match(F.col("department_name"), F.col("_dept_pat")))
+    in_day = Window.partitionBy("request_id", "punch_apply_date").orderBy(
+        F.col("punch_in_datetime").desc(), F.col("client_employee_id").asc())
+    ranked = rows.withColumn("position", (F.col("before") + F.row_number().over(in_day)).cast("long"))
+    return ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi))
 
 
 def list_timesheets_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
     requests = valid_requests(req, "list_timesheets")
-    page = _page_window(_timesheet_matches(requests, stg), _newest_first(), requests)
-    return page.select("request_id", "position", "client_employee_id", "punch_apply_date",
-                       "punch_in_datetime", "punch_out_datetime", "department_name", "hours_worked")
+    r = _timesheet_requests(requests)
+    punches = stg.select(*_PUNCH_OUT)
+    cols = ["request_id", "position", "client_employee_id", "punch_apply_date", "punch_in_datetime",
+            "punch_out_datetime", "department_name", "hours_worked"]
+    by_employee = _page_window(_employee_matches_ts(r, punches), _newest_first(), requests)
+    by_day = _day_pages(_request_days(r, punches), punches)
+    return by_employee.select(*cols).unionByName(by_day.select(*cols))
 
 
 def list_timesheets_totals(req: DataFrame, stg: DataFrame) -> DataFrame:
     requests = valid_requests(req, "list_timesheets")
-    counts = _timesheet_matches(requests, stg).groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
+    r = _timesheet_requests(requests)
+    punches = stg.select(*_PUNCH_OUT)
+    by_employee = _employee_matches_ts(r, punches).groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
+    by_day = _request_days(r, punches).groupBy("request_id").agg(F.sum("n").alias("total"))
+    counts = by_employee.unionByName(by_day)
     return (requests.select("request_id").join(counts, "request_id", "left")
             .select("request_id", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
 

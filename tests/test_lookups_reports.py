@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+import pytest
+
 from shiftledger.jobs import lookups, models, reports
 from shiftledger.plans import lookups as L
 from shiftledger.plans import org
@@ -24,11 +26,13 @@ def like_contains(term, value):
     return re.search(out, value, re.IGNORECASE | re.DOTALL) is not None
 
 
-def test_list_timesheets_pages_brute_force(spark, odd_root):
-    stg = [r.asDict() for r in models.stg_timesheets_build(spark, odd_root).collect()]
-    reqs = [r.asDict() for r in L.valid_requests(read_table(spark, odd_root, LOOKUP_REQUESTS),
+@pytest.mark.parametrize("dataset", ["odd_root", "small_root"])
+def test_list_timesheets_brute_force(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    stg = [r.asDict() for r in models.stg_timesheets_build(spark, root).collect()]
+    reqs = [r.asDict() for r in L.valid_requests(read_table(spark, root, LOOKUP_REQUESTS),
                                                  "list_timesheets").collect()]
-    want = set()
+    want, totals = set(), {}
     for q in reqs:
         emp = q["employee_id"] or None
         hits = [p for p in stg
@@ -36,14 +40,16 @@ def test_list_timesheets_pages_brute_force(spark, odd_root):
                 and (q["start_date"] is None or p["punch_apply_date"] >= q["start_date"])
                 and (q["end_date"] is None or p["punch_apply_date"] <= q["end_date"])
                 and (q["department"] is None or like_contains(q["department"], p["department_name"]))]
+        totals[q["request_id"]] = len(hits)
         hits.sort(key=lambda p: p["client_employee_id"])
         hits.sort(key=lambda p: (p["punch_apply_date"], p["punch_in_datetime"]), reverse=True)
         lo, hi = (q["_page"] - 1) * q["_size"], q["_page"] * q["_size"]
         for pos, p in enumerate(hits[lo:hi], start=lo + 1):
             want.add((q["request_id"], pos, p["client_employee_id"], p["punch_in_datetime"]))
     got = {(r.request_id, r.position, r.client_employee_id, r.punch_in_datetime)
-           for r in lookups.list_timesheets_pages(spark, odd_root).collect()}
+           for r in lookups.list_timesheets_pages(spark, root).collect()}
     assert got == want
+    assert {r.request_id: r.total for r in lookups.list_timesheets_totals(spark, root).collect()} == totals
 
 
 def test_list_employees_totals_brute_force(spark, odd_root):
