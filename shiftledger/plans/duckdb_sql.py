@@ -481,3 +481,79 @@ SELECT employee_id,
        employee_id IN (SELECT client_employee_id FROM stg_timesheets) AS has_punches,
        count(*) AS requests
 FROM lookup_requests WHERE employee_id IS NOT NULL GROUP BY 1"""
+
+
+# ---------------------------------------------------------------- data tests
+
+def _count_rule(rule: str, table: str, failing: str) -> str:
+    return f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE {failing}) AS failures FROM {table}"
+
+
+def _unique_rule(rule: str, table: str, cols: str, non_null: str | None = None) -> str:
+    where = f"WHERE {non_null} IS NOT NULL" if non_null else ""
+    return (f"SELECT '{rule}' AS rule, (SELECT count(*) FROM (SELECT {cols} FROM {table} {where} "
+            f"GROUP BY {cols} HAVING count(*) > 1)) AS failures")
+
+
+def _graded(union: str, status: str) -> str:
+    return f"SELECT rule, CAST(failures AS BIGINT) AS failures, {status} AS status FROM ({union})"
+
+
+_STAGING_RULES = " UNION ALL ".join([
+    _count_rule("stg_timesheets.client_employee_id.not_null", "stg_timesheets", "client_employee_id IS NULL"),
+    _count_rule("stg_timesheets.punch_apply_date.not_null", "stg_timesheets", "punch_apply_date IS NULL"),
+    _count_rule("stg_timesheets.hours_worked.not_null", "stg_timesheets", "hours_worked IS NULL"),
+    _count_rule("stg_timesheets.hours_worked.range_0_24", "stg_timesheets", "hours_worked < 0 OR hours_worked > 24"),
+    _unique_rule("stg_employees.client_employee_id.unique", "stg_employees", "client_employee_id",
+                 "client_employee_id"),
+    _count_rule("stg_employees.client_employee_id.not_null", "stg_employees", "client_employee_id IS NULL"),
+])
+_STAGING_GRADED = _graded(_STAGING_RULES, "CASE WHEN failures = 0 THEN 'pass' "
+                                          "WHEN rule = 'stg_timesheets.hours_worked.range_0_24' THEN 'warn' "
+                                          "ELSE 'error' END")
+QUALITY_CHECKS_STAGING = f"{_with(STG_TIMESHEETS_CTE, STG_EMPLOYEES_CTE)} {_STAGING_GRADED}"
+
+_DIM_RULES = " UNION ALL ".join(
+    [_count_rule(f"{c}.not_null", "dim_employees", f"{c} IS NULL")
+     for c in ["client_employee_id", "hire_date", "recent_hire_date", "tenure", "is_active", "is_rehired",
+               "is_early_attrition", "loaded_at"]]
+    + [_count_rule("years_of_experience.non_negative", "dim_employees", "NOT (years_of_experience >= 0)"),
+       _count_rule("scheduled_weekly_hour.range_0_168", "dim_employees",
+                   "NOT (scheduled_weekly_hour BETWEEN 0 AND 168)"),
+       _count_rule("tenure.non_negative", "dim_employees", "NOT (tenure >= 0)"),
+       _count_rule("hire_date.not_after_recent_hire", "dim_employees", "NOT (hire_date <= recent_hire_date)"),
+       _count_rule("term_date.not_before_recent_hire", "dim_employees", "NOT (term_date >= recent_hire_date)"),
+       _unique_rule("client_employee_id.unique", "dim_employees", "client_employee_id", "client_employee_id"),
+       _unique_rule("work_email.unique", "dim_employees", "work_email", "work_email")]
+    + [f"SELECT '{c}.accepted_values' AS rule, count(DISTINCT {c}) FILTER (WHERE {c} NOT IN (true, false)) "
+       f"AS failures FROM dim_employees" for c in ["is_active", "is_rehired", "is_early_attrition"]])
+_DIM_GRADED = _graded(_DIM_RULES, "CASE WHEN failures = 0 THEN 'pass' "
+                                  "WHEN rule = 'hire_date.not_after_recent_hire' AND failures <= 10 THEN 'warn' "
+                                  "ELSE 'error' END")
+QUALITY_CHECKS_DIM_EMPLOYEES = f"{_DIM} {_DIM_GRADED}"
+
+_COUNTS = ["late_arrival_count", "early_departure_count", "overtime_count"]
+_CALENDAR_KEYS = ("SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key "
+                  "FROM range(DATE '2025-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)")
+_FACT_RULES = " UNION ALL ".join(
+    [_count_rule(f"{c}.not_null", "fact_attendance", f"{c} IS NULL")
+     for c in ["client_employee_id", "date_key", "total_punches", "total_hours_worked", "first_punch_in",
+               "last_punch_out"] + _COUNTS + ["loaded_at"]]
+    + [_count_rule("client_employee_id.relationship", "fact_attendance",
+                   "client_employee_id IS NOT NULL AND client_employee_id NOT IN "
+                   "(SELECT client_employee_id FROM dim_employees)"),
+       _count_rule("date_key.relationship", "fact_attendance",
+                   f"date_key IS NOT NULL AND date_key NOT IN ({_CALENDAR_KEYS})"),
+       _unique_rule("grain.unique", "fact_attendance", "client_employee_id, date_key, department_name"),
+       _count_rule("total_punches.positive", "fact_attendance", "NOT (total_punches > 0)"),
+       _count_rule("total_hours_worked.non_negative", "fact_attendance", "NOT (total_hours_worked >= 0)")]
+    + [_count_rule(f"{c}.non_negative", "fact_attendance", f"NOT ({c} >= 0)") for c in _COUNTS]
+    + [_count_rule("punch_order.valid", "fact_attendance", "NOT (first_punch_in <= last_punch_out)")]
+    + [_count_rule(f"{c}.within_punches", "fact_attendance", f"NOT ({c} <= total_punches)") for c in _COUNTS])
+_FACT_GRADED = _graded(_FACT_RULES, "CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END")
+QUALITY_CHECKS_FACT_ATTENDANCE = f"{_FACT} {_FACT_GRADED}"
+
+QUALITY_REPORT = f"""{_with(FACT_ATTENDANCE_CTE)}
+SELECT 'staging' AS model, * FROM ({_STAGING_GRADED})
+UNION ALL SELECT 'dim_employees' AS model, * FROM ({_DIM_GRADED})
+UNION ALL SELECT 'fact_attendance' AS model, * FROM ({_FACT_GRADED})"""

@@ -40,3 +40,13 @@ def test_second_refresh_changes_nothing(spark, small_root):
     assert I.refresh_fact_attendance(store) == []
     after = {t: store.entry(t)["parts"] for t in before}
     assert before == after
+
+
+def test_reset_tables_empties_everything(spark, small_root):
+    from shiftledger.jobs import ingest, warehouse
+
+    store = TableStore(spark, new_run_dir(spark, "test-reset"))
+    first = {r.table_name: r.row_count for r in ingest.init_tables(store, small_root).collect()}
+    assert first["bronze.timesheets"] > 0 and first["gold.fact_attendance"] == 0
+    warehouse.reset_tables(store)
+    assert all(store.read(name).count() == 0 for name in first)
