@@ -557,3 +557,189 @@ QUALITY_REPORT = f"""{_with(FACT_ATTENDANCE_CTE)}
 SELECT 'staging' AS model, * FROM ({_STAGING_GRADED})
 UNION ALL SELECT 'dim_employees' AS model, * FROM ({_DIM_GRADED})
 UNION ALL SELECT 'fact_attendance' AS model, * FROM ({_FACT_GRADED})"""
+
+
+# ---------------------------------------------------------------- lookups
+
+_VALID_REQUESTS = f"""
+valid_requests AS (
+  SELECT q.*, coalesce(q.page, 1) AS pg, coalesce(q.page_size, 50) AS sz
+  FROM lookup_requests q JOIN ({REQUEST_VALIDATION}) v ON v.request_id = q.request_id
+  WHERE v.valid
+)"""
+
+
+def _contains(value: str, term: str) -> str:
+    return f"coalesce({value} ILIKE '%' || {term} || '%' ESCAPE '\\', false)"
+
+
+_EMP_MATCH = f"""
+emp_matches AS (
+  SELECT q.request_id, q.pg, q.sz, e.client_employee_id, e.fullname, e.department_name, e.is_active
+  FROM valid_requests q JOIN dim_employees e
+    ON (nullif(q.department, '') IS NULL OR {_contains('e.department_name', 'q.department')})
+   AND (q.is_active IS NULL OR coalesce(e.is_active = q.is_active, false))
+   AND (nullif(q.search, '') IS NULL OR {_contains('e.fullname', 'q.search')}
+        OR {_contains('e.work_email', 'q.search')} OR {_contains('e.client_employee_id', 'q.search')}
+        OR {_contains('e.job_title', 'q.search')})
+  WHERE q.request_kind = 'list_employees'
+)"""
+
+LIST_EMPLOYEES_PAGES = f"""{_with(DIM_EMPLOYEES_CTE, _VALID_REQUESTS, _EMP_MATCH)},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY client_employee_id) AS position FROM emp_matches
+)
+SELECT request_id, position, client_employee_id, fullname, department_name, is_active FROM ranked
+WHERE position > (pg - 1) * sz AND position <= pg * sz"""
+
+LIST_EMPLOYEES_TOTALS = f"""{_with(DIM_EMPLOYEES_CTE, _VALID_REQUESTS, _EMP_MATCH)}
+SELECT q.request_id, count(m.request_id) AS total,
+       CAST(ceil(count(m.request_id) / q.sz) AS BIGINT) AS pages
+FROM valid_requests q LEFT JOIN emp_matches m ON m.request_id = q.request_id
+WHERE q.request_kind = 'list_employees' GROUP BY q.request_id, q.sz"""
+
+GET_EMPLOYEE_LOOKUPS = f"""{_DIM}
+SELECT q.request_id, e.client_employee_id IS NOT NULL AS found, e.client_employee_id, e.fullname, e.work_email,
+       e.department_name, e.hire_date, e.term_date, e.tenure, e.is_active
+FROM lookup_requests q LEFT JOIN dim_employees e ON e.client_employee_id = nullif(q.employee_id, '')
+WHERE q.request_kind = 'get_employee'"""
+
+_TS_MATCH = f"""
+ts_matches AS (
+  SELECT q.request_id, q.pg, q.sz, s.client_employee_id, s.punch_apply_date, s.punch_in_datetime,
+         s.punch_out_datetime, s.department_name, s.hours_worked
+  FROM valid_requests q JOIN stg_timesheets s
+    ON (nullif(q.employee_id, '') IS NULL OR s.client_employee_id = q.employee_id)
+   AND (q.start_date IS NULL OR s.punch_apply_date >= q.start_date)
+   AND (q.end_date IS NULL OR s.punch_apply_date <= q.end_date)
+   AND (q.department IS NULL OR {_contains('s.department_name', 'q.department')})
+  WHERE q.request_kind = 'list_timesheets'
+)"""
+
+LIST_TIMESHEETS_PAGES = f"""{_with(STG_TIMESHEETS_CTE, _VALID_REQUESTS, _TS_MATCH)},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id
+                               ORDER BY punch_apply_date DESC, punch_in_datetime DESC, client_employee_id) AS position
+  FROM ts_matches
+)
+SELECT request_id, position, client_employee_id, punch_apply_date, punch_in_datetime, punch_out_datetime,
+       department_name, hours_worked
+FROM ranked WHERE position > (pg - 1) * sz AND position <= pg * sz"""
+
+LIST_TIMESHEETS_TOTALS = f"""{_with(STG_TIMESHEETS_CTE, _VALID_REQUESTS, _TS_MATCH)}
+SELECT q.request_id, count(m.request_id) AS total
+FROM valid_requests q LEFT JOIN ts_matches m ON m.request_id = q.request_id
+WHERE q.request_kind = 'list_timesheets' GROUP BY q.request_id"""
+
+TIMESHEET_SUMMARIES = f"""{_with(STG_TIMESHEETS_CTE, _VALID_REQUESTS)},
+hits AS (
+  SELECT q.request_id, s.* FROM valid_requests q JOIN stg_timesheets s
+    ON s.client_employee_id = q.employee_id
+   AND (q.start_date IS NULL OR s.punch_apply_date >= q.start_date)
+   AND (q.end_date IS NULL OR s.punch_apply_date <= q.end_date)
+  WHERE q.request_kind = 'timesheet_summary'
+),
+agg AS (
+  SELECT request_id, count(*) AS total_records,
+         CAST(coalesce(sum(hours_worked), 0) AS DECIMAL(15,2)) AS total_hours_worked,
+         min(punch_apply_date) AS first_punch_date, max(punch_apply_date) AS last_punch_date,
+         count(DISTINCT department_name) AS unique_departments
+  FROM hits GROUP BY 1
+)
+SELECT q.request_id, a.request_id IS NOT NULL AS found, a.total_records, a.total_hours_worked,
+       a.first_punch_date, a.last_punch_date, a.unique_departments
+FROM valid_requests q LEFT JOIN agg a ON a.request_id = q.request_id
+WHERE q.request_kind = 'timesheet_summary'"""
+
+EMPLOYEE_TIMESHEET_PAGES = f"""{_with(STG_TIMESHEETS_CTE, _VALID_REQUESTS)},
+reqs AS (SELECT * FROM valid_requests WHERE request_kind = 'employee_timesheets'),
+hits AS (
+  SELECT q.request_id, q.pg, q.sz, s.punch_apply_date, s.punch_in_datetime, s.punch_out_datetime,
+         s.department_name, s.hours_worked,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY s.punch_apply_date DESC, s.punch_in_datetime DESC)
+           AS position
+  FROM reqs q JOIN stg_timesheets s
+    ON s.client_employee_id = q.employee_id
+   AND (q.start_date IS NULL OR s.punch_apply_date >= q.start_date)
+   AND (q.end_date IS NULL OR s.punch_apply_date <= q.end_date)
+)
+SELECT request_id, true AS found, position, punch_apply_date, punch_in_datetime, punch_out_datetime,
+       department_name, hours_worked
+FROM hits WHERE position > (pg - 1) * sz AND position <= pg * sz
+UNION ALL
+SELECT request_id, false, NULL, NULL, NULL, NULL, NULL, NULL FROM reqs
+WHERE employee_id NOT IN (SELECT client_employee_id FROM stg_timesheets)"""
+
+
+# ---------------------------------------------------------------- edits
+
+def _supplied(field: str) -> str:
+    return (f"(CASE WHEN change_kind = 'patch' THEN coalesce(list_contains(set_fields, '{field}'), false) "
+            f"ELSE {field} IS NOT NULL END)")
+
+
+_EMAIL_OK = "regexp_full_match(work_email, '[^@\\s]+@[^@\\s.]+(\\.[^@\\s.]+)+')"
+VALIDATE_CHANGES = f"""
+SELECT change_id, change_kind, len(reasons) = 0 AS valid, reasons FROM (
+  SELECT change_id, change_kind, list_filter([
+    CASE WHEN coalesce(client_employee_id, '') = ''
+              OR (change_kind = 'create' AND length(client_employee_id) > 50) THEN 'client_employee_id' END,
+    CASE WHEN change_kind = 'create' AND (fullname IS NULL OR length(fullname) NOT BETWEEN 1 AND 200) THEN 'fullname'
+         WHEN change_kind = 'patch' AND {_supplied('fullname')} AND fullname IS NOT NULL
+              AND length(fullname) NOT BETWEEN 1 AND 200 THEN 'fullname' END,
+    CASE WHEN change_kind = 'create' AND hire_date IS NULL THEN 'hire_date' END,
+    CASE WHEN change_kind <> 'delete' AND {_supplied('work_email')} AND work_email IS NOT NULL
+              AND NOT {_EMAIL_OK} THEN 'work_email' END,
+    CASE WHEN change_kind <> 'delete' AND {_supplied('years_of_experience')}
+              AND years_of_experience NOT BETWEEN 0 AND 99 THEN 'years_of_experience' END,
+    CASE WHEN change_kind <> 'delete' AND {_supplied('scheduled_weekly_hour')}
+              AND scheduled_weekly_hour NOT BETWEEN 0 AND 168 THEN 'scheduled_weekly_hour' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM employee_edits)"""
+
+_STATUSES_CTE = f"""
+checked AS (SELECT e.*, v.valid FROM employee_edits e JOIN ({VALIDATE_CHANGES}) v ON v.change_id = e.change_id),
+firsts AS (
+  SELECT client_employee_id, arg_min(change_id, (changed_at, change_id)) AS first_id
+  FROM checked WHERE valid GROUP BY 1
+),
+statuses AS (
+  SELECT c.change_id, c.client_employee_id, c.change_kind,
+         CASE WHEN NOT c.valid THEN 'invalid'
+              WHEN c.change_id <> f.first_id THEN 'duplicate'
+              WHEN c.change_kind = 'create' THEN
+                CASE WHEN c.client_employee_id IN (SELECT client_employee_id FROM dim_employees)
+                     THEN 'duplicate' ELSE 'applied' END
+              ELSE CASE WHEN c.client_employee_id IN (SELECT client_employee_id FROM dim_employees)
+                        THEN 'applied' ELSE 'not_found' END END AS status
+  FROM checked c LEFT JOIN firsts f ON f.client_employee_id = c.client_employee_id
+)"""
+
+EDIT_STATUSES = f"{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)} SELECT * FROM statuses"
+
+SOFT_DELETE_EMPLOYEES = f"""{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)}
+SELECT d.client_employee_id,
+       coalesce(d.term_date, CAST(e.changed_at AS DATE)) AS term_date,
+       CASE WHEN d.term_date IS NULL AND d.recent_hire_date IS NOT NULL
+            THEN CAST(floor(datediff('day', d.recent_hire_date, CAST(e.changed_at AS DATE)) / 365.0) AS INTEGER)
+            ELSE d.tenure END AS tenure,
+       false AS is_active,
+       CASE WHEN d.term_date IS NULL AND d.recent_hire_date IS NOT NULL
+            THEN datediff('day', d.recent_hire_date, CAST(e.changed_at AS DATE)) < 180
+            ELSE d.is_early_attrition END AS is_early_attrition,
+       e.changed_at AS loaded_at, d.source_file
+FROM statuses s JOIN employee_edits e ON e.change_id = s.change_id
+JOIN dim_employees d ON d.client_employee_id = e.client_employee_id
+WHERE s.status = 'applied' AND s.change_kind = 'delete'"""
+
+CREATE_EMPLOYEES = f"""{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)}
+SELECT e.client_employee_id, e.fullname, e.work_email, e.dob, e.years_of_experience, e.job_code, e.job_title,
+       e.organization_name, e.department_name, e.manager_employee_id, e.job_start_date, e.hire_date,
+       coalesce(e.recent_hire_date, e.hire_date) AS recent_hire_date, e.anniversary_date,
+       e.scheduled_weekly_hour, CAST(NULL AS DATE) AS term_date,
+       CAST(floor(datediff('day', coalesce(e.recent_hire_date, e.hire_date), CAST(e.changed_at AS DATE)) / 365.0)
+            AS INTEGER) AS tenure,
+       true AS is_active, e.hire_date IS DISTINCT FROM coalesce(e.recent_hire_date, e.hire_date) AS is_rehired,
+       false AS is_early_attrition, e.changed_at AS loaded_at, 'api' AS source_file
+FROM statuses s JOIN employee_edits e ON e.change_id = s.change_id
+WHERE s.status = 'applied' AND s.change_kind = 'create'"""

@@ -3,10 +3,11 @@
 import pytest
 
 from compare import assert_same
-from shiftledger.jobs import ingest, lookups, quality, reports
+from shiftledger.jobs import edits, ingest, lookups, quality, reports
 from shiftledger.plans import duckdb_sql as Q
 
-CASES = [(getattr(reports, n, None) or getattr(lookups, n, None) or getattr(quality, n, None) or getattr(ingest, n),
+CASES = [(getattr(reports, n, None) or getattr(lookups, n, None) or getattr(quality, n, None)
+          or getattr(edits, n, None) or getattr(ingest, n),
           getattr(Q, n.upper()))
          for n in ["calendar_gap_punches", "timesheet_summary_all", "agency_pool_usage", "punch_load_latency",
                    "hours_range_warnings", "punch_sequence_anomalies", "pay_code_usage", "affected_employee_days",
@@ -17,7 +18,11 @@ CASES = [(getattr(reports, n, None) or getattr(lookups, n, None) or getattr(qual
                    "split_department_days", "department_name_mismatch", "overtime_top_departments",
                    "short_rest_violations", "longest_workday_streaks", "reconcile_ledger_counts",
                    "request_validation", "employee_presence", "quality_checks_staging",
-                   "quality_checks_dim_employees", "quality_checks_fact_attendance", "quality_report"]]
+                   "quality_checks_dim_employees", "quality_checks_fact_attendance", "quality_report",
+                   "list_employees_pages", "list_employees_totals", "get_employee_lookups",
+                   "list_timesheets_pages", "list_timesheets_totals", "timesheet_summaries",
+                   "employee_timesheet_pages", "validate_changes", "edit_statuses", "soft_delete_employees",
+                   "create_employees"]]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
