@@ -68,10 +68,12 @@ def log_loss(scored: DataFrame) -> float:
 def choose_reg_param(train: DataFrame) -> float:
     """The grid value with the lowest mean log loss over hash-assigned folds."""
     folded = train.withColumn("_fold", F.pmod(F.xxhash64("client_employee_id"), F.lit(FOLDS)))
+    usable = [k for k in range(FOLDS)
+              if _two_classes(folded.filter(F.col("_fold") != k)) and not folded.filter(F.col("_fold") == k).isEmpty()]
     best, best_loss = REG_GRID[-1], None
-    for reg in REG_GRID:
+    for reg in REG_GRID if usable else []:
         losses = []
-        for k in range(FOLDS):
+        for k in usable:
             fitted = pipeline(reg).fit(folded.filter(F.col("_fold") != k))
             held = folded.filter(F.col("_fold") == k)
             losses.append(log_loss(score(fitted, held).join(held.select("client_employee_id", "label"),
@@ -82,6 +84,10 @@ def choose_reg_param(train: DataFrame) -> float:
     return best
 
 
+def _two_classes(train: DataFrame) -> bool:
+    return train.select("label").distinct().count() == 2
+
+
 def fit(train: DataFrame, reg_param: float | None = None):
     train = train.checkpoint(eager=True)
     return pipeline(reg_param if reg_param is not None else choose_reg_param(train)).fit(train)
@@ -94,7 +100,14 @@ def score(model, rows: DataFrame) -> DataFrame:
 
 
 def early_attrition_risk(dim: DataFrame) -> DataFrame:
-    """Risk of early attrition for every active employee without a termination date."""
-    model = fit(training_rows(dim))
+    """Risk of early attrition for every active employee without a termination date.
+
+    With no terminations, or only one outcome among them, there is nothing to
+    learn and every employee gets the observed rate (0 when there is none).
+    """
+    train = training_rows(dim).checkpoint(eager=True)
     active = features(dim).filter(F.col("is_active") & F.col("term_date").isNull())
-    return score(model, active)
+    if not _two_classes(train):
+        rate = train.agg(F.avg("label")).first()[0] or 0.0
+        return active.select("client_employee_id", F.lit(float(rate)).alias("risk"))
+    return score(fit(train), active)
