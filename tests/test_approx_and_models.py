@@ -43,7 +43,7 @@ def test_sample_is_an_independent_one_percent_draw(spark, odd_root):
     key = ["client_employee_id", "punch_apply_date", "punch_in_datetime"]
     sample = reports.punch_audit_sample(spark, odd_root)
     assert sample.count() == sample.dropDuplicates(key).count()
-    assert sample.join(stg.select(*sample.columns), sample.columns, "left_anti").count() == 0
+    assert sample.exceptAll(stg.select(*sample.columns)).count() == 0
     total = stg.count()
     assert abs(sample.count() - 0.01 * total) <= 4 * math.sqrt(0.0099 * total) + 1
     n = {r.department_name: r["count"] for r in stg.groupBy("department_name").count().collect()}
