@@ -717,7 +717,7 @@ statuses AS (
 
 EDIT_STATUSES = f"{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)} SELECT * FROM statuses"
 
-SOFT_DELETE_EMPLOYEES = f"""{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)}
+_SOFT_DELETE_BODY = """
 SELECT d.client_employee_id,
        coalesce(d.term_date, CAST(e.changed_at AS DATE)) AS term_date,
        CASE WHEN d.term_date IS NULL AND d.recent_hire_date IS NOT NULL
@@ -732,7 +732,9 @@ FROM statuses s JOIN employee_edits e ON e.change_id = s.change_id
 JOIN dim_employees d ON d.client_employee_id = e.client_employee_id
 WHERE s.status = 'applied' AND s.change_kind = 'delete'"""
 
-CREATE_EMPLOYEES = f"""{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)}
+SOFT_DELETE_EMPLOYEES = f"{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)} {_SOFT_DELETE_BODY}"
+
+_CREATE_BODY = """
 SELECT e.client_employee_id, e.fullname, e.work_email, e.dob, e.years_of_experience, e.job_code, e.job_title,
        e.organization_name, e.department_name, e.manager_employee_id, e.job_start_date, e.hire_date,
        coalesce(e.recent_hire_date, e.hire_date) AS recent_hire_date, e.anniversary_date,
@@ -743,3 +745,63 @@ SELECT e.client_employee_id, e.fullname, e.work_email, e.dob, e.years_of_experie
        false AS is_early_attrition, e.changed_at AS loaded_at, 'api' AS source_file
 FROM statuses s JOIN employee_edits e ON e.change_id = s.change_id
 WHERE s.status = 'applied' AND s.change_kind = 'create'"""
+
+CREATE_EMPLOYEES = f"{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE)} {_CREATE_BODY}"
+
+
+def _set(field: str) -> str:
+    return f"coalesce(list_contains(set_fields, '{field}'), false)"
+
+
+_PATCHED_CTE = f"""
+patch_rows AS (
+  SELECT e.* FROM statuses s JOIN employee_edits e ON e.change_id = s.change_id
+  WHERE s.status = 'applied' AND s.change_kind = 'patch'
+),
+replaced AS (
+  SELECT d.client_employee_id, p.set_fields, p.changed_at, d.tenure AS old_tenure, d.is_rehired AS old_rehired,
+         d.is_early_attrition AS old_early, d.source_file,
+         {", ".join(f"CASE WHEN {_set(c)} THEN p.{c} ELSE d.{c} END AS {c}" for c in
+                    ["fullname", "work_email", "job_title", "department_name", "hire_date", "recent_hire_date",
+                     "term_date", "is_active"])}
+  FROM patch_rows p JOIN dim_employees d ON d.client_employee_id = p.client_employee_id
+),
+patched AS (
+  SELECT client_employee_id, fullname, work_email, job_title, department_name, hire_date, recent_hire_date, term_date,
+         CASE WHEN ({_set('term_date')} OR {_set('recent_hire_date')})
+                   AND coalesce(recent_hire_date, hire_date) IS NOT NULL
+              THEN CAST(floor(datediff('day', coalesce(recent_hire_date, hire_date),
+                                       coalesce(term_date, CAST(changed_at AS DATE))) / 365.0) AS INTEGER)
+              ELSE old_tenure END AS tenure,
+         is_active,
+         CASE WHEN {_set('hire_date')} OR {_set('recent_hire_date')}
+              THEN CASE WHEN recent_hire_date IS NULL THEN false
+                        ELSE hire_date IS DISTINCT FROM recent_hire_date END
+              ELSE old_rehired END AS is_rehired,
+         CASE WHEN ({_set('term_date')} OR {_set('recent_hire_date')})
+                   AND coalesce(recent_hire_date, hire_date) IS NOT NULL
+              THEN coalesce(datediff('day', coalesce(recent_hire_date, hire_date), term_date) < 180, false)
+              ELSE old_early END AS is_early_attrition,
+         changed_at AS loaded_at, source_file
+  FROM replaced
+)"""
+
+PATCH_EMPLOYEES = f"{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE, _PATCHED_CTE)} SELECT * FROM patched"
+
+_APPLY_COLS = ("client_employee_id, fullname, work_email, department_name, hire_date, recent_hire_date, term_date, "
+               "tenure, is_active, is_rehired, is_early_attrition, loaded_at, source_file")
+
+APPLY_EMPLOYEE_EDITS = f"""{_with(DIM_EMPLOYEES_CTE, _STATUSES_CTE, _PATCHED_CTE)},
+deleted AS (
+  SELECT d.client_employee_id, d.fullname, d.work_email, d.department_name, d.hire_date, d.recent_hire_date,
+         x.term_date, x.tenure, x.is_active, d.is_rehired, x.is_early_attrition, x.loaded_at, d.source_file
+  FROM ({_SOFT_DELETE_BODY}) x
+  JOIN dim_employees d ON d.client_employee_id = x.client_employee_id
+),
+created AS ({_CREATE_BODY})
+SELECT {_APPLY_COLS} FROM dim_employees
+WHERE client_employee_id NOT IN (SELECT client_employee_id FROM patched)
+  AND client_employee_id NOT IN (SELECT client_employee_id FROM deleted)
+UNION ALL SELECT {_APPLY_COLS} FROM patched
+UNION ALL SELECT {_APPLY_COLS} FROM deleted
+UNION ALL SELECT {_APPLY_COLS} FROM created"""
