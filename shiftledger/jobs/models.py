@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions import calendar as cal
 from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
 from shiftledger.operators.merge import ntz_literal
+from shiftledger.plans import incremental as I
 from shiftledger.plans import marts, staging
+from shiftledger.session import new_run_dir
+from shiftledger.sources.store import TableStore
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table
 
@@ -76,9 +80,21 @@ def fact_attendance(spark: SparkSession, root: str, loaded_before=None) -> DataF
 
 # ---------------------------------------------------------------- registered queries
 
+def _new_store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, purpose))
+
+
 def stg_employees_build(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, cleaned, one-row-per-employee staging table over the whole feed."""
-    return stg_employees(spark, root)
+    """Typed, cleaned, one-row-per-employee staging table over the whole feed.
+
+    Publishes the table keyed by employee id together with its quarantined
+    rejects in one commit, and returns the published table.
+    """
+    store = _new_store(spark, "stg-employees")
+    feed = employee_feed(spark, root)
+    store.publish({I.STG_EMPLOYEES: {"df": staging.stage_employees(feed)},
+                   I.STG_EMPLOYEES_REJECTS: {"df": staging.employee_rejects(feed)}})
+    return store.read(I.STG_EMPLOYEES)
 
 
 def stg_employees_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +103,17 @@ def stg_employees_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_timesheets_build(spark: SparkSession, root: str) -> DataFrame:
-    """Valid, typed, deduplicated punches of known employees."""
-    return stg_timesheets(spark, root)
+    """Valid, typed, deduplicated punches of known employees.
+
+    Publishes the table partitioned by apply month together with the
+    quarantined rejects in one commit, and returns the published table.
+    """
+    store = _new_store(spark, "stg-timesheets")
+    punches, ids = punch_feed(spark, root), employee_ids(spark, root)
+    staged = staging.stage_timesheets(punches, ids).withColumn(I.MONTH, I.month_label(F.col("punch_apply_date")))
+    store.publish({I.STG_TIMESHEETS: {"df": staged, "part_col": I.MONTH},
+                   I.STG_TIMESHEETS_REJECTS: {"df": staging.punch_rejects(punches, ids)}})
+    return store.read(I.STG_TIMESHEETS)
 
 
 def stg_timesheets_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +122,11 @@ def stg_timesheets_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_employees_build(spark: SparkSession, root: str) -> DataFrame:
-    """The employee dimension with tenure counted to the default as-of date."""
-    return dim_employees(spark, root)
+    """The employee dimension with tenure counted to the default as-of date, published keyed by id."""
+    store = _new_store(spark, "dim-employees")
+    stg = stg_employees(spark, root)
+    store.publish({I.DIM_EMPLOYEES: {"df": marts.build_dim_employees(stg, DEFAULT_AS_OF)}})
+    return store.read(I.DIM_EMPLOYEES)
 
 
 def dim_date_build(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +135,12 @@ def dim_date_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_attendance_build(spark: SparkSession, root: str) -> DataFrame:
-    """Daily attendance per employee, day and department."""
-    return fact_attendance(spark, root)
+    """Daily attendance per employee, day and department, published partitioned by month."""
+    store = _new_store(spark, "fact-attendance")
+    fact = fact_attendance(spark, root)
+    month = I.month_label(cal.date_from_key(F.col("date_key")))
+    store.publish({I.FACT_ATTENDANCE: {"df": fact.withColumn(I.MONTH, month), "part_col": I.MONTH}})
+    return store.read(I.FACT_ATTENDANCE)
 
 
 def attendance_from_raw(raw_employees: DataFrame, raw_punches: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ from shiftledger.sources.store import TableStore
 
 STG_EMPLOYEES = "silver.stg_employees"
 STG_TIMESHEETS = "silver.stg_timesheets"
+STG_EMPLOYEES_REJECTS = "silver.stg_employees_rejects"
+STG_TIMESHEETS_REJECTS = "silver.stg_timesheets_rejects"
 DIM_EMPLOYEES = "gold.dim_employees"
 DIM_DATE = "gold.dim_date"
 FACT_ATTENDANCE = "gold.fact_attendance"

@@ -18,9 +18,13 @@ def test_fact_plan_has_no_python_and_no_calendar_join(spark, small_root):
     assert "Range" not in text
 
 
-def test_dedup_limits_before_shuffle(spark, small_root):
-    text = models.stg_timesheets_build(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in text
+def test_staging_shuffles_raw_punches_once(spark, small_root):
+    df = models.stg_timesheets(spark, small_root)
+    assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+    text = plan(df)
+    # one exchange of the raw punches and one of the distinct employee ids
+    assert text.count("hashpartitioning(client_employee_id#") == 2
+    assert "RoundRobinPartitioning" not in text
 
 
 def test_scan_reads_only_needed_columns(spark, small_root):
