@@ -184,10 +184,33 @@ def typed_punches(screened: DataFrame) -> DataFrame:
     raw_cols = [c for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
     typed = screened.select(*_typed_punch_columns(), "_reasons",
                             F.col("punch_apply_date").alias("_raw_apply_date"),
+                            F.col("punch_in_datetime").alias("_raw_punch_in"),
                             *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
     missing = (F.col("punch_apply_date").isNull() | F.col("punch_in_datetime").isNull()
                | F.col("punch_out_datetime").isNull())
-    return typed.withColumn("_excluded", (F.size("_reasons") > 0) | missing).drop("_reasons")
+    return typed.withColumn("_excluded", (F.size("_reasons") > 0) | missing)
+
+
+def flagged_punches(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:
+    """Every known, non-blank punch typed once, with its rejection reasons.
+
+    Both the staged table (:func:`dedupe_punches`) and the rejects
+    (:func:`rejects_from_flagged`) derive from this, so a job that writes
+    both parses the feed once.
+    """
+    return typed_punches(_screened_punches(raw_punches, raw_employees))
+
+
+def rejects_from_flagged(flagged: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`flagged_punches`, as :func:`punch_rejects` gives them."""
+    raw_of = {"hours_worked": F.col("_raw_hours_worked"), "punch_apply_date": F.col("_raw_apply_date"),
+              "punch_in_datetime": F.col("_raw_punch_in"),
+              **{t: F.col(f"_raw_{t}") for t in _TIMESTAMPS if t != "punch_in_datetime"}}
+    return flagged.filter(F.size("_reasons") > 0).select(
+        "client_employee_id", F.col("_raw_apply_date").alias("punch_apply_date"),
+        F.col("_raw_punch_in").alias("punch_in_datetime"), "source_file", "loaded_at",
+        F.col("_reasons").alias("reasons"),
+        C.first_failure(F.col("_reasons"), raw_of).alias("raw_value"))
 
 
 def dedupe_punches(typed: DataFrame) -> DataFrame:
@@ -205,7 +228,7 @@ def dedupe_punches(typed: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return (typed.withColumn("_rank", rank)
             .filter((F.col("_rank") == 1) & ~F.col("_excluded"))
-            .drop("_rank", "_excluded", "_raw_apply_date", *raw_cols))
+            .drop("_rank", "_excluded", "_reasons", "_raw_apply_date", "_raw_punch_in", *raw_cols))
 
 
 def stage_timesheets(raw_punches: DataFrame, raw_employees: DataFrame) -> DataFrame:
