@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def anti_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key (null-safely) is not in ``keys_df``."""
     k = keys_df.select(*keys).dropDuplicates()
@@ -26,24 +22,11 @@ def anti_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> Da
     return target.join(aliased, cond, "left_anti")
 
 
-def semi_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``target`` whose key (null-safely) is in ``keys_df``."""
-    k = keys_df.select(*keys).dropDuplicates()
-    aliased = k.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
-    cond = reduce(lambda a, b: a & b, [target[c].eqNullSafe(aliased[f"_k_{c}"]) for c in keys])
-    return target.join(aliased, cond, "left_semi")
-
-
 def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Replace rows of ``target`` whose key is in ``delta`` and insert the rest."""
     return anti_join_keys(target, delta, keys).unionByName(delta.select(*target.columns))
 
 
-def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add only rows whose key is absent from ``target``; existing rows stay."""
-    return target.unionByName(anti_join_keys(rows, target, keys).select(*target.columns))
-
-
 def rows_after_cursor(source: DataFrame, cursor, column: str = "loaded_at") -> DataFrame:
     """Rows strictly newer than ``cursor``; all rows when there is no cursor.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import calendar as cal
-from shiftledger.operators.merge import ntz_literal, rows_after_cursor, upsert_by_key
+from shiftledger.operators.merge import anti_join_keys, ntz_literal, rows_after_cursor, upsert_by_key
 from shiftledger import schemas as S
 from shiftledger.plans import marts, staging
 from shiftledger.sources.store import TableStore
@@ -132,7 +132,7 @@ def ensure_dim_date(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDA
     days = marts.build_dim_date(store.spark, start, end)
     if store.exists(DIM_DATE):
         old = store.read(DIM_DATE)
-        missing = days.join(old.select("date_key"), "date_key", "left_anti")
+        missing = anti_join_keys(days, old, ["date_key"])
         if missing.isEmpty():
             return
         store.publish({DIM_DATE: {"df": missing, "keep_parts": True}})
