@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.session import checkpointed
 from shiftledger.plans import ingest as P
 from shiftledger.schemas import BRONZE_EMPLOYEES, BRONZE_TIMESHEETS, EMPLOYEE_COLUMNS, PROCESSED_FILES, PUNCH_COLUMNS
 from shiftledger.sources import inbox
@@ -54,7 +55,7 @@ def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
                   .join(ledger.select("file_name"), "file_name", "left_anti"))
     paths = [r.path for r in candidates.select("path").collect()]
     step("listed")
-    tokens = inbox.tokenize(inbox.read_contents(spark, paths)).checkpoint(eager=True)
+    tokens = checkpointed(inbox.tokenize(inbox.read_contents(spark, paths)))
     step("tokenised")
     outcomes = spark.createDataFrame(
         [r.asDict() for r in P.file_outcomes(files, tokens, ledger.select("file_name")).collect()],

@@ -10,7 +10,7 @@ from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
 from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans import incremental as I
 from shiftledger.plans import marts, staging
-from shiftledger.session import new_run_dir
+from shiftledger.session import checkpointed, new_run_dir
 from shiftledger.sources.store import TableStore
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table
@@ -51,7 +51,7 @@ def materialized(df: DataFrame) -> DataFrame:
     computed once; the checkpoint is reliable storage, so a lost executor
     does not force the model to be rebuilt.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 # ---------------------------------------------------------------- builds

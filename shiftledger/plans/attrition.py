@@ -13,6 +13,7 @@ scoring run as Spark ML stages on executors.
 
 from __future__ import annotations
 
+from shiftledger.session import checkpointed
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -89,7 +90,7 @@ def _two_classes(train: DataFrame) -> bool:
 
 
 def fit(train: DataFrame, reg_param: float | None = None):
-    train = train.checkpoint(eager=True)
+    train = checkpointed(train)
     return pipeline(reg_param if reg_param is not None else choose_reg_param(train)).fit(train)
 
 
@@ -105,7 +106,7 @@ def early_attrition_risk(dim: DataFrame) -> DataFrame:
     With no terminations, or only one outcome among them, there is nothing to
     learn and every employee gets the observed rate (0 when there is none).
     """
-    train = training_rows(dim).checkpoint(eager=True)
+    train = checkpointed(training_rows(dim))
     active = features(dim).filter(F.col("is_active") & F.col("term_date").isNull())
     if not _two_classes(train):
         rate = train.agg(F.avg("label")).first()[0] or 0.0

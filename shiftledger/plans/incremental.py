@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.session import checkpointed
 from shiftledger.functions import calendar as cal
 from shiftledger.operators.merge import anti_join_keys, ntz_literal, rows_after_cursor, upsert_by_key
 from shiftledger import schemas as S
@@ -60,7 +61,7 @@ def _from_iso(value: str | None):
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 # ---------------------------------------------------------------- staging
