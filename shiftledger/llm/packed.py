@@ -43,7 +43,7 @@ def deal(hashes: np.ndarray, keys: np.ndarray, ranks: np.ndarray, parts: int,
     """
     spread = keys.view(np.uint64) if direct else hashes.astype(np.uint64) >> np.uint64(20)
     part = (spread % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((keys, part)) if direct else np.argsort(part, kind="stable")
     part, hashes, keys, ranks = part[order], hashes[order], keys[order], ranks[order]
     columns: list[list] = [[], [], [], [], [], []]
     cuts = runs(part)
@@ -90,18 +90,29 @@ def binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def by_key(keys: np.ndarray, hashes: np.ndarray, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Hashes grouped by key: rows (row_key, hashes), a key perhaps in several rows."""
-    order = np.argsort(keys, kind="stable")
-    keys, hashes = keys[order], hashes[order]
-    for a in range(0, len(keys), most):
-        cuts = runs(keys[a:a + most])
-        yield pa.record_batch([pa.array(keys[a:a + most][cuts[:-1]]), binaries(hashes[a:a + most], cuts)],
-                              names=["row_key", "hashes"])
+def answer(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Pack hashes to send back to the texts they belong to, given as (keys, hashes)."""
+    keys, hashes = (np.concatenate(x) for x in zip(*found))
+    return deal(hashes, keys, np.zeros(len(keys), np.int64), parts, direct=True)
+
+
+def answers(dealt: DataFrame, parts: int, kind: type) -> DataFrame:
+    """All hashes sent back to each text: a row (row_key, marks) for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, direct = gather(batches, kind)
+        order = np.argsort(direct["keys"], kind="stable")
+        keys, hashes = direct["keys"][order], direct["hashes"][order]
+        cuts = runs(keys)
+        for a in range(0, len(cuts) - 1, 10_000):
+            some = cuts[a:a + 10_001]
+            yield pa.record_batch([pa.array(keys[some[:-1]]), binaries(hashes[some[0]:some[-1]], some - some[0])],
+                                  names=["row_key", "marks"])
+
+    return meet(dealt, parts).mapInArrow(run, "row_key long, marks binary")
 
 
 def flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a column of lists of packed hashes, and the row that each belongs to."""
-    lists = [b"".join(x) if x else b"" for x in column.to_pylist()]
-    sizes = [len(x) // np.dtype(kind).itemsize for x in lists]
-    return np.frombuffer(b"".join(lists), kind), np.repeat(np.arange(len(lists)), sizes)
+    """The values of a column of packed hashes, and the row that each belongs to."""
+    packs = [x or b"" for x in column.to_pylist()]
+    sizes = [len(x) // np.dtype(kind).itemsize for x in packs]
+    return np.frombuffer(b"".join(packs), kind), np.repeat(np.arange(len(packs)), sizes)

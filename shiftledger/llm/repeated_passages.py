@@ -69,14 +69,16 @@ def _deal_anchors(size: int, period: int, parts: int):
     return run
 
 
-def _meet_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet_anchors(parts: int):
     """Tell each text which of its anchors another text has too."""
-    seek, direct = packed.gather(batches, np.uint32)
-    order = np.argsort(seek["hashes"], kind="stable")
-    cuts = packed.runs(seek["hashes"][order])
-    found = order[np.repeat(np.diff(cuts) > 1, np.diff(cuts))]
-    for x, at in ((seek, found), (direct, slice(None))):
-        yield from packed.by_key(x["keys"][at], x["hashes"][at])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek, direct = packed.gather(batches, np.uint32)
+        order = np.argsort(seek["hashes"], kind="stable")
+        cuts = packed.runs(seek["hashes"][order])
+        found = order[np.repeat(np.diff(cuts) > 1, np.diff(cuts))]
+        yield packed.answer([(seek["keys"][found], seek["hashes"][found]), (direct["keys"], direct["hashes"])], parts)
+
+    return run
 
 
 def _deal_windows(window: int, size: int, period: int, parts: int):
@@ -116,11 +118,14 @@ def _later(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return out
 
 
-def _meet_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet_windows(parts: int):
     """Tell each text which of its windows start in an earlier document."""
-    seek, direct = packed.gather(batches, np.uint64)
-    for x, at in ((seek, _later(seek["hashes"], seek["ranks"])), (direct, slice(None))):
-        yield from packed.by_key(x["keys"][at], x["hashes"][at])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek, direct = packed.gather(batches, np.uint64)
+        later = _later(seek["hashes"], seek["ranks"])
+        yield packed.answer([(seek["keys"][later], seek["hashes"][later]), (direct["keys"], direct["hashes"])], parts)
+
+    return run
 
 
 def _cut(window: int):
@@ -180,15 +185,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, period: int = 7) -> DataFr
         F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("rank"),
         F.col("text").cast("binary").alias("text"))
 
-    def marked(found: DataFrame) -> DataFrame:
-        marks = found.groupBy("row_key").agg(F.collect_list("hashes").alias("marks"))
-        return texts.join(marks, "row_key", "left")
-
-    met = "row_key long, hashes binary"
     anchors = packed.meet(texts.select("row_key", "text").mapInArrow(_deal_anchors(size, period, parts), packed.DEALT), parts)
-    near = marked(anchors.mapInArrow(_meet_anchors, met)).where("marks is not null")
+    shared = packed.answers(anchors.mapInArrow(_meet_anchors(parts), packed.DEALT), parts, np.uint32)
+    near = texts.join(shared, "row_key", "left").where("marks is not null")
     windows = packed.meet(near.mapInArrow(_deal_windows(window, size, period, parts), packed.DEALT), parts)
-    cut = marked(windows.mapInArrow(_meet_windows, met)).mapInArrow(
+    repeated = packed.answers(windows.mapInArrow(_meet_windows(parts), packed.DEALT), parts, np.uint64)
+    cut = texts.join(repeated, "row_key", "left").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept binary")
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
