@@ -77,7 +77,7 @@ class Words:
         return np.arange(len(self.starts)) - np.repeat(self.rows[:-1], self.counts())
 
 
-def _text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offset of each text, with one offset more at the end."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
@@ -99,7 +99,7 @@ def _piece_end(data: np.ndarray, classes: np.ndarray, begin: int) -> int:
 
 def split_words(column: pa.Array, classes: np.ndarray) -> Words:
     """Split every text of a string or binary column into words by a table of byte classes."""
-    data, offsets = _text_buffer(column)
+    data, offsets = text_buffer(column)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     begin = 0
     while begin < len(data):
