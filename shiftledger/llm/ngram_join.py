@@ -325,6 +325,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.coalesce(F.col("head.row_key") == F.col("row_key"), F.lit(True)).alias("first"))
 
 
+def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id; repeated rows become one."""
+    keep = near_duplicates(docs, size, percent).where("first").select("row_key").distinct()
+    keyed = docs.drop("row_key").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(keep, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+
+
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: size of its set of four-word runs, the group of near copies it is in, and its links."""
     return near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]), size=4, percent=85) \

@@ -40,7 +40,7 @@ def _pairs(hashes: Column, step: int) -> Column:
 #: Words covered by windows whose hash occurs more than once; ``ranked`` has (hash, place) in order.
 COVERED = f"""
     aggregate(
-      array_sort(transform(filter(
+      sort_array(transform(filter(
         transform(ranked, (x, k) -> struct(x.i AS i, (k > 0 AND ranked[greatest(k - 1, 0)].h = x.h)
           OR (k < size(ranked) - 1 AND ranked[least(k + 1, size(ranked) - 1)].h = x.h) AS twice)),
         x -> x.twice), x -> x.i)),
@@ -53,7 +53,7 @@ def measures(docs: DataFrame) -> DataFrame:
     """Counts for each document: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the rules' counts."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    ranked = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ranked = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     twice = F.size(F.array_distinct("windows")) < F.size("windows")
     base = docs.select(
         "doc_id", "lang", F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"), lines.alias("lines"),
@@ -61,7 +61,10 @@ def measures(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("!!")).cast("long").alias("n_shouts"),
         F.regexp_count(text, F.lit(r"\|")).cast("long").alias("n_bars"),
         F.regexp_count(text, F.lit("[A-Z]{2}")).cast("long").alias("n_capitals"))
-    hashed = base.withColumn("windows", _pairs(_pairs(_pairs(F.transform("words", lambda w: F.xxhash64(w)), 1), 2), 4))
+    # Windows of 1, 2, 4 and 8 words; each column is used often, so each is computed once.
+    hashed = base.withColumn("single", F.transform("words", lambda w: F.xxhash64(w))) \
+        .withColumn("double", _pairs(F.col("single"), 1)).withColumn("quad", _pairs(F.col("double"), 2)) \
+        .withColumn("windows", _pairs(F.col("quad"), 4))
     return hashed.withColumn("ranked", F.when(twice, ranked)).select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
