@@ -5,10 +5,12 @@ space, A-Z in lower case); a text of fewer words is one run.  Two documents link
 if their sets' Jaccard similarity reaches ``percent``.  No link is lost:
 
 1. Equal sets are one node from here on, however many documents share it.
-2. All sets are put in one order, rare n-grams first.  Two sets that link must
-   share an n-gram within the first few of each, so only those are exchanged.
-   What shares one falls into one rough group.
-3. Within a rough group each set searches the others by T-occurrence: a
+2. Every set learns how many of its n-grams any other set has.  With fewer than
+   ``percent`` of them it can have no partner and drops out, as most do.
+3. The n-grams of the rest are put in one order, rare ones first.  Two sets that
+   link must share an n-gram within the first few of each, so only those are
+   exchanged.  What shares one falls into one rough group.
+4. Within a rough group each set searches the others by T-occurrence: a
    partner must appear in at least T of the inverted lists of its n-grams.
    The short lists are merged and counted; what can still reach T is looked up
    in the long lists by binary search (DivideSkip).  A group too large for one
@@ -111,49 +113,89 @@ def _set_ids(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (sums[at[1:]] - sums[at[:-1]]).view(np.int64)
 
 
-_FOUND = packed.DEALT + ", row_key long, rank long, set_id long, n_shingles long"
+def _describe(size: int, shared):
+    """Set and size of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, at = _sets(split_words(part.column("text"), SPACED_LOWER), size, shared.value)
+                yield pa.record_batch([part.column("row_key"), part.column("rank"), pa.array(_set_ids(grams, at)),
+                                       pa.array(np.diff(at), pa.int64())], names=["row_key", "rank", "set_id", "n_shingles"])
 
+    return run
 
-def _deal_prefixes(size: int, percent: int, parts: int, shared):
+
+def _single(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, where each group begins, and the first of each group."""
+    order = np.argsort(hashes, kind="stable")
+    cuts = packed.runs(hashes[order])
+    return order, cuts, order[cuts[:-1]]
+
+
+def _deal_grams(size: int, parts: int, shared):
+    """Send each n-gram of a slice once; those in several of its sets are counted at once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in _FOUND.split(", ")]
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, at = _sets(split_words(part.column("text"), SPACED_LOWER), size, shared.value)
-                ids, sizes = _set_ids(grams, at), np.diff(at)
-                info = {"row_key": part.column("row_key"), "rank": part.column("rank"), "set_id": pa.array(ids),
-                        "n_shingles": pa.array(sizes, pa.int64())}
-                yield _filled(info, names, len(part))
-                _, once = np.unique(ids, return_index=True)
-                once = np.sort(once[sizes[once] > 0])
-                few = sizes[once] - (percent * sizes[once] + 99) // 100 + 1
-                rows = np.repeat(once, few)
-                within = np.arange(len(rows)) - np.repeat(np.cumsum(few) - few, few)
-                hashes, owners = grams[at[rows] + within], ids[rows]
-                order = np.argsort(hashes, kind="stable")
-                cuts = packed.runs(hashes[order])
-                single = np.sort(order[cuts[:-1]])
-                none = np.zeros(len(rows), np.int64)
-                yield _filled(_columns(packed.short(packed.deal(hashes[single], owners[single], none[single], parts))), names)
-                first = np.repeat(owners[order[cuts[:-1]]], np.diff(cuts))
-                nodes, roots = local_roots(owners[order][first != owners[order]], first[first != owners[order]])
-                yield _filled(_columns(packed.deal(roots.view(np.uint64), nodes, np.zeros(len(nodes), np.int64), parts,
-                                                   direct=True)), names)
+                ids = _set_ids(grams, at)
+                first = np.zeros(len(ids), bool)
+                first[np.unique(ids, return_index=True)[1]] = True
+                chosen = np.repeat(first, np.diff(at))
+                grams, owners = grams[chosen], np.repeat(ids, np.diff(at))[chosen]
+                order, cuts, single = _single(grams)
+                often = np.repeat(np.diff(cuts) > 1, np.diff(cuts))
+                sets, counts = np.unique(owners[order[often]], return_counts=True)
+                owners[order[often]] = 0  # known already: needs no answer
+                single = np.sort(single)
+                yield packed.short(packed.deal(grams[single], owners[single], np.zeros(len(single), np.int64), parts))
+                yield packed.deal(counts.astype(np.uint32), sets, np.zeros(len(sets), np.int64), parts, direct=True)
 
     return run
 
 
-def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    return dict(zip(batch.schema.names, batch.columns))
+def _meet_grams(parts: int):
+    """Tell each set how many of its n-grams another set has too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek, direct = packed.gather(batches, np.uint32)
+        order = np.lexsort((seek["keys"], seek["hashes"]))
+        hashes, keys = seek["hashes"][order], seek["keys"][order]
+        cuts = packed.runs(hashes)
+        found = np.repeat(keys[cuts[:-1]] != keys[cuts[1:] - 1], np.diff(cuts)) if len(keys) else np.zeros(0, bool)
+        found[1:] &= (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1])
+        sets, counts = np.unique(keys[found & (keys != 0)], return_counts=True)
+        yield packed.answer([(sets, counts.astype(np.uint32)), (direct["keys"], direct["hashes"])], parts)
 
+    return run
 
-_KINDS = {"part": pa.int32(), "direct": pa.bool_(), **dict.fromkeys(("sizes", "keys", "ranks", "hashes"), pa.binary())}
 
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _, direct = packed.gather(batches, np.uint32)
+    sets, at = np.unique(direct["keys"], return_inverse=True)
+    yield pa.record_batch([pa.array(sets), pa.array(np.bincount(at, direct["hashes"], len(sets)).astype(np.int64))],
+                          names=["set_id", "known"])
 
-def _filled(columns: dict[str, pa.Array], names: list[str], n: int | None = None) -> pa.RecordBatch:
-    n = len(next(iter(columns.values()))) if n is None else n
-    return pa.record_batch([columns[c] if c in columns else pa.nulls(n, _KINDS.get(c, pa.int64())) for c in names],
-                           names=names)
+
+def _deal_prefixes(size: int, percent: int, parts: int, shared):
+    """Send the first n-grams of each set; sets of a slice that share one are linked at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, at = _sets(split_words(part.column("text"), SPACED_LOWER), size, shared.value)
+                ids, sizes = _set_ids(grams, at), np.diff(at)
+                few = sizes - (percent * sizes + 99) // 100 + 1
+                rows = np.repeat(np.arange(len(ids)), few)
+                hashes = grams[at[rows] + np.arange(len(rows)) - np.repeat(np.cumsum(few) - few, few)]
+                owners = ids[rows]
+                order, cuts, single = _single(hashes)
+                first = np.repeat(owners[single], np.diff(cuts))
+                single = np.sort(single)
+                yield packed.short(packed.deal(hashes[single], owners[single], np.zeros(len(single), np.int64), parts))
+                other = owners[order] != first
+                nodes, roots = local_roots(owners[order][other], first[other])
+                yield packed.deal(roots.view(np.uint64), nodes, np.zeros(len(nodes), np.int64), parts, direct=True)
+
+    return run
 
 
 def _meet_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,29 +326,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("doc_id", F.lit(_LAST)).alias("rank"),
                         F.col("text").cast("binary").alias("text"))
     shared = spark.sparkContext.broadcast(commonness(texts, size))
-    found = staged(texts.mapInArrow(_deal_prefixes(size, percent, parts, shared), _FOUND), "shingles")
-    rows = found.where("part is null").select("row_key", "rank", "set_id", "n_shingles")
-    dealt = found.where("part is not null").select("part", "direct", "sizes", "keys", "ranks", "hashes")
-    rough = components(staged(packed.meet(dealt, parts).mapInArrow(_meet_prefixes, "a long, b long"), "rough"))
-
+    rows = staged(texts.mapInArrow(_describe(size, shared), "row_key long, rank long, set_id long, n_shingles long"), "sizes")
     sets = staged(rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("rank", "row_key")).alias("first"), F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles")), "sets")
-    near = staged(sets.join(rough.withColumnRenamed("node", "set_id"), "set_id"), "near")
-    large = staged(near.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-                   .where("blocks > 1"), "large")
-    near = near.join(large, "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+    dealt = packed.meet(texts.select("text").mapInArrow(_deal_grams(size, parts, shared), packed.DEALT), parts)
+    known = packed.meet(dealt.mapInArrow(_meet_grams(parts), packed.DEALT), parts) \
+        .mapInArrow(_sum_up, "set_id long, known long")
+    able = staged(sets.join(known, "set_id").where(100 * F.col("known") >= percent * F.col("n_shingles"))
+                  .select("set_id", "copies", "n_shingles", F.col("first.row_key").alias("row_key")), "able")
+    able = staged(texts.select("row_key", "text").join(able, "row_key").dropDuplicates(["row_key"]), "able-texts")
+
+    rough = components(staged(packed.meet(
+        able.select("text").mapInArrow(_deal_prefixes(size, percent, parts, shared), packed.DEALT), parts)
+        .mapInArrow(_meet_prefixes, "a long, b long"), "rough")).withColumnRenamed("node", "set_id")
+    large = staged(able.select("set_id", "n_shingles").join(rough, "set_id").groupBy("root").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "large")
+    near = able.join(rough.join(large, "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "set_id")
     block = F.pmod("set_id", "blocks").cast("int")
-    turns = near.select(
-        F.col("first.row_key").alias("row_key"), "set_id", "copies", "root", block.alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    turns = near.select("text", "set_id", "copies", "root", block.alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    # Sets of two blocks are only compared across; a block's search within itself has no sides.
     tasks = turns.select(
-        "row_key", "set_id", "copies",
-        F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+        "text", "set_id", "copies", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
         F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(-1).alias("side"))
-    # Both blocks of a pair need their sides; a block's search within itself has none.
-    searched = texts.select("row_key", "text").join(tasks, "row_key").dropDuplicates(["row_key", "task"]) \
-        .repartition(parts, "task").sortWithinPartitions("task") \
+    searched = tasks.repartition(parts, "task").sortWithinPartitions("task") \
         .mapInArrow(_search_groups(size, percent, shared), "a long, b long, links long")
     links = staged(searched, "links")
     roots = components(links.select("a", "b")).withColumnRenamed("node", "set_id")
