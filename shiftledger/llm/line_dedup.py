@@ -74,14 +74,16 @@ def near_lines(lines: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("total").alias("sum"), F.lit(-1).alias("out"))), shorter)).alias("m")) \
         .select("id", "first", "m.sum", "m.out")
     # Equal members with the word out of the same place are a changed word; a whole line that equals a member, a missing one.
-    earliest = F.min(F.struct("first", "id"))
-    changed = members.where("out >= 0").groupBy("sum", "out").agg(earliest.alias("head"))
-    whole = members.where("out < 0").groupBy("sum").agg(earliest.alias("head"))
-    longer = members.where("out >= 0").groupBy("sum").agg(earliest.alias("head"))
-    found = members.where("out >= 0").join(changed, ["sum", "out"]).select("id", "first", "head") \
-        .union(members.where("out >= 0").join(whole, "sum").select("id", "first", "head")) \
-        .union(members.where("out < 0").join(longer, "sum").select("id", "first", "head"))
-    pairs = found.where("head.first < first").select("id", F.col("head.id").alias("other"), F.col("head.first").alias("match")).distinct()
+    heads = staged(members.groupBy("sum", "out").agg(F.min(F.struct("first", "id")).alias("head"), F.count("*").alias("n")), "heads")
+    changed = heads.where("out >= 0 AND n > 1").select("sum", "out", F.col("head").alias("changed"))
+    moved = heads.groupBy("sum").agg(
+        F.min(F.when(F.col("out") < 0, F.col("head"))).alias("whole"),
+        F.min(F.when(F.col("out") >= 0, F.col("head"))).alias("longer")).where("whole IS NOT NULL AND longer IS NOT NULL")
+    other = F.when(F.col("out") < 0, F.col("longer")).otherwise(F.col("whole"))
+    found = members.join(staged(changed, "changed"), ["sum", "out"], "left").join(staged(moved, "moved"), "sum", "left") \
+        .select("id", "first", F.explode(F.array("changed", other)).alias("head"))
+    pairs = staged(found.where("head.first < first").select(
+        "id", F.col("head.id").alias("other"), F.col("head.first").alias("match")).distinct(), "pairs")
     checked = pairs.join(lines.select("id", F.col("words").alias("a")), "id") \
         .join(lines.select(F.col("id").alias("other"), F.col("words").alias("b")), "other").where(_one_edit_apart("a", "b"))
     return checked.groupBy("id").agg(F.min("match").alias("match"))
