@@ -4,7 +4,9 @@ Monthly hours per department come from one aggregation of the fact.  The
 forecast fits a least-squares line to each department's last ``window``
 months (closed form from grouped sums, so no per-department Python) and
 extends it one month past the latest month in the data, never below zero.
-Departments with a single month of history forecast that month's hours.
+A month without hours counts as zero, from the department's first month on, so
+every department has a forecast.  One with a single month of history forecasts
+that month's hours.
 """
 
 from __future__ import annotations
@@ -30,14 +32,17 @@ def department_hours_forecast(fact: DataFrame, window: int = 6) -> DataFrame:
                               F.lit(0).alias("history_months"), F.col("hours").alias("last_month_hours"))
     target = F.add_months(F.lit(last), 1)
     x = F.months_between(F.col("month"), F.lit(last)).cast("double")
-    recent = monthly.filter(F.col("month") > F.add_months(F.lit(last), -window)).withColumn("x", x)
-    stats = recent.groupBy("department_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("hours").alias("sy"),
-        F.sum(F.col("x") * F.col("hours")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max_by("hours", "month").alias("last_month_hours"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
+    inside = x > -window
+    stats = monthly.withColumn("x", x).groupBy("department_name").agg(
+        F.least(F.lit(float(window)), 1 - F.min("x")).alias("n"),
+        F.coalesce(F.sum(F.when(inside, F.col("hours"))), F.lit(0.0)).alias("sy"),
+        F.coalesce(F.sum(F.when(inside, F.col("x") * F.col("hours"))), F.lit(0.0)).alias("sxy"),
+        F.coalesce(F.sum(F.when(F.col("x") == 0, F.col("hours"))), F.lit(0.0)).alias("last_month_hours"))
+    # The months are 1 - n to 0, so their sums need no rows.
+    n = F.col("n")
+    sx, sxx = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / F.greatest(n * sxx - sx * sx, F.lit(1.0))).otherwise(0.0)
+    intercept = (F.col("sy") - slope * sx) / n
     forecast = F.greatest(F.lit(0.0), intercept + slope * F.lit(1.0))
     return stats.select("department_name", target.alias("forecast_month"),
                         F.round(forecast, 2).alias("forecast_hours"),

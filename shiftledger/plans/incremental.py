@@ -136,7 +136,7 @@ def ensure_dim_date(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDA
         missing = anti_join_keys(days, old, ["date_key"])
         if missing.isEmpty():
             return
-        store.publish({DIM_DATE: {"df": missing, "keep_parts": True}})
+        store.publish({DIM_DATE: {"df": missing, "append": True}})
     else:
         store.publish({DIM_DATE: {"df": days}})
 
@@ -156,7 +156,7 @@ def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal
     dim_ids = store.read(DIM_EMPLOYEES).select("client_employee_id")
     cursor = store.cursor(FACT_ATTENDANCE)
     new_cursor = {"punches": _iso(_max_loaded_at(store.read(STG_TIMESHEETS))),
-                  "employees": _iso(_max_loaded_at(stg_emp))}
+                  "employees": _iso(_max_loaded_at(stg_emp)), "calendar": [str(start), str(end)]}
     if not store.exists(FACT_ATTENDANCE):
         fact = marts.build_fact_attendance(store.read(STG_TIMESHEETS), dim_ids, start, end)
         store.publish({FACT_ATTENDANCE: {"df": _fact_month(fact), "part_col": MONTH, "cursor": new_cursor}})
@@ -165,11 +165,20 @@ def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal
     stg = store.read(STG_TIMESHEETS)
     punch_cursor, employee_cursor = _from_iso(cursor.get("punches")), _from_iso(cursor.get("employees"))
     new_punch_days = marts.eligible_punches(rows_after_cursor(stg, punch_cursor), dim_ids, start, end)
-    entered = rows_after_cursor(stg_emp, employee_cursor).select("client_employee_id")
-    entered_days = marts.eligible_punches(stg.join(entered, "client_employee_id", "left_semi"), dim_ids, start, end)
     key = ["client_employee_id", "date_key"]
-    touched = _checkpointed(_fact_month(new_punch_days.select(*key).unionByName(entered_days.select(*key))
-                                        .dropDuplicates()))
+    days = new_punch_days.select(*key)
+    # An employee who is sent again has fact rows already, or no earlier punch that counts.
+    entered = _checkpointed(rows_after_cursor(stg_emp, employee_cursor).select("client_employee_id").join(
+        store.read(FACT_ATTENDANCE).select("client_employee_id"), "client_employee_id", "left_anti"))
+    if not entered.isEmpty():
+        days = days.unionByName(marts.eligible_punches(
+            stg.join(entered, "client_employee_id", "left_semi"), dim_ids, start, end).select(*key))
+    known = cursor.get("calendar") or [str(start), str(end)]
+    if known != [str(start), str(end)]:
+        # Punches on days that the calendar has gained were left out until now.
+        inside = F.col("date_key").between(*[cal.date_key(F.lit(d).cast("date")) for d in known])
+        days = days.unionByName(marts.eligible_punches(stg, dim_ids, start, end).where(~inside).select(*key))
+    touched = _checkpointed(_fact_month(days.dropDuplicates()))
     months = sorted(r[0] for r in touched.select(MONTH).distinct().collect())
     if not months:
         store.publish({FACT_ATTENDANCE: {"df": None, "cursor": new_cursor}})

@@ -102,13 +102,21 @@ def inbox_audit(files: DataFrame, tokens: DataFrame, ledger_names: DataFrame) ->
 
 def file_outcomes(files: DataFrame, tokens: DataFrame, ledger_names: DataFrame) -> DataFrame:
     """Per discovered file: status (skipped, rejected, loaded), record count and reason."""
-    audit = inbox_audit(files, tokens, ledger_names).filter("discovered")
+    invalid = tokens.filter(F.col("kind") == "invalid").select(
+        F.col("path").alias("source_path"), F.element_at("fields", 1).alias("problem"))
+    audit = inbox_audit(files, tokens, ledger_names).filter("discovered").join(invalid, "source_path", "left")
+    names = F.transform("header_columns", lambda c: F.lower(c))
+    repeated = F.array_distinct(F.filter(names, lambda c: F.size(F.filter(names, lambda x: x == c)) > 1))
+    audit = audit.withColumn("problem", F.coalesce("problem", F.when(
+        F.size(repeated) > 0, F.concat(F.lit("repeated columns: "), F.array_join(repeated, ", ")))))
     status = (F.when(F.col("already_loaded"), F.lit("skipped"))
+              .when(F.col("problem").isNotNull(), F.lit("rejected"))
               .when(F.col("header_columns").isNull(), F.lit("rejected"))
               .when(F.size("unknown_columns") > 0, F.lit("rejected"))
               .when(F.col("ragged_records") > 0, F.lit("rejected"))
               .otherwise(F.lit("loaded")))
     reason = (F.when(F.col("already_loaded"), F.lit(None))
+              .when(F.col("problem").isNotNull(), F.col("problem"))
               .when(F.col("header_columns").isNull(), F.lit("no header"))
               .when(F.size("unknown_columns") > 0,
                     F.concat(F.lit("unknown columns: "), F.array_join("unknown_columns", ", ")))

@@ -25,8 +25,10 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
 def _micros(ts) -> object:
-    """Microseconds since the epoch of a timestamp_ntz column (UTC wall clock)."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since the epoch of a timestamp_ntz column, on the wall clock whatever the session's time zone."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * MICROS_PER_MINUTE + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def _elapsed_micros(later, earlier):

@@ -75,12 +75,10 @@ def test_forecast_matches_direct_fit(spark, small_root):
         monthly.setdefault(r.department_name, []).append((r.month, r.hours))
     last = max(m for rows in monthly.values() for m, _ in rows)
     got = {r.department_name: r.forecast_hours for r in forecast.department_hours_forecast(fact).collect()}
+    assert got.keys() == monthly.keys()
     for dept, rows in monthly.items():
-        pts = [((m.year - last.year) * 12 + m.month - last.month, h) for m, h in rows
-               if (m.year - last.year) * 12 + m.month - last.month > -6]
-        if not pts:
-            assert dept not in got
-            continue
+        hours = {(m.year - last.year) * 12 + m.month - last.month: h for m, h in rows}
+        pts = [(x, hours.get(x, 0.0)) for x in range(max(-5, min(hours)), 1)]
         n = len(pts)
         sx, sy = sum(x for x, _ in pts), sum(y for _, y in pts)
         sxx, sxy = sum(x * x for x, _ in pts), sum(x * y for x, y in pts)

@@ -121,3 +121,21 @@ def test_audit(spark, inbox):
     b = rows["incoming/timesheet_20260101_b.csv"]
     assert b.delimiter == "," and len(b.missing_columns) == 11 and b.unknown_columns == []
     assert rows["incoming/timesheet_20250101_loaded.csv"].already_loaded is True
+
+
+def test_bad_files_affect_only_themselves(spark, store, tmp_path):
+    # Deliberately broken files, made up for this test.
+    files = {
+        "timesheet_[1].csv": "client_employee_id|punch_in_comment\n000001|".encode() + b"x" * 200_000 + b"\n",
+        "timesheet_latin.csv": "client_employee_id|pay_code\n000001|é\n".encode("latin-1"),
+        "timesheet_twice.csv": b"client_employee_id|pay_code|PAY_CODE\n000001|a|b\n",
+        "timesheet_fine.csv": b"client_employee_id|pay_code\n000001|a\n",
+    }
+    (tmp_path / "incoming").mkdir()
+    for name, body in files.items():
+        (tmp_path / "incoming" / name).write_bytes(body)
+    outcomes, _ = J.ingest_inbox(spark, store, str(tmp_path), dt.datetime(2026, 6, 1))
+    assert {r.file_name: (r.status, r.reason) for r in outcomes.collect()} == {
+        "timesheet_[1].csv": ("loaded", None), "timesheet_fine.csv": ("loaded", None),
+        "timesheet_latin.csv": ("rejected", "not UTF-8"),
+        "timesheet_twice.csv": ("rejected", "repeated columns: pay_code")}

@@ -1,6 +1,7 @@
 """Incremental refreshes end equal to full builds; a repeated refresh changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from shiftledger.jobs import models as M
@@ -50,3 +51,31 @@ def test_reset_tables_empties_everything(spark, small_root):
     assert first["bronze.timesheets"] > 0 and first["gold.fact_attendance"] == 0
     warehouse.reset_tables(store)
     assert all(store.read(name).count() == 0 for name in first)
+
+
+def test_longer_calendar_and_resent_employees(spark, small_root):
+    store = TableStore(spark, new_run_dir(spark, "test-calendar"))
+    emp, pun = M.employee_feed(spark, small_root), M.punch_feed(spark, small_root)
+    I.refresh_models(store, emp, pun, "2026-12-31", end="2025-12-31")
+    assert store.read(I.DIM_DATE).count() == 365
+    I.ensure_dim_date(store)
+    I.refresh_fact_attendance(store)
+    assert store.read(I.DIM_DATE).count() == 730
+    assert same(store.read(I.FACT_ATTENDANCE), M.fact_attendance_build(spark, small_root))
+    again = emp.withColumn("loaded_at", F.lit("2027-01-05 00:00:00").cast("timestamp_ntz"))
+    I.refresh_stg_employees(store, again)
+    seen = store.read(I.FACT_ATTENDANCE).select("client_employee_id").distinct()
+    idle = store.read(I.STG_EMPLOYEES).join(seen, "client_employee_id", "left_anti").count()
+    assert idle or I.refresh_fact_attendance(store) == []
+
+
+def test_rebuild_after_reset(spark, small_root):
+    from shiftledger.jobs import warehouse
+
+    store = TableStore(spark, new_run_dir(spark, "test-reset"))
+    feeds = M.employee_feed(spark, small_root), M.punch_feed(spark, small_root)
+    I.refresh_models(store, *feeds, "2026-12-31")
+    before = spark_rows(store.read(I.FACT_ATTENDANCE))
+    warehouse.reset_tables(store)
+    I.refresh_models(store, *feeds, "2026-12-31")
+    assert sorted(spark_rows(store.read(I.FACT_ATTENDANCE)), key=_key) == sorted(before, key=_key)
