@@ -27,6 +27,14 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataF
     return anti_join_keys(target, delta, keys).unionByName(delta.select(*target.columns))
 
 
+def without_outdated(delta: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``delta`` for whose key ``target`` has no row with a later load time, then file name."""
+    order = ["loaded_at", "source_file"]
+    old = target.select(*[F.col(c).alias(f"_k_{c}") for c in keys], F.struct(*order).alias("_k_order"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys])
+    return delta.join(old, same & (F.col("_k_order") > F.struct(*order)), "left_anti")
+
+
 def rows_after_cursor(source: DataFrame, cursor, column: str = "loaded_at") -> DataFrame:
     """Rows strictly newer than ``cursor``; all rows when there is no cursor.
 

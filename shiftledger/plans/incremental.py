@@ -16,18 +16,26 @@ any stage picks up exactly what the failed run did not publish.
   fact's punch cursor, or belonging to an employee staged after its employee
   cursor, is recomputed from all its punches and replaces all of that day's
   old rows.  Only the touched months are rewritten.
+
+A stream names its new raw rows itself (:class:`NewRows`) instead of relying on
+load times, since its files may tie or arrive out of order.  Then the later of
+two copies of a row stays, whichever arrives first, and repeating a batch
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.session import checkpointed
 from shiftledger.functions import calendar as cal
-from shiftledger.operators.merge import anti_join_keys, ntz_literal, rows_after_cursor, upsert_by_key
+from shiftledger.functions import cleanse
+from shiftledger.operators.merge import (anti_join_keys, ntz_literal, rows_after_cursor, upsert_by_key,
+                                         without_outdated)
 from shiftledger import schemas as S
 from shiftledger.plans import marts, staging
 from shiftledger.sources.store import TableStore
@@ -43,6 +51,13 @@ FACT_ATTENDANCE = "gold.fact_attendance"
 MONTH = "_month"
 
 
+class NewRows(NamedTuple):
+    """Raw rows that have just been added to the raw tables."""
+
+    employees: DataFrame
+    punches: DataFrame
+
+
 def month_label(date_col) -> object:
     return F.date_format(date_col, "yyyy-MM")
 
@@ -66,17 +81,17 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-def refresh_stg_employees(store: TableStore, raw_employees: DataFrame) -> bool:
-    """Upsert staged employees from raw rows newer than the table; True if changed."""
+def refresh_stg_employees(store: TableStore, raw_employees: DataFrame, new: NewRows | None = None) -> bool:
+    """Upsert staged employees from ``new`` or the raw rows newer than the table; True if changed."""
     store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
     target = store.read(STG_EMPLOYEES)
-    cursor = _max_loaded_at(target)
-    delta_raw = rows_after_cursor(raw_employees, cursor)
+    delta_raw = new.employees if new else rows_after_cursor(raw_employees, _max_loaded_at(target))
     if delta_raw.isEmpty():
         return False
     delta = staging.stage_employees(delta_raw)
-    new = upsert_by_key(target, delta, staging.EMPLOYEE_KEY)
-    store.publish({STG_EMPLOYEES: {"df": new}})
+    if new:
+        delta = _checkpointed(without_outdated(delta, target, staging.EMPLOYEE_KEY))
+    store.publish({STG_EMPLOYEES: {"df": upsert_by_key(target, delta, staging.EMPLOYEE_KEY)}})
     return True
 
 
@@ -89,13 +104,26 @@ def newly_seen_employee_punches(raw_punches: DataFrame, raw_employees: DataFrame
     return old.join(new_ids, "client_employee_id", "left_semi")
 
 
-def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employees: DataFrame) -> list[str]:
+def _with_waiting_punches(store: TableStore, raw_punches: DataFrame, new: NewRows) -> DataFrame:
+    """The new punches, and all earlier ones of new employees that have none staged yet."""
+    staged = store.read(STG_TIMESHEETS).select("client_employee_id")
+    arrived = _checkpointed(new.employees.select("client_employee_id").dropDuplicates()
+                            .join(staged, "client_employee_id", "left_anti"))
+    if arrived.isEmpty():
+        return new.punches
+    return new.punches.unionByName(raw_punches.join(arrived, "client_employee_id", "left_semi"))
+
+
+def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employees: DataFrame,
+                           new: NewRows | None = None) -> list[str]:
     """Upsert staged punches; return the apply months rewritten."""
     store.ensure(STG_TIMESHEETS, S.STG_TIMESHEETS)
     exists = bool(store.parts(STG_TIMESHEETS))
     target_cursor = _max_loaded_at(store.read(STG_TIMESHEETS))
     if target_cursor is None:
         delta_raw = raw_punches
+    elif new:
+        delta_raw = _with_waiting_punches(store, raw_punches, new)
     else:
         delta_raw = rows_after_cursor(raw_punches, target_cursor).unionByName(
             newly_seen_employee_punches(raw_punches, raw_employees, target_cursor))
@@ -109,20 +137,24 @@ def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employ
     if not months:
         return []
     old = store.read(STG_TIMESHEETS, parts=months).withColumn(MONTH, month_label(F.col("punch_apply_date")))
-    new = upsert_by_key(old, delta, staging.PUNCH_KEY)
-    store.publish({STG_TIMESHEETS: {"df": new, "part_col": MONTH, "replace": months}})
+    if new:
+        delta = _checkpointed(without_outdated(delta, old, staging.PUNCH_KEY))
+    store.publish({STG_TIMESHEETS: {"df": upsert_by_key(old, delta, staging.PUNCH_KEY), "part_col": MONTH,
+                                    "replace": months}})
     return months
 
 
 # ---------------------------------------------------------------- dimension
 
-def refresh_dim_employees(store: TableStore, as_of) -> None:
-    """Bring staged employees newer than the dimension's cursor; recompute open tenure."""
+def refresh_dim_employees(store: TableStore, as_of, new: NewRows | None = None) -> None:
+    """Bring the staged rows of ``new`` employees, or those newer than the cursor; recompute open tenure."""
     store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
     store.ensure(DIM_EMPLOYEES, S.DIM_EMPLOYEES)
     stg = store.read(STG_EMPLOYEES)
     cursor = _from_iso(store.cursor(DIM_EMPLOYEES).get("loaded_at"))
-    incoming = marts.build_dim_employees(rows_after_cursor(stg, cursor), as_of)
+    changed = (stg.join(new.employees.select("client_employee_id"), "client_employee_id", "left_semi") if new
+               else rows_after_cursor(stg, cursor))
+    incoming = marts.build_dim_employees(changed, as_of)
     merged = upsert_by_key(store.read(DIM_EMPLOYEES), incoming, ["client_employee_id"])
     merged = marts.refresh_open_tenure(merged, as_of)
     store.publish({DIM_EMPLOYEES: {"df": merged, "cursor": {"loaded_at": _iso(_max_loaded_at(stg))}}})
@@ -147,7 +179,8 @@ def _fact_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, month_label(cal.date_from_key(F.col("date_key"))))
 
 
-def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDAR_END) -> list[str]:
+def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDAR_END,
+                            new: NewRows | None = None) -> list[str]:
     """Recompute touched employee-days from all their punches; return months rewritten."""
     for name, schema in ((STG_EMPLOYEES, S.STG_EMPLOYEES), (STG_TIMESHEETS, S.STG_TIMESHEETS),
                          (DIM_EMPLOYEES, S.DIM_EMPLOYEES)):
@@ -164,11 +197,14 @@ def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal
 
     stg = store.read(STG_TIMESHEETS)
     punch_cursor, employee_cursor = _from_iso(cursor.get("punches")), _from_iso(cursor.get("employees"))
-    new_punch_days = marts.eligible_punches(rows_after_cursor(stg, punch_cursor), dim_ids, start, end)
+    recent = (new.punches.select("client_employee_id", cleanse.parse_iso_date("punch_apply_date").alias("punch_apply_date"))
+              if new else rows_after_cursor(stg, punch_cursor))
+    new_punch_days = marts.eligible_punches(recent, dim_ids, start, end)
     key = ["client_employee_id", "date_key"]
     days = new_punch_days.select(*key)
     # An employee who is sent again has fact rows already, or no earlier punch that counts.
-    entered = _checkpointed(rows_after_cursor(stg_emp, employee_cursor).select("client_employee_id").join(
+    sent = new.employees if new else rows_after_cursor(stg_emp, employee_cursor)
+    entered = _checkpointed(sent.select("client_employee_id").join(
         store.read(FACT_ATTENDANCE).select("client_employee_id"), "client_employee_id", "left_anti"))
     if not entered.isEmpty():
         days = days.unionByName(marts.eligible_punches(
@@ -193,10 +229,10 @@ def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal
 
 
 def refresh_models(store: TableStore, raw_employees: DataFrame, raw_punches: DataFrame, as_of,
-                   start=cal.CALENDAR_START, end=cal.CALENDAR_END) -> None:
+                   start=cal.CALENDAR_START, end=cal.CALENDAR_END, new: NewRows | None = None) -> None:
     """Refresh every model in dependency order (first run builds them)."""
-    refresh_stg_employees(store, raw_employees)
-    refresh_stg_timesheets(store, raw_punches, raw_employees)
-    refresh_dim_employees(store, as_of)
+    refresh_stg_employees(store, raw_employees, new)
+    refresh_stg_timesheets(store, raw_punches, raw_employees, new)
+    refresh_dim_employees(store, as_of, new)
     ensure_dim_date(store, start, end)
-    refresh_fact_attendance(store, start, end)
+    refresh_fact_attendance(store, start, end, new)

@@ -1,14 +1,16 @@
 """Maintain staging tables and daily attendance continuously from raw feed streams.
 
-Both raw feeds are read as file streams (oldest files first) and unioned into
-one stream of (feed, JSON row) records, so each micro-batch carries whatever
-employee and timesheet rows arrived together.  A micro-batch first appends its
-rows to the raw tables in one atomic commit that records the batch id (a
-replayed batch is not appended twice), then runs the incremental refresh of
-every model.  The refresh reads only rows newer than each model's cursor,
-picks up older punches of employees who arrive later, and recomputes whole
-employee-days, so late and corrected punches are never lost and the final
-fact equals a full build.
+Both raw feeds are read as file streams and unioned into one stream with a
+column per feed, so each micro-batch carries whatever employee and timesheet
+rows arrived together.  A micro-batch first appends its rows to the raw tables
+in one atomic commit that records the stream and the batch number (a replayed
+batch is not appended twice), then refreshes every model from its own rows.
+Files may tie in load time or arrive out of order: punches that came before
+their employee are picked up when the employee arrives, the later copy of a
+punch stays, and whole employee-days are recomputed, so the final fact equals
+a full build.  The rows of one source file must arrive in one file.  A stream
+started with a new progress folder reads all files again; that repeats raw
+rows but changes no model.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from shiftledger.plans import incremental as I
 from shiftledger.plans import ingest as P
 from shiftledger.schemas import BRONZE_EMPLOYEES, BRONZE_TIMESHEETS
 from shiftledger.sources.store import TableStore
+from shiftledger.streaming.progress import batch_mark, is_committed
 
 FEEDS = {"employees": (P.EMPLOYEES, BRONZE_EMPLOYEES), "timesheets": (P.TIMESHEETS, BRONZE_TIMESHEETS)}
 
 
-def _feed_stream(spark: SparkSession, folder: str, feed: str, schema, files_per_batch: int) -> DataFrame:
+def _feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int) -> DataFrame:
+    schema = FEEDS[feed][1]
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return rows.select(F.lit(feed).alias("feed"), F.to_json(F.struct(*schema.fieldNames())).alias("payload"))
+    return rows.select(*[(F.struct(*schema.fieldNames()) if name == feed else F.lit(None).cast(other)).alias(name)
+                         for name, (_, other) in FEEDS.items()])
 
 
 def stream_attendance(spark: SparkSession, store: TableStore, employee_dir: str, punch_dir: str,
@@ -34,19 +39,17 @@ def stream_attendance(spark: SparkSession, store: TableStore, employee_dir: str,
     """Start the stream; with ``available_now`` it stops once both feeds are consumed."""
     for table, schema in FEEDS.values():
         store.ensure(table, schema)
-    stream = (_feed_stream(spark, employee_dir, "employees", BRONZE_EMPLOYEES, files_per_batch)
-              .unionByName(_feed_stream(spark, punch_dir, "timesheets", BRONZE_TIMESHEETS, files_per_batch)))
+    stream = (_feed_stream(spark, employee_dir, "employees", files_per_batch)
+              .unionByName(_feed_stream(spark, punch_dir, "timesheets", files_per_batch)))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        done = store.cursor(P.TIMESHEETS).get("epoch")
-        if done is None or epoch_id > done:
-            changes = {}
-            for feed, (table, schema) in FEEDS.items():
-                rows = (batch.filter(F.col("feed") == feed)
-                        .select(F.from_json("payload", schema).alias("r")).select("r.*"))
-                changes[table] = {"df": rows, "append": True, "cursor": {"epoch": epoch_id}}
-            store.publish(changes)
-        I.refresh_models(store, store.read(P.EMPLOYEES), store.read(P.TIMESHEETS), as_of)
+        mark = batch_mark(spark, epoch_id)
+        rows = {feed: batch.where(F.col(feed).isNotNull()).select(f"{feed}.*") for feed in FEEDS}
+        if not is_committed(store.cursor(P.TIMESHEETS), mark):
+            store.publish({table: {"df": rows[feed], "append": True, "cursor": mark}
+                           for feed, (table, _) in FEEDS.items()})
+        I.refresh_models(store, store.read(P.EMPLOYEES), store.read(P.TIMESHEETS), as_of,
+                         new=I.NewRows(rows["employees"], rows["timesheets"]))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
