@@ -48,7 +48,7 @@ def deal(hashes: np.ndarray, keys: np.ndarray, ranks: np.ndarray, parts: int,
     columns: list[list] = [[], [], [], [], [], []]
     cuts = runs(part)
     for a, b in zip(cuts[:-1], cuts[1:]):
-        of_key = runs(keys[a:b])
+        of_key = np.union1d(runs(keys[a:b]), runs(ranks[a:b]))
         values = (int(part[a]), direct, np.diff(of_key).astype(np.uint32).tobytes(),
                   keys[a:b][of_key[:-1]].tobytes(), ranks[a:b][of_key[:-1]].tobytes(), hashes[a:b].tobytes())
         for column, value in zip(columns, values):
