@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.session import checkpointed
+from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans import ingest as P
 from shiftledger.schemas import BRONZE_EMPLOYEES, BRONZE_TIMESHEETS, EMPLOYEE_COLUMNS, PROCESSED_FILES, PUNCH_COLUMNS
 from shiftledger.sources import inbox
@@ -42,8 +43,8 @@ def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
     ``on_step`` (optional) is called with a step name - 'listed', 'tokenised',
     'written', 'committed' - as the load progresses.  ``only_paths`` limits
     the load to those files (a micro-batch of a stream).  ``record_as``
-    ({"table": name, "cursor": {...}}) appends the outcomes to that table in
-    the same commit as the data, with the given cursor.
+    ({"table": name, "cursor": {...}}) appends the outcomes and the time of the
+    run to that table in the same commit as the data, with the given cursor.
     """
     step = on_step or (lambda name: None)
     run_time = run_time or dt.datetime.utcnow()
@@ -65,7 +66,8 @@ def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
     before = {name: dict((store.entry(name) or {}).get("parts", {})) for name in (P.EMPLOYEES, P.TIMESHEETS)}
     extra = {}
     if record_as is not None:
-        extra[record_as["table"]] = {"df": outcomes, "append": True, "cursor": record_as.get("cursor")}
+        extra[record_as["table"]] = {"df": outcomes.withColumn("run_time", ntz_literal(run_time)),
+                                       "append": True, "cursor": record_as.get("cursor")}
     if loaded.isEmpty():
         if extra:
             store.publish(extra)

@@ -10,7 +10,7 @@ from shiftledger.functions.calendar import CALENDAR_END, CALENDAR_START
 from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans import incremental as I
 from shiftledger.plans import marts, staging
-from shiftledger.session import checkpointed, new_run_dir
+from shiftledger.session import materialized, new_run_dir
 from shiftledger.sources.store import TableStore
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 from shiftledger.sources.tables import EMPLOYEE_FEED, PUNCH_FEED, read_table
@@ -44,16 +44,6 @@ def employee_ids(spark: SparkSession, root: str, loaded_before=None) -> DataFram
     return df.select("client_employee_id")
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Used where one built model feeds several branches of a job, so that it is
-    computed once; the checkpoint is reliable storage, so a lost executor
-    does not force the model to be rebuilt.
-    """
-    return checkpointed(df)
-
-
 # ---------------------------------------------------------------- builds
 
 def stg_employees(spark: SparkSession, root: str, loaded_before=None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Incremental refresh of the staging and mart tables in a :class:`TableStore`.
 
-Each model keeps its own cursor in its commit record and reads only input
+Rows that cannot be typed go to a rejects table in the same commit as the staged
+rows.  Each model keeps its own cursor in its commit record and reads only input
 newer than it, so every refresh is idempotent: rerunning after a failure at
 any stage picks up exactly what the failed run did not publish.
 
@@ -31,7 +32,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.session import checkpointed
+from shiftledger.session import checkpointed, materialized
 from shiftledger.functions import calendar as cal
 from shiftledger.functions import cleanse
 from shiftledger.operators.merge import (anti_join_keys, ntz_literal, rows_after_cursor, upsert_by_key,
@@ -81,6 +82,12 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
+def _added_rejects(store: TableStore, name: str, found: DataFrame) -> dict[str, dict]:
+    """The change that adds rejected rows to their table, without those that it has from an earlier run."""
+    known = store.read(name) if store.exists(name) else None
+    return {name: {"df": found.exceptAll(known) if known is not None else found, "append": True}}
+
+
 def refresh_stg_employees(store: TableStore, raw_employees: DataFrame, new: NewRows | None = None) -> bool:
     """Upsert staged employees from ``new`` or the raw rows newer than the table; True if changed."""
     store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
@@ -91,7 +98,8 @@ def refresh_stg_employees(store: TableStore, raw_employees: DataFrame, new: NewR
     delta = staging.stage_employees(delta_raw)
     if new:
         delta = _checkpointed(without_outdated(delta, target, staging.EMPLOYEE_KEY))
-    store.publish({STG_EMPLOYEES: {"df": upsert_by_key(target, delta, staging.EMPLOYEE_KEY)}})
+    store.publish({STG_EMPLOYEES: {"df": upsert_by_key(target, delta, staging.EMPLOYEE_KEY)},
+                   **_added_rejects(store, STG_EMPLOYEES_REJECTS, staging.employee_rejects(delta_raw))})
     return True
 
 
@@ -127,20 +135,22 @@ def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employ
     else:
         delta_raw = rows_after_cursor(raw_punches, target_cursor).unionByName(
             newly_seen_employee_punches(raw_punches, raw_employees, target_cursor))
-    staged = (staging.stage_timesheets(delta_raw, raw_employees.select("client_employee_id"))
-              .withColumn(MONTH, month_label(F.col("punch_apply_date"))))
+    flagged = materialized(staging.flagged_punches(delta_raw, raw_employees.select("client_employee_id")))
+    staged = staging.dedupe_punches(flagged).withColumn(MONTH, month_label(F.col("punch_apply_date")))
+    rejects = _added_rejects(store, STG_TIMESHEETS_REJECTS, staging.rejects_from_flagged(flagged))
     if not exists:
-        store.publish({STG_TIMESHEETS: {"df": staged, "part_col": MONTH}})
+        store.publish({STG_TIMESHEETS: {"df": staged, "part_col": MONTH}, **rejects})
         return store.parts(STG_TIMESHEETS)
     delta = _checkpointed(staged)
     months = sorted(r[0] for r in delta.select(MONTH).distinct().collect())
     if not months:
+        store.publish(rejects)
         return []
     old = store.read(STG_TIMESHEETS, parts=months).withColumn(MONTH, month_label(F.col("punch_apply_date")))
     if new:
         delta = _checkpointed(without_outdated(delta, old, staging.PUNCH_KEY))
     store.publish({STG_TIMESHEETS: {"df": upsert_by_key(old, delta, staging.PUNCH_KEY), "part_col": MONTH,
-                                    "replace": months}})
+                                    "replace": months}, **rejects})
     return months
 
 

@@ -70,3 +70,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared checkpoint folder and read it back.
+
+    Used where one built model feeds several branches of a job: it is computed
+    once, each branch reads only its columns, and a lost executor does not
+    force the model to be rebuilt.
+    """
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

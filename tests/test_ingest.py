@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 from shiftledger.jobs import ingest as J
+from shiftledger.jobs import warehouse as W
+from shiftledger.plans import incremental as I
 from shiftledger.plans import ingest as P
 from shiftledger.schemas import BRONZE_EMPLOYEES, BRONZE_TIMESHEETS, PROCESSED_FILES, PUNCH_COLUMNS
 from shiftledger.session import new_run_dir
@@ -139,3 +141,26 @@ def test_bad_files_affect_only_themselves(spark, store, tmp_path):
         "timesheet_[1].csv": ("loaded", None), "timesheet_fine.csv": ("loaded", None),
         "timesheet_latin.csv": ("rejected", "not UTF-8"),
         "timesheet_twice.csv": ("rejected", "repeated columns: pay_code")}
+
+
+def test_refresh_keeps_what_it_refuses(spark, store, tmp_path):
+    # Made-up files for this test: an impossible number of hours, an impossible date, and a damaged file.
+    punch = "000001|{}|2026-02-0{}|2026-02-02 08:00:00|2026-02-02 16:00:00\n"
+    files = {
+        "employee_1.csv": b"client_employee_id|job_start_date|dob|hire_date|recent_hire_date\n"
+                          b"000001|2025-01-01|1990-01-01|2025-01-01|2025-01-01\n"
+                          b"000002|2025-01-01|1990-02-31|2025-01-01|2025-01-01\n",
+        "timesheet_1.csv": ("client_employee_id|hours_worked|punch_apply_date|punch_in_datetime|punch_out_datetime\n"
+                            + punch.format("8.0", 2) + punch.format("99999999999999", 3)).encode(),
+        "timesheet_latin.csv": "client_employee_id|pay_code\n000001|é\n".encode("latin-1"),
+    }
+    (tmp_path / "incoming").mkdir()
+    for name, body in files.items():
+        (tmp_path / "incoming" / name).write_bytes(body)
+    for day in (1, 2):
+        W.refresh_warehouse(spark, store, str(tmp_path), "2026-12-31", dt.datetime(2026, 6, day))
+    kept = [(r.run_time.day, r.reason) for r in store.read(W.FILE_OUTCOMES).where("status = 'rejected'").collect()]
+    assert sorted(kept) == [(1, "not UTF-8"), (2, "not UTF-8")]
+    assert [r.reasons for r in store.read(I.STG_TIMESHEETS_REJECTS).collect()] == [["hours_worked"]]
+    assert [r.client_employee_id for r in store.read(I.STG_EMPLOYEES_REJECTS).collect()] == ["000002"]
+    assert store.read(I.STG_TIMESHEETS).count() == 1
