@@ -8,11 +8,12 @@ judged on the input, so what goes from one document does not depend on others.
 
 Near matches come from a deletion-neighbourhood join.  A line's neighbourhood is
 the line with any one word left out; lines that match share a member of it.
-Members are hashed without regard to order, which takes one subtraction each,
-and each is joined only with the earliest line that has it, so a group of any
-size makes no more rows than it has lines.  The edit distance of each such pair
-is then checked on the words.  Most lines have no partner at all, so only those
-enter that share their first or last half with another line.
+Members are hashed in word order, so every line that has an equal member is a
+match, and joining each member with the earliest such line is enough: a group of
+any size makes no more rows than its lines have members.  The edit distance of
+each pair is still checked on the words, against chance hits.  Most lines have no
+partner at all, so only those enter that share their first or last half with
+another line.
 
 Null texts stay null.  Documents without an id come last.  Rows equal in id and
 text count as one document.  Other columns are kept.  Everything runs as
@@ -21,6 +22,8 @@ DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from shiftledger.sources.tables import read_table
 _LAST = (1 << 63) - 1
 SPACE = r"[\x20\x09-\x0D]+"
 PLACE = ("rank", "row_key", "line")
+_BLOCK = 64
 
 
 def _words(line: Column) -> Column:
@@ -61,18 +65,44 @@ def _one_edit_apart(a: str, b: str) -> str:
     return f"abs(size({a}) - size({b})) <= 1 AND ({lead} < 0 OR {lead} + {tail} >= greatest(size({a}), size({b})) - 1)"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands in there."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def _scan(values: Column) -> Column:
+    """The exclusive-or of the first 0, 1, 2, ... values."""
+    return F.aggregate(values, F.array(F.lit(0).cast("long")), lambda s, x: F.array_append(s, F.element_at(s, -1).bitwiseXOR(x)))
+
+
+def _neighbourhood(words: Column) -> Column:
+    """Hashes of a line (out = -1) and of the line without each of its words (out = place of the word).
+
+    A list's hash is the exclusive-or of its words' hashes, each taken with its
+    place.  Words behind the one left out move up by one place.
+    """
+    def members(marks: Column) -> Column:
+        # Scanned in blocks, since appending to an array copies it.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(marks) / _BLOCK).cast("int")), lambda k: _scan(F.transform(
+            F.slice(marks, k * _BLOCK + 1, F.lit(_BLOCK)), lambda m: m["here"].bitwiseXOR(m["moved"]))))
+        moved = F.aggregate(marks, F.lit(0).cast("long"), lambda s, m: s.bitwiseXOR(m["moved"]))
+        return _once(F.struct(blocks.alias("blocks"), moved.alias("moved")), lambda x: _once(
+            _scan(F.transform(x["blocks"], lambda b: F.element_at(b, -1))), lambda starts: F.concat(
+                F.array(F.struct(F.element_at(starts, -1).bitwiseXOR(x["moved"]).alias("sum"), F.lit(-1).alias("out"))),
+                F.transform(marks, lambda m, i: F.struct(
+                    F.get(starts, F.floor(i / _BLOCK).cast("int")).bitwiseXOR(
+                        F.get(F.get(x["blocks"], F.floor(i / _BLOCK).cast("int")), i % _BLOCK))
+                    .bitwiseXOR(m["moved"]).bitwiseXOR(x["moved"]).alias("sum"), i.alias("out"))))))
+
+    return _once(F.transform(words, lambda w, i: F.struct(F.xxhash64(w, i).alias("here"), F.xxhash64(w, i - 1).alias("moved"))), members)
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
     """The earliest near match of each line (id, words, first): rows (id, match).
 
     ``first`` is where a line first occurs.
     """
-    # Order-free hashes: sums of 40-bit word hashes, so leaving a word out is a subtraction.
-    weights = lines.withColumn("w", F.transform("words", lambda w: F.shiftrightunsigned(F.xxhash64(w), 24)))
-    summed = weights.withColumn("total", F.aggregate("w", F.lit(0).cast("long"), lambda a, x: a + x))
-    shorter = F.transform("w", lambda x, i: F.struct((F.col("total") - x).alias("sum"), i.alias("out")))
-    members = summed.select("id", "first", F.explode(F.array_union(
-        F.array(F.struct(F.col("total").alias("sum"), F.lit(-1).alias("out"))), shorter)).alias("m")) \
-        .select("id", "first", "m.sum", "m.out")
+    members = lines.select("id", "first", F.explode(_neighbourhood(F.col("words"))).alias("m")).select("id", "first", "m.sum", "m.out")
     # Equal members with the word out of the same place are a changed word; a whole line that equals a member, a missing one.
     heads = staged(members.groupBy("sum", "out").agg(F.min(F.struct("first", "id")).alias("head"), F.count("*").alias("n")), "heads")
     changed = heads.where("out >= 0 AND n > 1").select("sum", "out", F.col("head").alias("changed"))

@@ -53,6 +53,18 @@ def test_equals_plain_rule(spark):
     assert all(r.n_removed == (r.text or "").count("\n") * -1 + t.count("\n") for r, t in zip(got, texts) if r.text)
 
 
+def test_other_word_order_hides_no_match(spark):
+    menu = "Home {} Contact Shop Blog Help Jobs Press {}"
+    texts = [menu.format("News About", 2022)] + [menu.format("About News", year) for year in range(2022, 2030)]
+    long = sentence(random.Random(5), 300, 9999).split()
+    texts += [" ".join(long[:k] + ["new"] + long[k + skip:]) for k, skip in ((0, 1), (63, 0), (64, 1), (128, 1), (299, 1))]
+    texts += [" ".join(long), " ".join(long[:200] + long[201:])]
+    docs = rows(texts)
+    got = drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in got] == plain(docs)
+    assert [i for i, r in enumerate(got) if r.text] == [0, 1, 9, 10, 11, 12, 13]
+
+
 def test_repeated_rows_and_empty_table(spark):
     line = sentence(random.Random(1), 12)
     docs = [(None, line, None, None, None), (4, line, None, None, None), (4, line, None, None, None)]
