@@ -9,6 +9,8 @@ none.  A document word is hit if an occurrence of any window covers it.
 
 Items of more than ``MOST_WORDS`` words in all make several automata, each
 small enough for every task, and the documents pass through one after another.
+What is hit is judged and cut only when all have been asked, so results do not
+depend on how the items are divided.
 
 Null and blank texts have no words, so they are never hit, and such items
 match nothing.  Repeated rows are judged alike, each for itself.  Items without
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.words import ALNUM_LOWER, Words, runs_of, slices, split_words
@@ -175,12 +177,16 @@ def _report(shared):
     return run
 
 
+def _nothing_found() -> dict[str, Column]:
+    return {"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "hit_words": F.lit(b""),
+            "item_ids": F.array().cast("array<string>")}
+
+
 def overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Report benchmark text in documents: doc_id, text, n_words, n_hit, the hit words as a bitmap, and item_ids."""
     sc = docs.sparkSession.sparkContext
-    out = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
-                      F.lit(0).cast("long").alias("n_hit"), F.lit(b"").alias("hit_words"),
-                      F.array().cast("array<string>").alias("item_ids"))
+    out = docs.select("doc_id", F.col("text").cast("string").alias("text"),
+                      *[x.alias(c) for c, x in _nothing_found().items()])
     for turn, automaton in enumerate(_automata(items, window)):
         out = (checkpointed(out) if turn else out).mapInArrow(
             _report(sc.broadcast(automaton)),
@@ -188,6 +194,13 @@ def overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     return out
 
 
+def _without(words: Words, hit: np.ndarray) -> str:
+    """The one text of ``words`` without the words hit and what stands between neighbouring ones."""
+    begins, ends = runs_of(hit, words.rows)
+    cuts = [0, *np.column_stack([words.starts[begins], words.ends[ends - 1]]).ravel().tolist(), len(words.data)]
+    return b"".join(words.data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2])).decode()
+
+
 def _clean(shared, most_coverage: float):
     def cleaned(automaton: ItemAutomaton, text: str) -> str | None:
         size = hits = 0
@@ -199,9 +212,7 @@ def _clean(shared, most_coverage: float):
                 return None
             if not hit.any():
                 return text
-            begins, ends = runs_of(hit, words.rows)
-            cuts = [0, *np.column_stack([words.starts[begins], words.ends[ends - 1]]).ravel().tolist(), len(words.data)]
-            text = b"".join(words.data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2])).decode()
+            text = _without(words, hit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -222,17 +233,48 @@ def _clean(shared, most_coverage: float):
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the words that ``hit_words`` marks."""
+    for batch in batches:
+        texts = []
+        for text, bits in zip(batch.column("text").to_pylist(), batch.column("hit_words").to_pylist()):
+            words = split_words(pa.array([text]), ALNUM_LOWER)
+            texts.append(_without(words, np.unpackbits(np.frombuffer(bits, np.uint8), count=len(words.starts)).astype(bool)))
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+
+def _clean_by_turns(docs: DataFrame, automata: list, most_coverage: float) -> DataFrame:
+    """The same as ``_clean`` for several automata: each turn asks all of them, then cuts what any has hit."""
+    names = docs.columns
+    left = docs.toDF(*["text" if c == "text" else f"column_{i}" for i, c in enumerate(names)])
+    columns = left.columns
+    left = left.withColumn("n_cut", F.lit(0).cast("long"))
+    done = None
+    while True:
+        left = left.select(*columns, "n_cut", *[x.alias(c) for c, x in _nothing_found().items()])
+        for shared in automata:
+            left = checkpointed(left.mapInArrow(_report(shared), left.schema))
+        clean = left.where("n_hit = 0").select(columns)
+        done = clean if done is None else done.union(clean)
+        gone = F.col("n_cut") + F.col("n_hit")
+        left = left.where((F.col("n_hit") > 0) & (gone <= most_coverage * (F.col("n_cut") + F.col("n_words")))) \
+            .withColumn("n_cut", gone)
+        if left.isEmpty():
+            return done.toDF(*names)
+        left = left.mapInArrow(_cut, left.schema)
+
+
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_coverage: float = 0.5) -> DataFrame:
     """Cut every benchmark passage out of the texts; drop documents that mostly consist of such passages.
 
     A document goes if more than ``most_coverage`` of its words are hit.  Cutting
     repeats until the joined text holds no window either.  Columns stay as they are.
     """
-    sc = docs.sparkSession.sparkContext
-    for turn, automaton in enumerate(_automata(items, window)):
-        docs = (checkpointed(docs) if turn else docs).mapInArrow(
-            _clean(sc.broadcast(automaton), most_coverage), docs.schema)
-    return docs
+    automata = [docs.sparkSession.sparkContext.broadcast(x) for x in _automata(items, window)]
+    if len(automata) > 1:
+        return _clean_by_turns(docs, automata, most_coverage)
+    return docs.mapInArrow(_clean(automata[0], most_coverage), docs.schema)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,24 @@ def test_passages_are_cut_and_clean_texts_stay(spark, case):
     assert words(out[0]) == words(texts[0])[:60] + words(texts[0])[-30:]
 
 
+def test_division_of_items_changes_nothing(spark, case, monkeypatch):
+    rng = random.Random(8)
+    a, b = sentence(rng, 30, 9999), sentence(rng, 30, 9999)
+    both = [(0, a, None), (1, b, None), (2, " ".join(a.split()[20:] + b.split()[:5]), None)]
+    half = " ".join(b.split()[:15])
+    texts = [f"{a} {sentence(rng, 40, 9999)} {b}", f"{sentence(rng, 90, 9999)} {a} {b.split()[0]} {half}",
+             f"{sentence(rng, 90, 9999)} {a} {' '.join(b.split()[:5])} {sentence(rng, 9, 9999)}",
+             f"{sentence(rng, 90, 9999)} {' '.join(a.split()[:6])} {b} {' '.join(a.split()[6:12])} end"]
+    for docs, items in ((rows(texts), both), case):
+        tables = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, ITEMS)
+        whole = sorted(map(str, D.decontaminate(*tables).collect()))
+        with monkeypatch.context() as patch:
+            patch.setattr(D, "MOST_WORDS", 30 if items is both else 300)
+            assert sorted(map(str, D.decontaminate(*tables).collect())) == whole
+        if items is both:
+            assert len(whole) == 3
+
+
 def test_empty_tables(spark, case):
     docs, items = case
     none = spark.createDataFrame([], SCHEMA)
