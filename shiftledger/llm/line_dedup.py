@@ -3,8 +3,9 @@
 Lines are compared word by word.  Two lines are equal if their words are; two
 lines of ``near_words`` words or more also match if one word is changed, added
 or left out.  A line goes if a matching line comes earlier, by document id and
-then by place.  Lines of fewer than ``least_words`` words always stay.  Lines are
-judged on the input, so what goes from one document does not depend on others.
+then by place.  Lines of fewer than ``least_words`` words always stay, and so do
+blank lines.  Lines are judged on the input, so what goes from one document does
+not depend on others.
 
 Near matches come from a deletion-neighbourhood join.  A line's neighbourhood is
 the line with any one word left out; lines that match share a member of it.
@@ -37,24 +38,26 @@ _BLOCK = 64
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda w: w != "")
+    return F.array_remove(F.split(line, SPACE), "")
 
 
-def _halves(words: Column, n: Column) -> Column:
+def _halves(words: Column, n: Column, near_words: int) -> Column:
     """Hashes of the first and last half, for a partner of the same length and for one a word shorter."""
-    ends = []
-    for half in (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")):
-        ends += [F.xxhash64(F.lit("first"), half, F.slice(words, F.lit(1), half)),
-                 F.xxhash64(F.lit("last"), half, F.slice(words, n - half + 1, half))]
-    return F.array_distinct(F.array(*ends))
+    def ends(half: Column) -> Column:
+        return F.array(F.xxhash64(F.lit("first"), half, F.slice(words, F.lit(1), half)),
+                       F.xxhash64(F.lit("last"), half, F.slice(words, n - half + 1, half)))
+
+    half = F.floor(n / 2).cast("int")
+    return F.when((n % 2 == 0) & (n > near_words), F.concat(ends(half), ends(half - 1))).otherwise(ends(half))
 
 
 def _lines(keyed: DataFrame, least_words: int, near_words: int) -> DataFrame:
     """Each line that may go: where it is, a hash of its words, and of its halves if near matches count."""
-    lines = keyed.select("rank", "row_key", F.posexplode(F.split("text", "\n", -1)).alias("line", "words")) \
-        .withColumn("words", _words(F.col("words"))).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
+    # Split before the rows are made, so that the filter on the number of words does not split again.
+    lines = keyed.select("rank", "row_key", F.posexplode(F.transform(F.split("text", "\n", -1), _words)).alias("line", "words")) \
+        .withColumn("n", F.size("words")).where(F.col("n") >= max(least_words, 1))
     joined = F.unhex(F.md5(F.array_join("words", " ").cast("binary")))
-    return lines.select(*PLACE, joined.alias("id"), F.when(F.col("n") >= near_words, _halves(F.col("words"), F.col("n"))).alias("halves"))
+    return lines.select(*PLACE, joined.alias("id"), F.when(F.col("n") >= near_words, _halves(F.col("words"), F.col("n"), near_words)).alias("halves"))
 
 
 def _one_edit_apart(a: str, b: str) -> str:
@@ -119,7 +122,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     return checked.groupBy("id").agg(F.min("match").alias("match"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 4, near_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 1, near_words: int = 4) -> DataFrame:
     """Cut lines that match an earlier line out of ``text``; adds n_lines (before) and n_removed."""
     docs = docs.drop("n_lines", "n_removed")
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).withColumn("rank", F.coalesce("doc_id", F.lit(_LAST)))

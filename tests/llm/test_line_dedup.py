@@ -16,7 +16,7 @@ def matches(a, b, near):
     return any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
-def plain(docs, least=4, near=10):
+def plain(docs, least=1, near=4):
     """Every line against every earlier one."""
     seen, out = [], []
     for i, text, *_ in sorted(docs, key=lambda r: r[0]):
@@ -35,7 +35,7 @@ def plain(docs, least=4, near=10):
 
 def test_equals_plain_rule(spark):
     rng = random.Random(12)
-    pool = [sentence(rng, n) for n in (1, 3, 4, 9, 10, 11, 12, 30, 31, 60) for _ in range(3)]
+    pool = [sentence(rng, n) for n in (1, 3, 4, 5, 6, 9, 10, 11, 12, 30, 31, 60) for _ in range(3)]
     texts = odd_texts()
     for _ in range(120):
         lines = []
@@ -65,6 +65,12 @@ def test_other_word_order_hides_no_match(spark):
     assert [i for i, r in enumerate(got) if r.text] == [0, 1, 9, 10, 11, 12, 13]
 
 
+def test_short_lines(spark):
+    docs = rows(["All rights reserved.\n\nPage 1 of 9", "All rights  reserved.\n\nPage 2 of 9\nPage one", "No rights reserved.\nPage two"])
+    got = drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [docs[0][1], "\nPage one", docs[2][1]]
+
+
 def test_repeated_rows_and_empty_table(spark):
     line = sentence(random.Random(1), 12)
     docs = [(None, line, None, None, None), (4, line, None, None, None), (4, line, None, None, None)]
