@@ -39,6 +39,28 @@ def test_formats_and_links(spark):
     assert run(spark, texts, "another key")[0][0] != a
 
 
+def test_cards_between_other_digits(spark):
+    card, grouped = "4111111111111111", "4111 1111 1111 1111"
+    forms = ["{} 12/27", "{} 123", "12/27 {}", "27 {} 123", "{} 2024", "no {}.", "1234 {}"]
+    (alone, alone_grouped, *out), _ = run(spark, [card, grouped, *[f.format(x) for x in (card, grouped) for f in forms]])
+    assert alone != card and alone_grouped.replace(" ", "") == alone and valid(alone)
+    assert out == [f.format(x) for x in (alone, alone_grouped) for f in forms]
+    kept = ["2019 2020 2021 2022 2023 2024", "4111111111111112 12/27", "4111111111111111abc"]
+    assert run(spark, kept)[0] == kept
+
+
+def test_national_phones_and_further_dates(spark):
+    texts = ["+1 (521) 555-6210", "(521) 555-6210", "521-555-6210", "+44 20 7946 0958", "020 7946 0958", "+45 12 34 56 78",
+             "1990-12-25", "1990-12-25T10:00:00", "25/12/1990", "25-12-1990", "12/25/1990"]
+    out, counts = run(spark, texts)
+    assert counts == [1] * len(texts)
+    assert [re.sub(r"\d", "0", x) for x in out] == [re.sub(r"\d", "0", x) for x in texts]
+    assert out[0] == f"+1 {out[1]}" and re.sub(r"\D", "", out[1]) == out[2].replace("-", "")
+    assert out[3][:3] == "+44" and out[5][:3] == "+45"
+    day = dt.date.fromisoformat(out[6])
+    assert out[7:] == [f"{day}T10:00:00", f"{day:%d/%m/%Y}", f"{day:%d-%m-%Y}", f"{day:%m/%d/%Y}"]
+
+
 @pytest.mark.parametrize("digits", [2, 3, 5])
 def test_is_a_permutation(spark, digits):
     n = 10 ** digits if digits < 5 else 100_000
