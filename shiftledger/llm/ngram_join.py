@@ -43,6 +43,8 @@ BLOCK = 2_000_000
 #: Bits of the filter on row keys: 8 MB for any corpus.
 FILTER_BITS = 1 << 26
 _LAST = (1 << 63) - 1
+#: Sides of sets that are compared with all others of their task: a whole group, or one block of a group.
+WHOLE, WITHIN = -1, -2
 
 
 def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +277,10 @@ def search(grams: np.ndarray, at: np.ndarray, percent: int, sides: np.ndarray) -
 
 
 def _search_groups(size: int, percent: int, shared):
-    """Search whole tasks (rows of equal task and sides, in order), many small ones at once."""
+    """Search whole tasks (rows of equal task and sides, in order), many small ones at once.
+
+    Tasks of a group cut into blocks share sets, so a search holds one of them at most.
+    """
     def found(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         ids, copies, sides, sizes, grams = (np.concatenate(x) for x in zip(*held))
         at = np.concatenate([[0], np.cumsum(sizes)])
@@ -295,10 +300,10 @@ def _search_groups(size: int, percent: int, shared):
         held, amount, last = [], 0, None
         for batch in batches:
             for part in slices(batch, "text"):
-                task = np.asarray(part.column("task"))
+                task, side = np.asarray(part.column("task")), np.asarray(part.column("side"))
                 cuts = packed.runs(task)
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    if held and amount >= BLOCK // 4 and task[a] != last:
+                    if held and task[a] != last and (amount >= BLOCK // 4 or side[a] != WHOLE):
                         yield found(held)
                         held, amount = [], 0
                     last = task[a]
@@ -360,12 +365,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "large")
     near = able.join(rough.join(large, "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "set_id")
     block = F.pmod("set_id", "blocks").cast("int")
-    turns = near.select("text", "set_id", "copies", "root", block.alias("block"),
+    turns = near.select("text", "set_id", "copies", "root", "blocks", block.alias("block"),
                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     # Sets of two blocks are only compared across; a block's search within itself has no sides.
     tasks = turns.select(
         "text", "set_id", "copies", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(-1).alias("side"))
+        F.when(F.col("block") != F.col("other"), F.col("block"))
+        .when(F.col("blocks") > 1, WITHIN).otherwise(WHOLE).alias("side"))
     searched = tasks.repartition(parts, "task").sortWithinPartitions("task") \
         .mapInArrow(_search_groups(size, percent, shared), "a long, b long, links long")
     links = staged(searched, "links")

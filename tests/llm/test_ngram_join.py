@@ -1,6 +1,9 @@
 import random
 import re
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpora import SCHEMA, odd_texts, rows, sentence
@@ -53,6 +56,21 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == plain(docs, 4, 85)
 
 
+def test_small_blocks_count_links_once():
+    base = sentence(random.Random(4), 60, 9999)
+    x, y, z = ((i, f"{base} {i}") for i in (1, 2, 3))
+    # A block's search within itself, then the same block against another one.
+    tasks = [(x, 1, -2), (y, 1, -2), (x, 2, 0), (y, 2, 0), (z, 2, 1)]
+    batch = pa.RecordBatch.from_pylist([{"text": t.encode(), "set_id": i, "copies": 1, "task": task, "side": side}
+                                        for (i, t), task, side in tasks])
+    shared = SimpleNamespace(value=np.zeros(ngram_join.COUNTERS, np.uint64))
+    links = {}
+    for found in ngram_join._search_groups(4, 85, shared)(iter([batch])):
+        for r in found.to_pylist():
+            links[r["a"]] = links.get(r["a"], 0) + r["links"]
+    assert links == {1: 2, 2: 2, 3: 2}
+
+
 def test_one_stays_and_odd_rows(spark):
     text = sentence(random.Random(2), 20)
     docs = [(None, text, None, None, None), (3, text, None, None, None), (3, text, None, None, None),
