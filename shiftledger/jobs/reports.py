@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.jobs import models as M
-from shiftledger.plans import marts
+from shiftledger.plans import adjustments, history, marts, reconcile, roster
 from shiftledger.plans import reports as R
+from shiftledger.sources.tables import PUNCH_FEED, SHIFT_ROSTER, read_table
 
 # Punches loaded from this time on form the batch of affected_employee_days.
 BATCH_FROM = "2026-07-01 00:00:00"
@@ -181,3 +182,32 @@ def department_hours_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's worked hours per department."""
     from shiftledger.plans import forecast
     return forecast.department_hours_forecast(M.fact_attendance(spark, root))
+
+
+# Rows loaded before this time made up the fact that the old refresh then worked on.
+OLD_FACT_CUTOFF = "2026-07-01 00:00:00"
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's organisation, department, job, manager and status with the time they held."""
+    return history.employee_versions(M.employee_feed(spark, root))
+
+
+def closed_month_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Employees and months whose punches or hours have changed since the month was closed."""
+    return adjustments.closed_month_adjustments(M.punch_feed(spark, root), M.employee_ids(spark, root))
+
+
+def roster_absences(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee and month: days rostered, worked, missed and worked unplanned, and the hours missed."""
+    columns = ["client_employee_id", "shift_date", "scheduled_start", "scheduled_end"]
+    punches = read_table(spark, root, PUNCH_FEED, ["client_employee_id", "punch_apply_date"])
+    return roster.roster_absences(read_table(spark, root, SHIFT_ROSTER, columns), punches, M.employee_ids(spark, root))
+
+
+def fact_attendance_fanout_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Daily attendance as the old refresh left it, with multiplied measures, beside the correct figures."""
+    old = M.fact_attendance(spark, root, loaded_before=OLD_FACT_CUTOFF)
+    dim_ids = M.stg_employees(spark, root).select("client_employee_id")
+    punches = M.materialized(marts.eligible_punches(M.stg_timesheets(spark, root), dim_ids))
+    return reconcile.beside_fanout(M.materialized(old), punches)

@@ -9,6 +9,8 @@ rules.
 
 from __future__ import annotations
 
+import re
+
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 
 
@@ -805,3 +807,119 @@ WHERE client_employee_id NOT IN (SELECT client_employee_id FROM patched)
 UNION ALL SELECT {_APPLY_COLS} FROM patched
 UNION ALL SELECT {_APPLY_COLS} FROM deleted
 UNION ALL SELECT {_APPLY_COLS} FROM created"""
+
+
+# ---------------------------------------------------------------- history, payroll and roster
+
+_TRACKED = ["organization_name", "department_name", "job_code", "manager_employee_id", "active_status", "term_date"]
+
+EMPLOYEE_HISTORY_CTE = f"""
+history_loads AS (
+  SELECT client_employee_id, loaded_at, {", ".join(f"{_EMP_TYPED.get(c, c)} AS {c}" for c in _TRACKED)},
+         row_number() OVER (PARTITION BY client_employee_id, loaded_at ORDER BY {_EMP_ORDER}) AS copy
+  FROM emp_checked WHERE len(reasons) = 0
+),
+history_steps AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _TRACKED)} AS opens
+  FROM history_loads WHERE copy = 1 WINDOW w AS (PARTITION BY client_employee_id ORDER BY loaded_at)
+),
+employee_history AS (
+  SELECT client_employee_id, loaded_at AS valid_from,
+         lead(loaded_at) OVER (PARTITION BY client_employee_id ORDER BY loaded_at) AS valid_to, {", ".join(_TRACKED)}
+  FROM history_steps WHERE opens
+)"""
+
+EMPLOYEE_HISTORY = f"""{_with(STG_EMPLOYEES_CTE, EMPLOYEE_HISTORY_CTE)}
+SELECT *, valid_to IS NULL AS is_current FROM employee_history"""
+
+_PUNCH_PICK = f"PARTITION BY client_employee_id, punch_apply_date, punch_in_datetime ORDER BY {_PUNCH_ORDER}"
+_COMPLETE = "punch_apply_date IS NOT NULL AND punch_in_datetime IS NOT NULL AND punch_out_datetime IS NOT NULL"
+
+CLOSED_MONTH_ADJUSTMENTS = f"""{_STG},
+in_time AS (
+  SELECT * FROM punch_typed WHERE {_COMPLETE}
+    AND loaded_at < CAST(date_trunc('month', punch_apply_date) AS DATE) + INTERVAL 1 MONTH + INTERVAL 5 DAY
+  QUALIFY row_number() OVER ({_PUNCH_PICK}) = 1
+),
+states AS (
+  SELECT client_employee_id, punch_apply_date, hours_worked, 1 AS now FROM stg_timesheets
+  UNION ALL SELECT client_employee_id, punch_apply_date, hours_worked, 0 FROM in_time
+),
+months AS (
+  SELECT client_employee_id, CAST(date_trunc('month', punch_apply_date) AS DATE) AS month,
+         count(*) FILTER (now = 0) AS closed_punches, count(*) FILTER (now = 1) AS current_punches,
+         coalesce(sum(hours_worked) FILTER (now = 0), 0) AS closed_hours,
+         coalesce(sum(hours_worked) FILTER (now = 1), 0) AS current_hours
+  FROM states GROUP BY ALL
+)
+SELECT *, current_hours - closed_hours AS adjustment_hours FROM months
+WHERE closed_punches <> current_punches OR closed_hours <> current_hours"""
+
+ROSTER_ABSENCES = f"""
+WITH punched AS (
+  SELECT DISTINCT client_employee_id, try_cast(punch_apply_date AS DATE) AS day FROM punch_feed
+  WHERE {_DATE_OK} AND try_cast(punch_apply_date AS DATE) IS NOT NULL
+),
+shifts AS (SELECT DISTINCT client_employee_id, shift_date AS day, scheduled_start, scheduled_end FROM shift_roster),
+rostered AS (
+  SELECT client_employee_id, day, sum(coalesce(epoch_us(scheduled_end) - epoch_us(scheduled_start), 0)) / 3.6e9 AS hours
+  FROM shifts GROUP BY ALL
+),
+days AS (
+  SELECT coalesce(r.client_employee_id, p.client_employee_id) AS client_employee_id, coalesce(r.day, p.day) AS day,
+         r.day IS NOT NULL AS planned, p.day IS NOT NULL AS worked, r.hours
+  FROM rostered r FULL JOIN punched p ON r.client_employee_id = p.client_employee_id AND r.day = p.day
+)
+SELECT client_employee_id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) FILTER (planned) AS rostered_days,
+       count(*) FILTER (planned AND worked) AS worked_days, count(*) FILTER (planned AND NOT worked) AS absent_days,
+       count(*) FILTER (NOT planned) AS unplanned_days, coalesce(sum(hours) FILTER (planned AND NOT worked), 0) AS absent_hours
+FROM days WHERE client_employee_id IN (SELECT client_employee_id FROM employee_feed) GROUP BY ALL"""
+
+_STEPS = ["employee_feed", "punch_feed", "emp_checked", "emp_ranked", "stg_employees", "dim_employees", "punch_screened",
+          "punch_typed", "punch_ranked", "stg_timesheets", "fact_attendance"]
+
+
+def _earlier(ctes: str) -> str:
+    """The same steps over the rows loaded before July 2026, named old_*."""
+    for name in _STEPS:
+        ctes = re.sub(rf"\b{name}\b", f"old_{name}", ctes)
+    return ctes
+
+
+_FANOUT = ["total_punches", "total_hours_worked", "late_arrival_count", "early_departure_count", "overtime_count"]
+_OLD_NAMES = ["old_punches", "old_hours_worked", *(f"old_{c}" for c in _FANOUT[2:])]
+
+FACT_ATTENDANCE_FANOUT_RECONCILE = f"""
+WITH old_employee_feed AS (SELECT * FROM employee_feed WHERE loaded_at < TIMESTAMP '2026-07-01'),
+old_punch_feed AS (SELECT * FROM punch_feed WHERE loaded_at < TIMESTAMP '2026-07-01'),
+{_earlier(FACT_ATTENDANCE_CTE)},{FACT_ATTENDANCE_CTE},
+built AS (
+  SELECT client_employee_id, date_key, department_name,
+         {", ".join(f"{c} * count(*) OVER (PARTITION BY client_employee_id, date_key) AS {c}" for c in _FANOUT)}
+  FROM old_fact_attendance
+),
+new_departments AS (
+  SELECT client_employee_id, CAST(strftime(punch_apply_date, '%Y%m%d') AS INTEGER) AS date_key,
+         count(DISTINCT coalesce('=' || department_name, '')) AS n
+  FROM stg_timesheets WHERE loaded_at > coalesce((SELECT max(loaded_at) FROM old_fact_attendance), TIMESTAMP '1900-01-01')
+  GROUP BY ALL
+),
+redone AS (
+  SELECT f.client_employee_id, f.date_key, f.department_name, {", ".join(f"{c} * n AS {c}" for c in _FANOUT)}
+  FROM fact_attendance f JOIN new_departments USING (client_employee_id, date_key)
+),
+old_side AS (
+  SELECT * FROM built b WHERE NOT EXISTS (SELECT 1 FROM redone r WHERE r.client_employee_id = b.client_employee_id
+    AND r.date_key = b.date_key AND r.department_name = b.department_name)
+  UNION ALL SELECT * FROM redone
+),
+old_sums AS (
+  SELECT client_employee_id, date_key, department_name, count(*) AS old_rows,
+         {", ".join(f"sum({c}) AS {old}" for c, old in zip(_FANOUT, _OLD_NAMES))}
+  FROM old_side GROUP BY ALL
+)
+SELECT coalesce(o.client_employee_id, f.client_employee_id) AS client_employee_id, coalesce(o.date_key, f.date_key) AS date_key,
+       coalesce(o.department_name, f.department_name) AS department_name, coalesce(old_rows, 0) AS old_rows,
+       {", ".join([*_OLD_NAMES, *(f"f.{c}" for c in _FANOUT)])}
+FROM old_sums o FULL JOIN fact_attendance f ON o.client_employee_id = f.client_employee_id AND o.date_key = f.date_key
+  AND o.department_name IS NOT DISTINCT FROM f.department_name"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions import calendar as cal
 from shiftledger.functions import cleanse as C
+from shiftledger.functions.wall_clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, elapsed_micros
 from shiftledger.operators.merge import ntz_literal
 from shiftledger.plans.marts import in_calendar
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
@@ -20,20 +21,6 @@ from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 # The badge shared by agency (float-pool) staff.
 AGENCY_BADGE = "000000"
 
-MICROS_PER_MINUTE = 60 * 1000 * 1000
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-
-
-def _micros(ts) -> object:
-    """Microseconds since the epoch of a timestamp_ntz column, on the wall clock whatever the session's time zone."""
-    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
-    return minutes * MICROS_PER_MINUTE + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
-
-
-def _elapsed_micros(later, earlier):
-    return _micros(later) - _micros(earlier)
-
 
 def _truncated_minutes(micros):
     """Whole minutes, truncated toward zero."""
@@ -155,7 +142,7 @@ def calendar_gap_punches(stg: DataFrame, start=cal.CALENDAR_START, end=cal.CALEN
 def hours_range_warnings(stg: DataFrame, low: int = 0, high: int = 24) -> DataFrame:
     """Punches whose recorded hours fall outside [low, high]."""
     h = F.col("hours_worked")
-    elapsed = _elapsed_micros(F.col("punch_out_datetime"), F.col("punch_in_datetime")) / F.lit(float(MICROS_PER_HOUR))
+    elapsed = elapsed_micros(F.col("punch_out_datetime"), F.col("punch_in_datetime")) / F.lit(float(MICROS_PER_HOUR))
     return (stg.filter(h.isNotNull() & ((h < low) | (h > high)))
             .select("client_employee_id", "punch_apply_date", "punch_in_datetime", "hours_worked",
                     elapsed.cast("double").alias("elapsed_hours"), "source_file"))
@@ -163,7 +150,7 @@ def hours_range_warnings(stg: DataFrame, low: int = 0, high: int = 24) -> DataFr
 
 def punch_sequence_anomalies(stg: DataFrame) -> DataFrame:
     """Punches that end before they start, or last more than a day."""
-    micros = _elapsed_micros(F.col("punch_out_datetime"), F.col("punch_in_datetime"))
+    micros = elapsed_micros(F.col("punch_out_datetime"), F.col("punch_in_datetime"))
     kind = (F.when(micros <= 0, F.lit("ends_before_start"))
             .when(micros > F.lit(24 * MICROS_PER_HOUR), F.lit("over_24h")))
     return (stg.select("client_employee_id", "punch_apply_date", "punch_in_datetime",
@@ -242,7 +229,7 @@ def short_rest_violations(stg: DataFrame, min_rest_hours: int = 8) -> DataFrame:
     is_first = F.row_number().over(in_day) == 1
     prev_out = F.when(is_first, F.col("_carry_out")).otherwise(F.col("_prev_out"))
     p = p.withColumn("previous_punch_out", prev_out)
-    micros = _elapsed_micros(F.col("punch_in_datetime"), F.col("previous_punch_out"))
+    micros = elapsed_micros(F.col("punch_in_datetime"), F.col("previous_punch_out"))
     return (p.filter(F.col("previous_punch_out").isNotNull()
                      & (micros < F.lit(min_rest_hours * MICROS_PER_HOUR)))
             .select(emp, "punch_apply_date", "punch_in_datetime", "previous_punch_out",

@@ -77,15 +77,15 @@ def employee_rejects(raw_employees: DataFrame) -> DataFrame:
     )
 
 
-def stage_employees(raw_employees: DataFrame) -> DataFrame:
-    """One typed row per employee id from the accepted raw rows.
+def stage_employees(raw_employees: DataFrame, key: list[str] = EMPLOYEE_KEY) -> DataFrame:
+    """One typed row per employee id, or other ``key`` that holds it, from the accepted raw rows.
 
     Hash-partitioned on the id first, which the deduplication window reuses.
     """
     accepted = (_with_employee_reasons(raw_employees.repartition("client_employee_id"))
                 .filter(F.size("_reasons") == 0))
     order = greatest_first(["loaded_at", "source_file"] + EMPLOYEE_COLUMNS[1:])
-    latest = latest_per_key(accepted, EMPLOYEE_KEY, order)
+    latest = latest_per_key(accepted, key, order)
     return latest.select(*_typed_employee_columns())
 
 

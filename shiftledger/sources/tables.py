@@ -15,6 +15,7 @@ LANDED_FILES = "landed_files"
 LOAD_LEDGER = "load_ledger"
 EMPLOYEE_EDITS = "employee_edits"
 LOOKUP_REQUESTS = "lookup_requests"
+SHIFT_ROSTER = "shift_roster"
 
 
 def table_path(root: str, name: str) -> str:
