@@ -23,7 +23,8 @@ from shiftledger.sources import inbox
 from shiftledger.sources.store import TableStore
 from shiftledger.sources.tables import EMPLOYEE_FEED, LOAD_LEDGER, PUNCH_FEED, read_table, table_path
 
-OUTCOME_SCHEMA = "file_name string, path string, table_name string, status string, record_count int, reason string"
+OUTCOME_SCHEMA = ("file_name string, path string, table_name string, landed_at timestamp_ntz, status string, "
+                  "record_count int, reason string, cause string")
 
 
 def register_raw_layer(store: TableStore, tables_root: str) -> None:
@@ -36,22 +37,20 @@ def register_raw_layer(store: TableStore, tables_root: str) -> None:
 
 
 def ingest_inbox(spark: SparkSession, store: TableStore, inbox_root: str,
-                 run_time: dt.datetime | None = None, on_step=None, only_paths: list[str] | None = None,
+                 run_time: dt.datetime | None = None, on_step=None, files: DataFrame | None = None,
                  record_as: dict | None = None) -> tuple[DataFrame, dict]:
     """Load new files from ``inbox_root``; return per-file outcomes and the raw parts added.
 
     ``on_step`` (optional) is called with a step name - 'listed', 'tokenised',
-    'written', 'committed' - as the load progresses.  ``only_paths`` limits
-    the load to those files (a micro-batch of a stream).  ``record_as``
+    'written', 'committed' - as the load progresses.  ``files`` limits the
+    load to these rows of the inbox's listing (a micro-batch of a stream).  ``record_as``
     ({"table": name, "cursor": {...}}) appends the outcomes and the time of the
     run to that table in the same commit as the data, with the given cursor.
     """
     step = on_step or (lambda name: None)
-    run_time = run_time or dt.datetime.utcnow()
+    run_time = run_time or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     ledger = store.read(P.LEDGER)
-    files = inbox.list_files(spark, inbox_root)
-    if only_paths is not None:
-        files = files.filter(F.col("path").isin(only_paths))
+    files = files if files is not None else inbox.list_files(spark, inbox_root)
     candidates = (P.classify(files).filter("discovered")
                   .join(ledger.select("file_name"), "file_name", "left_anti"))
     paths = [r.path for r in candidates.select("path").collect()]
@@ -86,7 +85,7 @@ def inbox_file_audit(spark: SparkSession, inbox_root: str, ledger: DataFrame) ->
     """Every file of the inbox with what a load would find, without loading anything."""
     files = inbox.list_files(spark, inbox_root)
     tokens = inbox.tokenize(inbox.read_contents(spark, [r.path for r in files.select("path").collect()]))
-    return P.inbox_audit(files, tokens, ledger.select("file_name")).drop("source_path")
+    return P.inbox_audit(files, tokens, ledger.select("file_name")).drop("source_path", "landed_at")
 
 
 def reconcile_ledger_counts(spark: SparkSession, root: str) -> DataFrame:

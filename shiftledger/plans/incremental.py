@@ -1,15 +1,16 @@
 """Incremental refresh of the staging and mart tables in a :class:`TableStore`.
 
 Rows that cannot be typed go to a rejects table in the same commit as the staged
-rows.  Each model keeps its own cursor in its commit record and reads only input
-newer than it, so every refresh is idempotent: rerunning after a failure at
-any stage picks up exactly what the failed run did not publish.
-
-* Staged employees: raw rows newer than the table's greatest load time are
-  typed and deduplicated and replace rows by employee id.
-* Staged punches: raw rows newer than the table's greatest load time, plus
-  older punches of employees first seen in the employee feed after it, replace
-  rows by punch key.  Only the touched apply months are rewritten.
+rows.  Each model keeps in its commit record how far it has read its input, and
+reads only what is newer, so every refresh is idempotent: rerunning after a
+failure at any stage picks up exactly what the failed run did not publish.
+
+* Staged employees: new raw rows are typed and deduplicated and replace rows by
+  employee id.
+* Staged punches: new raw rows replace rows by punch key.  Punches of employees
+  who have not been seen yet go to a waiting list; when such an employee appears,
+  their punches come from that list, so old raw punches are never read again.
+  Only the touched apply months are rewritten.
 * Employee dimension: staged employees newer than the dimension's own cursor
   (which batch edits never move) replace rows by id; tenure of every open
   employment is recomputed to the new as-of date.
@@ -27,6 +28,7 @@ changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,6 +47,7 @@ STG_EMPLOYEES = "silver.stg_employees"
 STG_TIMESHEETS = "silver.stg_timesheets"
 STG_EMPLOYEES_REJECTS = "silver.stg_employees_rejects"
 STG_TIMESHEETS_REJECTS = "silver.stg_timesheets_rejects"
+WAITING_PUNCHES = "silver.waiting_punches"
 DIM_EMPLOYEES = "gold.dim_employees"
 DIM_DATE = "gold.dim_date"
 FACT_ATTENDANCE = "gold.fact_attendance"
@@ -80,77 +83,101 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
+def _read_until(store: TableStore, name: str, newest, key: str = "loaded_at") -> dict:
+    """The cursor of ``name`` moved on to ``newest``, never back."""
+    cursor = store.cursor(name)
+    return {**cursor, key: max(filter(None, (cursor.get(key), _iso(newest))), default=None)}
+
+
 # ---------------------------------------------------------------- staging
 
-def _added_rejects(store: TableStore, name: str, found: DataFrame) -> dict[str, dict]:
-    """The change that adds rejected rows to their table, without those that it has from an earlier run."""
-    known = store.read(name) if store.exists(name) else None
-    return {name: {"df": found.exceptAll(known) if known is not None else found, "append": True}}
+def _not_kept_yet(store: TableStore, name: str, found: DataFrame) -> DataFrame:
+    """Rows that ``name`` doesn't have from an earlier run over the same source files."""
+    if not store.exists(name):
+        return found
+    known = store.read(name).join(found.select("source_file").distinct(), "source_file", "left_semi")
+    return found.exceptAll(known.select(*found.columns))
+
+
+def _added_rejects(store: TableStore, name: str, found: DataFrame, repeatable: bool) -> dict[str, dict]:
+    """The change that adds rejected rows to their table; ``repeatable`` if this run may be a repeated one."""
+    return {name: {"df": _not_kept_yet(store, name, found) if repeatable else found, "append": True}}
 
 
 def refresh_stg_employees(store: TableStore, raw_employees: DataFrame, new: NewRows | None = None) -> bool:
-    """Upsert staged employees from ``new`` or the raw rows newer than the table; True if changed."""
+    """Upsert staged employees from ``new`` or the raw rows that were not read yet; True if changed."""
     store.ensure(STG_EMPLOYEES, S.STG_EMPLOYEES)
     target = store.read(STG_EMPLOYEES)
-    delta_raw = new.employees if new else rows_after_cursor(raw_employees, _max_loaded_at(target))
-    if delta_raw.isEmpty():
+    read_until = _from_iso(store.cursor(STG_EMPLOYEES).get("loaded_at"))
+    delta_raw = new.employees if new else rows_after_cursor(raw_employees, read_until)
+    newest = _max_loaded_at(delta_raw)
+    if newest is None:
         return False
     delta = staging.stage_employees(delta_raw)
     if new:
         delta = _checkpointed(without_outdated(delta, target, staging.EMPLOYEE_KEY))
-    store.publish({STG_EMPLOYEES: {"df": upsert_by_key(target, delta, staging.EMPLOYEE_KEY)},
-                   **_added_rejects(store, STG_EMPLOYEES_REJECTS, staging.employee_rejects(delta_raw))})
+    store.publish({STG_EMPLOYEES: {"df": upsert_by_key(target, delta, staging.EMPLOYEE_KEY),
+                                   "cursor": _read_until(store, STG_EMPLOYEES, newest)},
+                   **_added_rejects(store, STG_EMPLOYEES_REJECTS, staging.employee_rejects(delta_raw), bool(new))})
     return True
 
 
-def newly_seen_employee_punches(raw_punches: DataFrame, raw_employees: DataFrame, cursor) -> DataFrame:
-    """Punches loaded up to ``cursor`` whose employee first appears after it."""
-    ids = raw_employees.select("client_employee_id").dropDuplicates()
-    seen = raw_employees.filter(F.col("loaded_at") <= ntz_literal(cursor)).select("client_employee_id")
-    new_ids = ids.join(seen, "client_employee_id", "left_anti")
-    old = raw_punches.filter(F.col("loaded_at") <= ntz_literal(cursor))
-    return old.join(new_ids, "client_employee_id", "left_semi")
-
-
-def _with_waiting_punches(store: TableStore, raw_punches: DataFrame, new: NewRows) -> DataFrame:
-    """The new punches, and all earlier ones of new employees that have none staged yet."""
-    staged = store.read(STG_TIMESHEETS).select("client_employee_id")
-    arrived = _checkpointed(new.employees.select("client_employee_id").dropDuplicates()
-                            .join(staged, "client_employee_id", "left_anti"))
-    if arrived.isEmpty():
-        return new.punches
-    return new.punches.unionByName(raw_punches.join(arrived, "client_employee_id", "left_semi"))
+def _waiting_change(store: TableStore, unknown: DataFrame, arrived: DataFrame | None,
+                    repeatable: bool) -> tuple[DataFrame | None, dict[str, dict]]:
+    """Take the punches of ``arrived`` employees off the waiting list and put ``unknown`` ones on it.
+
+    The list has a part for each refresh that added to it; only parts that lose punches are rewritten.
+    Returns the punches taken off and the change of the list.
+    """
+    if repeatable:
+        unknown = _not_kept_yet(store, WAITING_PUNCHES, unknown)
+    rows = unknown.withColumn("since", F.lit(uuid.uuid4().hex))
+    taken, left = None, []
+    if arrived is not None and store.parts(WAITING_PUNCHES):
+        taken = _checkpointed(store.read(WAITING_PUNCHES).join(arrived, "client_employee_id", "left_semi"))
+        left = [r[0] for r in taken.select("since").distinct().collect()]
+        if left:
+            kept = store.read(WAITING_PUNCHES, parts=left).join(arrived, "client_employee_id", "left_anti")
+            rows = rows.unionByName(kept)
+    change = {"df": rows.select(*S.WAITING_PUNCHES.fieldNames(), F.col("since").alias("_since")),
+              "part_col": "_since", "replace": left}
+    return taken.drop("since") if left else None, {WAITING_PUNCHES: change}
 
 
 def refresh_stg_timesheets(store: TableStore, raw_punches: DataFrame, raw_employees: DataFrame,
                            new: NewRows | None = None) -> list[str]:
     """Upsert staged punches; return the apply months rewritten."""
     store.ensure(STG_TIMESHEETS, S.STG_TIMESHEETS)
-    exists = bool(store.parts(STG_TIMESHEETS))
-    target_cursor = _max_loaded_at(store.read(STG_TIMESHEETS))
-    if target_cursor is None:
-        delta_raw = raw_punches
-    elif new:
-        delta_raw = _with_waiting_punches(store, raw_punches, new)
-    else:
-        delta_raw = rows_after_cursor(raw_punches, target_cursor).unionByName(
-            newly_seen_employee_punches(raw_punches, raw_employees, target_cursor))
-    flagged = materialized(staging.flagged_punches(delta_raw, raw_employees.select("client_employee_id")))
-    staged = staging.dedupe_punches(flagged).withColumn(MONTH, month_label(F.col("punch_apply_date")))
-    rejects = _added_rejects(store, STG_TIMESHEETS_REJECTS, staging.rejects_from_flagged(flagged))
-    if not exists:
-        store.publish({STG_TIMESHEETS: {"df": staged, "part_col": MONTH}, **rejects})
+    store.ensure(WAITING_PUNCHES, S.WAITING_PUNCHES)
+    cursor = store.cursor(STG_TIMESHEETS)
+    fresh = new.punches if new else rows_after_cursor(raw_punches, _from_iso(cursor.get("loaded_at")))
+    sent = new.employees if new else rows_after_cursor(raw_employees, _from_iso(cursor.get("employees")))
+    newest, newest_employee = _max_loaded_at(fresh), _max_loaded_at(sent)
+    if newest is None and newest_employee is None:
+        return []
+    read_until = {**_read_until(store, STG_TIMESHEETS, newest),
+                  "employees": _read_until(store, STG_TIMESHEETS, newest_employee, "employees")["employees"]}
+    ids = raw_employees.select("client_employee_id").dropDuplicates()
+    unknown = fresh.where("client_employee_id IS NOT NULL").join(ids, "client_employee_id", "left_anti")
+    arrived = sent.select("client_employee_id").dropDuplicates() if newest_employee else None
+    waited, waiting = _waiting_change(store, unknown, arrived, bool(new))
+    delta_raw = fresh.unionByName(waited) if waited is not None else fresh
+    flagged = materialized(staging.flagged_punches(delta_raw, ids))
+    delta = staging.dedupe_punches(flagged).withColumn(MONTH, month_label(F.col("punch_apply_date")))
+    beside = {**waiting, **_added_rejects(store, STG_TIMESHEETS_REJECTS, staging.rejects_from_flagged(flagged), bool(new))}
+    if not store.parts(STG_TIMESHEETS):
+        store.publish({STG_TIMESHEETS: {"df": delta, "part_col": MONTH, "cursor": read_until}, **beside})
         return store.parts(STG_TIMESHEETS)
-    delta = _checkpointed(staged)
+    delta = _checkpointed(delta)
     months = sorted(r[0] for r in delta.select(MONTH).distinct().collect())
     if not months:
-        store.publish(rejects)
+        store.publish({STG_TIMESHEETS: {"df": None, "cursor": read_until}, **beside})
         return []
     old = store.read(STG_TIMESHEETS, parts=months).withColumn(MONTH, month_label(F.col("punch_apply_date")))
     if new:
         delta = _checkpointed(without_outdated(delta, old, staging.PUNCH_KEY))
     store.publish({STG_TIMESHEETS: {"df": upsert_by_key(old, delta, staging.PUNCH_KEY), "part_col": MONTH,
-                                    "replace": months}, **rejects})
+                                    "replace": months, "cursor": read_until}, **beside})
     return months
 
 
@@ -167,7 +194,7 @@ def refresh_dim_employees(store: TableStore, as_of, new: NewRows | None = None)
     incoming = marts.build_dim_employees(changed, as_of)
     merged = upsert_by_key(store.read(DIM_EMPLOYEES), incoming, ["client_employee_id"])
     merged = marts.refresh_open_tenure(merged, as_of)
-    store.publish({DIM_EMPLOYEES: {"df": merged, "cursor": {"loaded_at": _iso(_max_loaded_at(stg))}}})
+    store.publish({DIM_EMPLOYEES: {"df": merged, "cursor": {"loaded_at": store.cursor(STG_EMPLOYEES).get("loaded_at")}}})
 
 
 def ensure_dim_date(store: TableStore, start=cal.CALENDAR_START, end=cal.CALENDAR_END) -> None:
@@ -198,8 +225,8 @@ def refresh_fact_attendance(store: TableStore, start=cal.CALENDAR_START, end=cal
     stg_emp = store.read(STG_EMPLOYEES)
     dim_ids = store.read(DIM_EMPLOYEES).select("client_employee_id")
     cursor = store.cursor(FACT_ATTENDANCE)
-    new_cursor = {"punches": _iso(_max_loaded_at(store.read(STG_TIMESHEETS))),
-                  "employees": _iso(_max_loaded_at(stg_emp)), "calendar": [str(start), str(end)]}
+    new_cursor = {"punches": store.cursor(STG_TIMESHEETS).get("loaded_at"),
+                  "employees": store.cursor(STG_EMPLOYEES).get("loaded_at"), "calendar": [str(start), str(end)]}
     if not store.exists(FACT_ATTENDANCE):
         fact = marts.build_fact_attendance(store.read(STG_TIMESHEETS), dim_ids, start, end)
         store.publish({FACT_ATTENDANCE: {"df": _fact_month(fact), "part_col": MONTH, "cursor": new_cursor}})

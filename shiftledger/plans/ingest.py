@@ -91,7 +91,7 @@ def inbox_audit(files: DataFrame, tokens: DataFrame, ledger_names: DataFrame) ->
     loaded = ledger_names.select(F.col("file_name").alias("_ln")).dropDuplicates()
     empty = F.col("length") == 0
     return (audited.join(loaded, audited["file_name"] == loaded["_ln"], "left")
-            .select(F.col("rel_path").alias("path"), F.col("path").alias("source_path"), "discovered", "table_name",
+            .select(F.col("rel_path").alias("path"), F.col("path").alias("source_path"), "landed_at", "discovered", "table_name",
                     F.when(~empty, F.col("delimiter")).alias("delimiter"),
                     F.when(~empty, F.col("header_columns")).alias("header_columns"),
                     "missing_columns", "unknown_columns",
@@ -109,36 +109,37 @@ def file_outcomes(files: DataFrame, tokens: DataFrame, ledger_names: DataFrame)
     repeated = F.array_distinct(F.filter(names, lambda c: F.size(F.filter(names, lambda x: x == c)) > 1))
     audit = audit.withColumn("problem", F.coalesce("problem", F.when(
         F.size(repeated) > 0, F.concat(F.lit("repeated columns: "), F.array_join(repeated, ", ")))))
+    ragged = F.concat(F.col("ragged_records").cast("string"), F.lit(" records with a wrong field count"))
+    # The first that applies: condition, cause and what to tell.
+    refusals = [
+        (F.col("problem").isNotNull(), "unreadable", F.col("problem")),
+        (F.col("header_columns").isNull(), "no_header", F.lit("no header")),
+        (F.size("unknown_columns") > 0, "unknown_column",
+         F.concat(F.lit("unknown columns: "), F.array_join("unknown_columns", ", "))),
+        (F.col("ragged_records") > 0, "ragged_record", ragged)]
+    refused = F.coalesce(*(F.when(applies, F.struct(F.lit(cause).alias("cause"), reason.alias("reason")))
+                           for applies, cause, reason in refusals))
+    audit = audit.withColumn("_refused", F.when(~F.col("already_loaded"), refused))
     status = (F.when(F.col("already_loaded"), F.lit("skipped"))
-              .when(F.col("problem").isNotNull(), F.lit("rejected"))
-              .when(F.col("header_columns").isNull(), F.lit("rejected"))
-              .when(F.size("unknown_columns") > 0, F.lit("rejected"))
-              .when(F.col("ragged_records") > 0, F.lit("rejected"))
-              .otherwise(F.lit("loaded")))
-    reason = (F.when(F.col("already_loaded"), F.lit(None))
-              .when(F.col("problem").isNotNull(), F.col("problem"))
-              .when(F.col("header_columns").isNull(), F.lit("no header"))
-              .when(F.size("unknown_columns") > 0,
-                    F.concat(F.lit("unknown columns: "), F.array_join("unknown_columns", ", ")))
-              .when(F.col("ragged_records") > 0,
-                    F.concat(F.col("ragged_records").cast("string"), F.lit(" records with a wrong field count"))))
+              .when(F.col("_refused").isNotNull(), F.lit("rejected")).otherwise(F.lit("loaded")))
     return audit.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("source_path").alias("path"), "table_name",
-        status.alias("status"),
+        "landed_at", status.alias("status"),
         F.when(status == "loaded", F.col("record_count")).cast("int").alias("record_count"),
-        reason.alias("reason"))
+        F.col("_refused.reason").alias("reason"), F.col("_refused.cause").alias("cause"))
 
 
 def load_times(loaded: DataFrame, after, run_time: dt.datetime) -> DataFrame:
-    """One load time per loaded file: after everything already loaded, in name order.
+    """One load time per loaded file: after everything already loaded, in the order in which the files landed.
 
     The base is the later of ``run_time`` and one second after ``after``; each
-    file adds its rank by name in microseconds, so a later name wins ties in
-    deduplication.  The window runs over file metadata only (one row per file).
+    file adds its rank in microseconds, so the copy that landed later wins in
+    deduplication.  Files that landed together are ordered by name, byte by
+    byte.  The window runs over file metadata only (one row per file).
     """
     base = run_time if after is None or after + dt.timedelta(seconds=1) < run_time \
         else after + dt.timedelta(seconds=1)
-    rank = F.row_number().over(Window.orderBy("file_name")) - 1
+    rank = F.row_number().over(Window.orderBy("landed_at", "file_name")) - 1
     start = F.lit(base.isoformat(sep=" ")).cast("timestamp_ntz")
     return loaded.select("file_name", "path", "table_name", "record_count",
                          F.timestamp_add("MICROSECOND", rank, start).alias("loaded_at"))

@@ -72,9 +72,9 @@ def build_dim_employees(stg_employees: DataFrame, as_of) -> DataFrame:
 
 
 def refresh_open_tenure(dim: DataFrame, as_of) -> DataFrame:
-    """Recompute tenure to ``as_of`` for rows without a termination date."""
+    """Recompute tenure to ``as_of`` for rows with a recent hire date and no termination date."""
     recomputed = emp.tenure_truncated(F.col("recent_hire_date"), F.lit(as_date(as_of)))
-    return dim.withColumn("tenure", F.when(F.col("term_date").isNull(), recomputed)
+    return dim.withColumn("tenure", F.when(F.col("term_date").isNull() & F.col("recent_hire_date").isNotNull(), recomputed)
                           .otherwise(F.col("tenure")).cast("int"))
 
 

@@ -40,6 +40,9 @@ def _text(names: list[str]) -> list[T.StructField]:
 BRONZE_EMPLOYEES = T.StructType(_text(EMPLOYEE_COLUMNS) + LINEAGE)
 BRONZE_TIMESHEETS = T.StructType(_text(PUNCH_COLUMNS) + LINEAGE)
 
+# Raw punches of employees who have not been seen yet, with the refresh that put them there.
+WAITING_PUNCHES = T.StructType([*BRONZE_TIMESHEETS.fields, T.StructField("since", T.StringType())])
+
 PROCESSED_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("table_name", T.StringType()),

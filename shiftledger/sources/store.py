@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 WHOLE = "all"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 class TableStore:
     """The tables of one warehouse, under one root folder."""
 
@@ -69,6 +73,8 @@ class TableStore:
         """The current entry of every table: parts, schema and cursor."""
         current: dict[str, dict] = {}
         for record in self._records():
+            if record.get("reset"):
+                current = {}
             current.update(record["tables"])
         return current
 
@@ -79,10 +85,9 @@ class TableStore:
         e = self.entry(name)
         return dict(e.get("cursor") or {}) if e else {}
 
-    def _commit(self, tables: dict[str, dict]) -> int:
+    def _commit(self, tables: dict[str, dict], reset: bool = False) -> int:
         version = max([r["version"] for r in self._records()], default=0) + 1
-        record = {"version": version, "committed_at": dt.datetime.utcnow().isoformat(),
-                  "tables": tables}
+        record = {"version": version, "committed_at": _now().isoformat(), "reset": reset, "tables": tables}
         path = f"{self._log_dir()}/{version:012d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(path)
         self._records().append(record)
@@ -118,7 +123,7 @@ class TableStore:
         part; the column itself is not stored.  Nothing becomes visible until
         a commit names the parts.
         """
-        base = f"{self.root}/{name}/{dt.datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.root}/{name}/{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if part_col is None:
             df.write.parquet(base)
             return {base.rsplit("/", 1)[1] if append else WHOLE: base}
@@ -189,6 +194,14 @@ class TableStore:
         self._commit({name: {"parts": {}, "schema": schema.json(), "cursor": None}})
         return True
 
+    def reset(self, tables: dict[str, T.StructType]) -> int:
+        """Start anew with these tables, empty: no table, cursor or record from before can be read any more.
+
+        One commit does it, so a run that stops leaves the old state or the new one.  No data is deleted.
+        """
+        return self._commit({name: {"parts": {}, "schema": schema.json(), "cursor": None}
+                             for name, schema in tables.items()}, reset=True)
+
     # -------------------------------------------------------------- file system
 
     def _fs(self, path: str):

@@ -16,6 +16,7 @@ LOAD_LEDGER = "load_ledger"
 EMPLOYEE_EDITS = "employee_edits"
 LOOKUP_REQUESTS = "lookup_requests"
 SHIFT_ROSTER = "shift_roster"
+BUNDLED_FILES = "bundled_files"
 
 
 def table_path(root: str, name: str) -> str:
