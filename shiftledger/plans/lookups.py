@@ -1,30 +1,33 @@
 """Batch lookups: a table of requests answered with joins, not one query per request.
 
-A request's filters are turned into equi-join keys wherever possible: an
-employee id joins on the id.  Timesheet searches without an employee are
-answered from punch counts per day and department (a department term is
-matched against the distinct department names only): totals come from the
-counts, and a page fetches only the punches of the few days that hold its
-positions.  Each page is cut with a window per request, bounded by the deepest
-position any request asks for.
+A request's filters become equi-join keys: an employee id joins on the id, and a
+search term on a piece of the texts that contain it.  Requests with equal filters
+are answered once.  Timesheet searches without an employee are answered from
+punch counts per day and department (a department term is matched against the
+distinct department names only).  A page is located by counts over ranges of the
+sort key - ranges of employee ids, days and parts of a day - so only the rows of
+its own ranges are fetched and sorted, however deep it lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import cleanse as C
+from shiftledger.functions.wall_clock import MICROS_PER_MINUTE, micros
+from shiftledger.operators.paging import holding_page, page_rows, with_rows_before
+from shiftledger.operators.text_search import candidates, pattern_pieces
 from shiftledger.plans.reports import summary_measures
+from shiftledger.session import materialized
 
 PAGED_KINDS = ["list_employees", "list_timesheets", "employee_timesheets"]
 ID_KINDS = ["get_employee", "employee_timesheets", "timesheet_summary"]
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 100
 
-# Largest request batch shipped whole to every task for a text-match join;
-# a larger batch is left to Spark's own join choice.
-BROADCAST_REQUESTS_LIMIT = 50_000
+# Punches of a day are counted and sorted by parts of this many minutes.
+PART_MINUTES = 10
 
 
 def with_paging(req: DataFrame) -> DataFrame:
@@ -68,59 +71,71 @@ def text_match(value, pattern) -> object:
     return F.coalesce(F.ilike(value, pattern), F.lit(False))
 
 
-def _page_window(matches: DataFrame, order: list, requests: DataFrame) -> DataFrame:
-    """Each request's page of ``matches``, positions counted over the whole ordered match.
+# ---------------------------------------------------------------- employees
 
-    The deepest position any request asks for bounds every window: filtering
-    on that constant lets Spark keep only that many rows per request in each
-    map task before the shuffle, so a request matching a large share of the
-    rows never gathers them all into one task.
-    """
-    deepest = requests.agg(F.max(F.col("_page") * F.col("_size"))).first()[0] or 0
-    w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = matches.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(deepest))
-    lo = (F.col("_page") - 1) * F.col("_size") + 1
-    hi = F.col("_page") * F.col("_size")
-    return (ranked.filter((F.col("_rn") >= lo) & (F.col("_rn") <= hi))
-            .withColumn("position", F.col("_rn").cast("long")).drop("_rn"))
+_EMPLOYEE_TEXTS = ["fullname", "work_email", "client_employee_id", "job_title"]
 
 
-def _broadcast_checked(df: DataFrame, limit: int) -> DataFrame:
-    """Mark ``df`` for broadcast if its row count is at most ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _employee_asks(requests: DataFrame) -> DataFrame:
+    """Requests with their filters and ``ask``, a text that equal filters share."""
+    filters = F.struct(contains_pattern(F.nullif("department", F.lit(""))).alias("department"),
+                       F.col("is_active").alias("active"),
+                       contains_pattern(F.nullif("search", F.lit(""))).alias("text"))
+    return requests.select("request_id", "_page", "_size", filters.alias("_filters")) \
+        .withColumn("ask", F.to_json("_filters"))
 
 
-# ---------------------------------------------------------------- employees
+def _passes(filters) -> object:
+    """Whether an employee passes a struct of filters, of which a NULL one is absent."""
+    found = [text_match(F.col(c), filters["text"]) for c in _EMPLOYEE_TEXTS]
+    return ((filters["department"].isNull() | text_match(F.col("department_name"), filters["department"]))
+            & (filters["active"].isNull() | F.coalesce(F.col("is_active") == filters["active"], F.lit(False)))
+            & (filters["text"].isNull() | found[0] | found[1] | found[2] | found[3]))
 
-def _employee_matches(requests: DataFrame, dim: DataFrame) -> DataFrame:
-    dept = F.nullif(F.col("department"), F.lit(""))
-    search = F.nullif(F.col("search"), F.lit(""))
-    r = requests.select("request_id", "_page", "_size",
-                        contains_pattern(dept).alias("_dept_pat"),
-                        F.col("is_active").alias("_active"),
-                        contains_pattern(search).alias("_search_pat"))
-    dept_ok = F.col("_dept_pat").isNull() | text_match(F.col("department_name"), F.col("_dept_pat"))
-    active_ok = F.col("_active").isNull() | F.coalesce(F.col("is_active") == F.col("_active"), F.lit(False))
-    pat = F.col("_search_pat")
-    search_ok = pat.isNull() | (text_match(F.col("fullname"), pat) | text_match(F.col("work_email"), pat)
-                                | text_match(F.col("client_employee_id"), pat)
-                                | text_match(F.col("job_title"), pat))
-    cols = dim.select("client_employee_id", "fullname", "department_name", "is_active",
-                      "work_email", "job_title")
-    return cols.join(_broadcast_checked(r, BROADCAST_REQUESTS_LIMIT), dept_ok & active_ok & search_ok, "inner")
+
+def _employee_matches(asked: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every ask with the employees that pass its filters, and the range of ids that each lies in.
+
+    Asks with a search term find their employees by a piece of the term, those with only a department
+    term by the names it matches.  What is left has no text to look for; such asks differ only in the
+    active flag and in numbers of wildcards, so they are few and each employee is checked against all.
+    """
+    cols = dim.select("client_employee_id", "fullname", "department_name", "is_active", "work_email", "job_title")
+    people = materialized(cols.repartitionByRange("client_employee_id").withColumn("_range", F.spark_partition_id()))
+    asks = materialized(asked.select("ask", "_filters").dropDuplicates(["ask"]).withColumn("_by", F.when(
+        F.size(pattern_pieces(F.col("_filters.text"))) > 0, "text").when(
+        F.size(pattern_pieces(F.col("_filters.department"))) > 0, "department").otherwise("none")))
+    by_text, by_department = (asks.where(F.col("_by") == by).select("ask", "_filters", F.col(f"_filters.{by}").alias("pattern"))
+                              for by in ("text", "department"))
+    found = candidates(people, "client_employee_id", _EMPLOYEE_TEXTS, by_text)
+    names = people.select("department_name").where("department_name IS NOT NULL").distinct()
+    named = candidates(names, "department_name", ["department_name"], by_department)
+    others = asks.where("_by = 'none'").select("ask", "_filters")
+    every = F.lit(None).cast(f"array<struct<ask: string, _filters: {others.schema['_filters'].dataType.simpleString()}>>")
+    if rows := others.collect():
+        every = F.array(*(F.struct(F.lit(r.ask).alias("ask"), F.struct(*(
+            F.lit(r._filters[c]).cast(t).alias(c) for c, t in (("department", "string"), ("active", "boolean"), ("text", "string"))))
+            .alias("_filters")) for r in rows))
+    pairs = people.join(found, "client_employee_id").join(by_text.drop("pattern"), "ask") \
+        .unionByName(people.join(named, "department_name").join(by_department.drop("pattern"), "ask")) \
+        .unionByName(people.withColumn("_one", F.explode(every)).select(*people.columns, "_one.ask", "_one._filters"))
+    return pairs.where(_passes(F.col("_filters"))).drop("_filters", "work_email", "job_title")
 
 
 def list_employees_pages(req: DataFrame, dim: DataFrame) -> DataFrame:
-    requests = valid_requests(req, "list_employees")
-    page = _page_window(_employee_matches(requests, dim), [F.col("client_employee_id").asc()], requests)
+    asked = _employee_asks(valid_requests(req, "list_employees"))
+    matches = materialized(_employee_matches(asked, dim))
+    counts = with_rows_before(matches.groupBy("ask", "_range").agg(F.count(F.lit(1)).alias("n")), ["ask"], [F.col("_range")])
+    needed = holding_page(asked.drop("_filters").join(counts, "ask"))
+    page = page_rows(matches.join(needed, ["ask", "_range"]), ["request_id", "_range"], [F.col("client_employee_id")])
     return page.select("request_id", "position", "client_employee_id", "fullname",
                        "department_name", "is_active")
 
 
 def list_employees_totals(req: DataFrame, dim: DataFrame) -> DataFrame:
-    requests = valid_requests(req, "list_employees")
-    counts = _employee_matches(requests, dim).groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
-    out = requests.select("request_id", "_size").join(counts, "request_id", "left")
+    asked = _employee_asks(valid_requests(req, "list_employees"))
+    counts = _employee_matches(asked, dim).groupBy("ask").agg(F.count(F.lit(1)).alias("total"))
+    out = asked.join(counts, "ask", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     pages = F.when(total == 0, F.lit(0)).otherwise(F.ceil(total / F.col("_size"))).cast("long")
     return out.select("request_id", total.alias("total"), pages.alias("pages"))
@@ -172,16 +187,11 @@ def _request_days(r: DataFrame, punches: DataFrame) -> DataFrame:
 
     Punches are first counted per (day, department); a department term is
     matched against the distinct department names only; a request without a
-    term takes every department.  The result has one row per request and day
-    with matches, and ``before``: the matches on later days (newest first).
+    term takes every department.
     """
     cells = punches.groupBy("punch_apply_date", "department_name").agg(F.count(F.lit(1)).alias("n"))
     open_reqs = r.filter(F.col("_emp").isNull())
-    names = cells.select("department_name").filter(F.col("department_name").isNotNull()).dropDuplicates()
-    by_term = (names.join(_broadcast_checked(open_reqs.filter(F.col("_dept_pat").isNotNull()),
-                                             BROADCAST_REQUESTS_LIMIT),
-                          text_match(F.col("department_name"), F.col("_dept_pat")))
-               .join(cells, "department_name"))
+    by_term = (_named_departments(open_reqs, cells).join(open_reqs, "request_id").join(cells, "department_name"))
     day_cells = cells.groupBy("punch_apply_date").agg(F.sum("n").alias("n"))
     lo, hi = day_cells.agg(F.min("punch_apply_date"), F.max("punch_apply_date")).first()
     lo, hi = F.lit(lo).cast("date"), F.lit(hi).cast("date")
@@ -192,26 +202,51 @@ def _request_days(r: DataFrame, punches: DataFrame) -> DataFrame:
                 .withColumn("punch_apply_date", F.explode(F.sequence("_from", "_to")))
                 .join(day_cells, "punch_apply_date"))
     cols = ["request_id", "_page", "_size", "_dept_pat", "punch_apply_date", "n"]
-    per_day = (by_term.filter(_in_range(F.col("punch_apply_date"), F.col("_start"), F.col("_end")))
-               .select(*cols).unionByName(any_dept.select(*cols))
-               .groupBy("request_id", "_page", "_size", "_dept_pat", "punch_apply_date")
-               .agg(F.sum("n").alias("n")))
-    newer = Window.partitionBy("request_id").orderBy(F.col("punch_apply_date").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.withColumn("before", F.coalesce(F.sum("n").over(newer), F.lit(0)))
-
-
-def _day_pages(request_days: DataFrame, punches: DataFrame) -> DataFrame:
-    """The page rows of requests without an employee, fetching only the days that hold them."""
-    lo = (F.col("_page") - 1) * F.col("_size") + 1
-    hi = F.col("_page") * F.col("_size")
-    needed = request_days.filter((F.col("before") < hi) & (F.col("before") + F.col("n") >= lo))
-    rows = punches.join(needed, "punch_apply_date")
-    rows = rows.filter(F.col("_dept_pat").isNull() | text_match(F.col("department_name"), F.col("_dept_pat")))
-    in_day = Window.partitionBy("request_id", "punch_apply_date").orderBy(
-        F.col("punch_in_datetime").desc(), F.col("client_employee_id").asc())
-    ranked = rows.withColumn("position", (F.col("before") + F.row_number().over(in_day)).cast("long"))
-    return ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi))
+    return (by_term.filter(_in_range(F.col("punch_apply_date"), F.col("_start"), F.col("_end")))
+            .select(*cols).unionByName(any_dept.select(*cols))
+            .groupBy("request_id", "_page", "_size", "_dept_pat", "punch_apply_date")
+            .agg(F.sum("n").alias("n")))
+
+
+def _named_departments(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """The department names that each request's term matches: (request_id, department_name)."""
+    names = cells.select("department_name").filter(F.col("department_name").isNotNull()).distinct()
+    terms = requests.filter(F.col("_dept_pat").isNotNull()).select(F.col("request_id").alias("ask"), F.col("_dept_pat").alias("pattern"))
+    found = candidates(names, "department_name", ["department_name"], terms)
+    # A term of wildcards only asks for names of a least length: it joins on every length from there on.
+    wild = terms.where(F.size(pattern_pieces(F.col("pattern"))) == 0)
+    longest = names.agg(F.max(F.length("department_name"))).first()[0] or 0
+    least = F.length(F.regexp_replace("pattern", "[^_]", ""))
+    lengths = wild.where(least <= longest).select("ask", F.explode(F.sequence(least, F.lit(longest))).alias("_length"))
+    found = found.unionByName(names.withColumn("_length", F.length("department_name")).join(lengths, "_length").drop("_length"))
+    return found.join(terms, "ask").where(text_match(F.col("department_name"), F.col("pattern"))) \
+        .select(F.col("ask").alias("request_id"), "department_name")
+
+
+def _newest_pages(days: DataFrame, rows_of, order: list) -> DataFrame:
+    """The pages of requests whose matches are counted by day (request_id, _page, _size, punch_apply_date, n).
+
+    ``rows_of`` gives the matches on given days.  They are counted again by parts of the day, and only
+    the parts that hold rows of the page are sorted.
+    """
+    newest_day = [F.col("punch_apply_date").desc()]
+    needed = materialized(holding_page(with_rows_before(days, ["request_id"], newest_day)).drop("n"))
+    part = F.floor(micros(F.col("punch_in_datetime")) / (PART_MINUTES * MICROS_PER_MINUTE)).alias("_part")
+    rows = rows_of(needed).select("*", part)
+    of_day = ["request_id", "punch_apply_date"]
+    counts = rows.groupBy(*of_day, "_part", "_page", "_size", F.col("before").alias("_days_before")).agg(F.count(F.lit(1)).alias("n"))
+    located = with_rows_before(counts, of_day, [F.col("_part").desc()]) \
+        .withColumn("before", F.col("before") + F.col("_days_before"))
+    held = holding_page(located).select(*of_day, "_part", "before")
+    return page_rows(rows.drop("before").join(held, [*of_day, "_part"]), [*of_day, "_part"], order)
+
+
+def _counted_by_day(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("request_id", "_page", "_size", "punch_apply_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _on_days(matches: DataFrame, days: DataFrame) -> DataFrame:
+    return matches.join(days.select("request_id", "punch_apply_date", "before"), ["request_id", "punch_apply_date"])
 
 
 def list_timesheets_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
@@ -220,8 +255,14 @@ def list_timesheets_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
     punches = stg.select(*_PUNCH_OUT)
     cols = ["request_id", "position", "client_employee_id", "punch_apply_date", "punch_in_datetime",
             "punch_out_datetime", "department_name", "hours_worked"]
-    by_employee = _page_window(_employee_matches_ts(r, punches), _newest_first(), requests)
-    by_day = _day_pages(_request_days(r, punches), punches)
+    own = _employee_matches_ts(r, punches)
+
+    def of_departments(days: DataFrame) -> DataFrame:
+        rows = punches.join(days, "punch_apply_date")
+        return rows.filter(F.col("_dept_pat").isNull() | text_match(F.col("department_name"), F.col("_dept_pat")))
+
+    by_employee = _newest_pages(_counted_by_day(own), lambda days: _on_days(own, days), _newest_first())
+    by_day = _newest_pages(_request_days(r, punches), of_departments, _newest_first())
     return by_employee.select(*cols).unionByName(by_day.select(*cols))
 
 
@@ -255,8 +296,8 @@ def employee_timesheet_pages(req: DataFrame, stg: DataFrame) -> DataFrame:
                            ("punch_apply_date", "date"), ("punch_in_datetime", "timestamp_ntz"),
                            ("punch_out_datetime", "timestamp_ntz"), ("department_name", "string"),
                            ("hours_worked", "decimal(5,2)")]]))
-    page = _page_window(_one_employee(requests, stg),
-                        [F.col("punch_apply_date").desc(), F.col("punch_in_datetime").desc()], requests)
+    own = _one_employee(requests, stg)
+    page = _newest_pages(_counted_by_day(own), lambda days: _on_days(own, days), [F.col("punch_in_datetime").desc()])
     rows = page.select("request_id", F.lit(True).alias("found"), "position", "punch_apply_date",
                        "punch_in_datetime", "punch_out_datetime", "department_name", "hours_worked")
     return rows.unionByName(missing)
