@@ -90,23 +90,26 @@ def segments(places: list[int], odds: list[float], cost: float = COST) -> list[t
 
     Keeps candidate segments with the running total before and after each; a new
     one swallows all from the nearest candidate that starts lower and ends lower.
+    Each candidate knows the nearest one before it that starts lower, so the scan
+    takes time in proportion to the number of scoring words.
     """
-    held: list[tuple[int, int, float, float]] = []
+    held: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in zip(places, odds):
         before = total - cost * (place - at)
         total, at = before + score, place + 1
         first, last, left, right = place, place, before, total
+        lower = len(held) - 1
         while True:
-            k = len(held) - 1
-            while k >= 0 and held[k][2] >= left:
-                k -= 1
-            if k < 0 or held[k][3] >= right:
-                held.append((first, last, left, right))
+            while lower >= 0 and held[lower][2] >= left:
+                lower = held[lower][4]
+            if lower < 0 or held[lower][3] >= right:
+                held.append((first, last, left, right, lower))
                 break
-            first, left = held[k][0], held[k][2]
-            del held[k:]
-    return [(a, b, right - left) for a, b, left, right in held]
+            first, _, left, _, before = held[lower]
+            del held[lower:]
+            lower = before
+    return [(a, b, right - left) for a, b, left, right, _ in held]
 
 
 def _scan(shared):

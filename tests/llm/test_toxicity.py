@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,13 @@ def test_odd_rows_and_no_labels(spark, model_and_docs):
     blank = T.learn(odd, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.score < 1e-9 for r in T.score(odd, blank).collect())
     assert T.score(odd.limit(0), blank).count() == 0
+
+
+def test_scan_takes_time_in_proportion_to_the_hits():
+    def seconds(n):
+        began = time.perf_counter()
+        # Rare hits: each starts lower than all before it.
+        assert len(T.segments(list(range(0, 50 * n, 50)), [1.0] * n)) == n
+        return time.perf_counter() - began
+
+    assert seconds(200_000) < 5
