@@ -102,11 +102,13 @@ def mix(docs: DataFrame, share: float = 1.0, most_epochs: float = 3.0, seed: int
 
 
 def mixed(docs: DataFrame, share: float = 1.0, most_epochs: float = 3.0, seed: int = 17) -> DataFrame:
-    """The mixture itself: each document as often as it is taken, with the number of the copy as ``epoch``."""
+    """The mixture itself: each document as often as it is taken, with the number of the copy as ``epoch``.
+
+    An ``epoch`` that the documents have already is replaced; all their other columns stay.
+    """
     plan = mix(docs, share, most_epochs, seed).where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
-    keyed = docs.drop("row_key", "copies", "epoch").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(plan, "row_key").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
-        .drop("row_key", "copies")
+    keyed = docs.select(F.struct(*(c for c in docs.columns if c != "epoch")).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(plan, "row_key").select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpora import SCHEMA, odd_texts, rows, sentence
 from shiftledger.llm import mixing
@@ -50,3 +51,9 @@ def test_mixture_repeats_rows_and_odd_input(spark):
     assert sum(r.source == "x" for r in got) == 9 and max(r.epoch for r in got) == 3
     assert mixing.mixed(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixing.mix(spark.createDataFrame(rows([None, ""]), SCHEMA)).where("copies > 0").count() == 0
+
+
+def test_columns_of_the_documents_stay(spark):
+    own = spark.createDataFrame(rows(["a b c"] * 4), SCHEMA).withColumns({c: F.lit(c) for c in ("copies", "row_key", "size", "epoch")})
+    got = mixing.mixed(own).collect()
+    assert got and all((r.copies, r.row_key, r["size"]) == ("copies", "row_key", "size") and r.epoch >= 1 for r in got)
