@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.graph import staged
+from shiftledger.llm.prefilter import likely, with_likely
 from shiftledger.sources.tables import read_table
 
 _LAST = (1 << 63) - 1
@@ -54,7 +55,7 @@ def _halves(words: Column, n: Column, near_words: int) -> Column:
 def _lines(keyed: DataFrame, least_words: int, near_words: int) -> DataFrame:
     """Each line that may go: where it is, a hash of its words, and of its halves if near matches count."""
     # Split before the rows are made, so that the filter on the number of words does not split again.
-    lines = keyed.select("rank", "row_key", F.posexplode(F.transform(F.split("text", "\n", -1), _words)).alias("line", "words")) \
+    lines = keyed.select("rank", "row_key", F.posexplode(F.transform(F.split("doc.text", "\n", -1), _words)).alias("line", "words")) \
         .withColumn("n", F.size("words")).where(F.col("n") >= max(least_words, 1))
     joined = F.unhex(F.md5(F.array_join("words", " ").cast("binary")))
     return lines.select(*PLACE, joined.alias("id"), F.when(F.col("n") >= near_words, _halves(F.col("words"), F.col("n"), near_words)).alias("halves"))
@@ -112,8 +113,11 @@ def near_lines(lines: DataFrame) -> DataFrame:
     moved = heads.groupBy("sum").agg(
         F.min(F.when(F.col("out") < 0, F.col("head"))).alias("whole"),
         F.min(F.when(F.col("out") >= 0, F.col("head"))).alias("longer")).where("whole IS NOT NULL AND longer IS NOT NULL")
+    changed, moved = staged(changed, "changed"), staged(moved, "moved")
     other = F.when(F.col("out") < 0, F.col("longer")).otherwise(F.col("whole"))
-    found = members.join(staged(changed, "changed"), ["sum", "out"], "left").join(staged(moved, "moved"), "sum", "left") \
+    # Few members have a partner; the others stay where they are.
+    met = likely(members, changed.select("sum").union(moved.select("sum")), "sum")
+    found = met.join(changed, ["sum", "out"], "left").join(moved, "sum", "left") \
         .select("id", "first", F.explode(F.array("changed", other)).alias("head"))
     pairs = staged(found.where("head.first < first").select(
         "id", F.col("head.id").alias("other"), F.col("head.first").alias("match")).distinct(), "pairs")
@@ -125,7 +129,9 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, least_words: int = 1, near_words: int = 4) -> DataFrame:
     """Cut lines that match an earlier line out of ``text``; adds n_lines (before) and n_removed."""
     docs = docs.drop("n_lines", "n_removed")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).withColumn("rank", F.coalesce("doc_id", F.lit(_LAST)))
+    # A document's own columns stay together, so their names cannot clash with those used here.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"),
+                        F.coalesce("doc_id", F.lit(_LAST)).alias("rank"))
     lines = staged(_lines(keyed, least_words, near_words), "lines")
     first = staged(lines.groupBy("id").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"),
                                            F.first("halves").alias("halves")), "distinct-lines")
@@ -134,21 +140,26 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 1, near_words: int =
     shared = staged(halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("half"),
                     "halves")
     maybe = halves.join(shared, "half").select("id").distinct().join(first.select("id", "first"), "id")
-    wanted = maybe.groupBy("first.row_key").agg(F.collect_set(F.struct(F.col("first.line").alias("line"), "id", "first")).alias("wanted"))
-    texts = keyed.select("row_key", "text").join(wanted, "row_key").select("wanted", F.split("text", "\n", -1).alias("all"))
+    wanted = staged(maybe.groupBy("first.row_key").agg(
+        F.collect_set(F.struct(F.col("first.line").alias("line"), "id", "first")).alias("wanted")), "wanted")
+    texts = likely(keyed.select("row_key", F.col("doc.text").alias("text")), wanted).join(wanted, "row_key").select("wanted", F.split("text", "\n", -1).alias("all"))
     near = near_lines(staged(
         texts.select("all", F.explode("wanted").alias("x")).select("x.id", "x.first", _words(F.get("all", F.col("x.line"))).alias("words"))
         .dropDuplicates(["id"]), "near-lines"))
 
     heads = staged(first.join(near, "id", "left").where("copies > 1 OR match IS NOT NULL")
                    .select("id", F.least("first", "match").alias("head")), "heads")
-    gone = lines.select(*PLACE, "id").join(heads, "id").where(F.struct(*PLACE) > F.col("head")) \
-        .groupBy("row_key").agg(F.collect_set("line").alias("gone"))
-    every = F.split("text", "\n", -1)
+    gone = staged(lines.select(*PLACE, "id").join(heads, "id").where(F.struct(*PLACE) > F.col("head"))
+                  .groupBy("row_key").agg(F.collect_set("line").alias("gone")), "gone")
+    marked = with_likely(keyed.select("doc", "row_key"), gone)
+    # Documents that keep all lines need not meet the table of lines that go.
+    whole = marked.where("NOT _likely").select("doc", F.lit(None).cast("array<int>").alias("gone"))
+    judged = whole.union(marked.where("_likely").join(gone, "row_key", "left").select("doc", "gone"))
+    every = F.split("doc.text", "\n", -1)
     left = F.filter(every, lambda x, i: ~F.array_contains("gone", i))
-    return keyed.join(gone, "row_key", "left").select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else c
-          for c in docs.columns],
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    return judged.select(
+        *[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns],
         F.coalesce(F.size(every), F.lit(0)).alias("n_lines"), F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
 

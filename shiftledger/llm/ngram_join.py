@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm import packed
 from shiftledger.llm.graph import components, local_roots, staged
+from shiftledger.llm.prefilter import likely
 from shiftledger.llm.words import SPACED_LOWER, Words, slices, split_words, whole_windows, window_hashes
 from shiftledger.sources.tables import read_table
 
@@ -40,8 +41,6 @@ COUNTERS = 1 << 18
 _CHUNKS = 64
 #: N-grams that one task searches at once.
 BLOCK = 2_000_000
-#: Bits of the filter on row keys: 8 MB for any corpus.
-FILTER_BITS = 1 << 26
 _LAST = (1 << 63) - 1
 #: Sides of sets that are compared with all others of their task: a whole group, or one block of a group.
 WHOLE, WITHIN = -1, -2
@@ -321,19 +320,6 @@ def _id(rank: Column) -> Column:
     return F.when(rank != _LAST, rank)
 
 
-def _likely(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose row_key is in ``keys``, and chance hits: few while there are fewer keys than FILTER_BITS.
-
-    Keeps the other texts out of the shuffle of an exact join that follows.
-    """
-    bit = F.pmod("row_key", F.lit(FILTER_BITS)) + 1
-    maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    placed = rows.withColumn("bucket", F.bitmap_bucket_number(bit)).withColumn("at", F.bitmap_bit_position(bit).cast("int"))
-    is_set = F.expr("shiftright(cast(conv(hex(substring(bits, at div 8 + 1, 1)), 16, 10) as int), at % 8) & 1 = 1")
-    return placed.join(F.broadcast(maps), "bucket").where(is_set).select(rows.columns)
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links of at least ``percent`` similarity on word n-grams.
 
@@ -356,7 +342,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .mapInArrow(_sum_up, "set_id long, known long")
     able = staged(sets.join(known, "set_id").where(100 * F.col("known") >= percent * F.col("n_shingles"))
                   .select("set_id", "copies", "n_shingles", F.col("first.row_key").alias("row_key")), "able")
-    able = staged(_likely(texts.select("row_key", "text"), able).join(able, "row_key").dropDuplicates(["row_key"]), "able-texts")
+    able = staged(likely(texts.select("row_key", "text"), able).join(able, "row_key").dropDuplicates(["row_key"]), "able-texts")
 
     rough = components(staged(packed.meet(
         able.select("text").mapInArrow(_deal_prefixes(size, percent, parts, shared), packed.DEALT), parts)
@@ -394,8 +380,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id; repeated rows become one."""
     keep = near_duplicates(docs, size, percent).where("first").select("row_key").distinct()
-    keyed = docs.drop("row_key").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(keep, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(keep, "row_key").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from corpora import SCHEMA, odd_texts, rows, sentence
 from shiftledger.llm.line_dedup import drop_repeated_lines
 
@@ -77,3 +79,12 @@ def test_repeated_rows_and_empty_table(spark):
     got = drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.text) for r in got) == [("4", line), ("4", line), ("None", "")]
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_of_the_documents_stay(spark):
+    names = ["rank", "row_key", "gone", "line", "doc", "_likely", "n"]
+    docs = spark.createDataFrame(rows(["one two\nthree", "one two\nfour", None]), SCHEMA)
+    own = docs.withColumns({name: F.lit(name) for name in names})
+    got = drop_repeated_lines(own).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["one two\nthree", "four", None]
+    assert all(r[name] == name for r in got for name in names)
