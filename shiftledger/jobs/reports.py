@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.jobs import models as M
-from shiftledger.plans import adjustments, history, marts, reconcile, roster
+from shiftledger.plans import adjustments, history, marts, payroll, reconcile, roster
 from shiftledger.plans import reports as R
 from shiftledger.sources.tables import PUNCH_FEED, SHIFT_ROSTER, read_table
 
@@ -211,3 +211,17 @@ def fact_attendance_fanout_reconcile(spark: SparkSession, root: str) -> DataFram
     dim_ids = M.stg_employees(spark, root).select("client_employee_id")
     punches = M.materialized(marts.eligible_punches(M.stg_timesheets(spark, root), dim_ids))
     return reconcile.beside_fanout(M.materialized(old), punches)
+
+
+def _counted_punches(spark: SparkSession, root: str) -> DataFrame:
+    return marts.eligible_punches(M.stg_timesheets(spark, root), M.stg_employees(spark, root).select("client_employee_id"))
+
+
+def overtime_hours_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Hours worked beyond the scheduled length per department and month."""
+    return payroll.overtime_hours_by_department(_counted_punches(spark, root))
+
+
+def team_attendance_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly attendance per manager, by the manager at the time of each punch."""
+    return payroll.team_attendance_by_manager(_counted_punches(spark, root), employee_history(spark, root))

@@ -923,3 +923,34 @@ SELECT coalesce(o.client_employee_id, f.client_employee_id) AS client_employee_i
        {", ".join([*_OLD_NAMES, *(f"f.{c}" for c in _FANOUT)])}
 FROM old_sums o FULL JOIN fact_attendance f ON o.client_employee_id = f.client_employee_id AND o.date_key = f.date_key
   AND o.department_name IS NOT DISTINCT FROM f.department_name"""
+
+
+# Punches that count in the fact, with what each is worked beyond its schedule in microseconds.
+_COUNTED = f"""{_with(DIM_EMPLOYEES_CTE, STG_TIMESHEETS_CTE, EMPLOYEE_HISTORY_CTE)},
+counted AS (
+  SELECT *, CAST(date_trunc('month', punch_apply_date) AS DATE) AS month, {_US_DIFF}
+         - (epoch_us(scheduled_end_datetime) - epoch_us(scheduled_start_datetime)) AS excess
+  FROM stg_timesheets WHERE client_employee_id IN (SELECT client_employee_id FROM dim_employees)
+    AND punch_apply_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
+)"""
+
+OVERTIME_HOURS_BY_DEPARTMENT = f"""{_COUNTED}
+SELECT department_name, month, count(*) FILTER (excess > 300000000) AS overtime_punches,
+       count(DISTINCT client_employee_id) FILTER (excess > 300000000) AS overtime_employees,
+       coalesce(sum(excess) FILTER (excess > 300000000), 0) / 3.6e9 AS overtime_hours
+FROM counted GROUP BY ALL"""
+
+TEAM_ATTENDANCE_BY_MANAGER = f"""{_COUNTED},
+managed AS (
+  SELECT c.*, nullif(CASE WHEN h.client_employee_id IS NULL THEN f.manager_employee_id ELSE h.manager_employee_id END, '') AS manager_employee_id
+  FROM counted c
+  ASOF LEFT JOIN employee_history h ON c.client_employee_id = h.client_employee_id AND c.punch_in_datetime >= h.valid_from
+  JOIN (SELECT DISTINCT ON (client_employee_id) * FROM employee_history ORDER BY client_employee_id, valid_from) f
+    ON c.client_employee_id = f.client_employee_id
+)
+SELECT manager_employee_id, month, count(DISTINCT client_employee_id) AS employees, count(*) AS punches,
+       sum(hours_worked) AS hours,
+       count(*) FILTER (epoch_us(punch_in_datetime) > epoch_us(scheduled_start_datetime) + 300000000) AS late_arrivals,
+       count(*) FILTER (epoch_us(punch_out_datetime) < epoch_us(scheduled_end_datetime) - 300000000) AS early_departures,
+       count(*) FILTER (excess > 300000000) AS overtime_punches
+FROM managed GROUP BY ALL"""

@@ -23,7 +23,8 @@ CASES = [(getattr(reports, n, None) or getattr(lookups, n, None) or getattr(qual
                    "list_timesheets_pages", "list_timesheets_totals", "timesheet_summaries",
                    "employee_timesheet_pages", "validate_changes", "edit_statuses", "soft_delete_employees",
                    "create_employees", "patch_employees", "apply_employee_edits", "employee_history",
-                   "closed_month_adjustments", "roster_absences", "fact_attendance_fanout_reconcile"]]
+                   "closed_month_adjustments", "roster_absences", "fact_attendance_fanout_reconcile",
+                   "overtime_hours_by_department", "team_attendance_by_manager"]]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
