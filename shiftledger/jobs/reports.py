@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.jobs import models as M
-from shiftledger.plans import adjustments, history, marts, payroll, reconcile, roster
+from shiftledger.plans import accounting, adjustments, history, marts, payroll, presence, reconcile, roster
 from shiftledger.plans import reports as R
 from shiftledger.sources.tables import PUNCH_FEED, SHIFT_ROSTER, read_table
 
@@ -225,3 +225,18 @@ def overtime_hours_by_department(spark: SparkSession, root: str) -> DataFrame:
 def team_attendance_by_manager(spark: SparkSession, root: str) -> DataFrame:
     """Monthly attendance per manager, by the manager at the time of each punch."""
     return payroll.team_attendance_by_manager(_counted_punches(spark, root), employee_history(spark, root))
+
+
+def double_clocked_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which an employee was clocked in more than once, so that payroll pays them once."""
+    return presence.double_clocked_periods(M.stg_timesheets(spark, root))
+
+
+def hourly_staffing(spark: SparkSession, root: str) -> DataFrame:
+    """People at work per department and clock hour, at the peak and on average."""
+    return presence.hourly_staffing(_counted_punches(spark, root))
+
+
+def punch_row_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw punch rows of each file reach daily attendance, and what became of the others."""
+    return accounting.punch_row_accounting(M.punch_feed(spark, root), M.employee_ids(spark, root), M.stg_employees(spark, root))

@@ -954,3 +954,75 @@ SELECT manager_employee_id, month, count(DISTINCT client_employee_id) AS employe
        count(*) FILTER (epoch_us(punch_out_datetime) < epoch_us(scheduled_end_datetime) - 300000000) AS early_departures,
        count(*) FILTER (excess > 300000000) AS overtime_punches
 FROM managed GROUP BY ALL"""
+
+
+_WELL_TIMED = f"{_US_DIFF} > 0 AND {_US_DIFF} <= 86400000000"
+
+# Time is cut at every punch-in and punch-out, and each piece counts the punches over it.
+DOUBLE_CLOCKED_PERIODS = f"""{_STG},
+own AS (
+  SELECT client_employee_id, department_name, punch_in_datetime AS a, punch_out_datetime AS b
+  FROM stg_timesheets WHERE client_employee_id <> '000000' AND {_WELL_TIMED}
+),
+cuts AS (SELECT client_employee_id, a AS t FROM own UNION SELECT client_employee_id, b FROM own),
+pieces AS (SELECT client_employee_id, t, lead(t) OVER (PARTITION BY client_employee_id ORDER BY t) AS u FROM cuts),
+doubled AS (
+  SELECT client_employee_id, t, u, count(*) AS n FROM pieces JOIN own USING (client_employee_id)
+  WHERE a <= t AND b >= u GROUP BY ALL HAVING count(*) >= 2
+),
+marked AS (
+  SELECT *, CASE WHEN t = lag(u) OVER (PARTITION BY client_employee_id ORDER BY t) THEN 0 ELSE 1 END AS begins FROM doubled
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY client_employee_id ORDER BY t) AS period FROM marked),
+periods AS (
+  SELECT client_employee_id, period, min(t) AS overlap_start, max(u) AS overlap_end,
+         sum((n - 1) * (epoch_us(u) - epoch_us(t))) / 3.6e9 AS double_hours
+  FROM numbered GROUP BY ALL
+)
+SELECT client_employee_id, overlap_start, overlap_end, count(*) AS punches,
+       coalesce(list(DISTINCT department_name ORDER BY department_name) FILTER (department_name IS NOT NULL), []) AS departments,
+       double_hours
+FROM periods JOIN own USING (client_employee_id) WHERE a < overlap_end AND b > overlap_start
+GROUP BY client_employee_id, overlap_start, overlap_end, double_hours"""
+
+# As above per department, with distinct people, and with cuts at the full hours too.
+HOURLY_STAFFING = f"""{_COUNTED},
+present AS (
+  SELECT coalesce('=' || department_name, '') AS department, punch_in_datetime AS a, punch_out_datetime AS b,
+         CASE WHEN client_employee_id = '000000' THEN (client_employee_id, punch_apply_date, punch_in_datetime)
+              ELSE (client_employee_id, NULL, NULL) END AS person
+  FROM counted WHERE {_WELL_TIMED}
+),
+cuts AS (
+  SELECT department, a AS t FROM present UNION SELECT department, b FROM present
+  UNION SELECT department, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) FROM present
+),
+pieces AS (SELECT department, t, lead(t) OVER (PARTITION BY department ORDER BY t) AS u FROM cuts),
+at_work AS (
+  SELECT department, t, u, count(DISTINCT person) AS n FROM pieces JOIN present USING (department)
+  WHERE a <= t AND b >= u GROUP BY ALL
+)
+SELECT CASE WHEN department <> '' THEN department[2:] END AS department_name, date_trunc('hour', t) AS hour, max(n) AS peak,
+       sum(n * (epoch_us(u) - epoch_us(t))) / 3.6e9 AS staff_hours
+FROM at_work GROUP BY ALL"""
+
+PUNCH_ROW_ACCOUNTING = f"""{_with(STG_EMPLOYEES_CTE, STG_TIMESHEETS_CTE)},
+fates AS (
+  SELECT source_file, 'unknown_employee' AS fate FROM punch_feed
+  WHERE client_employee_id IS NULL OR client_employee_id NOT IN (SELECT client_employee_id FROM employee_feed WHERE client_employee_id IS NOT NULL)
+  UNION ALL
+  SELECT source_file, 'blank' FROM punch_feed WHERE client_employee_id IN (SELECT client_employee_id FROM employee_feed)
+    AND (coalesce(punch_in_datetime, '') = '' OR coalesce(punch_out_datetime, '') = '' OR coalesce(punch_apply_date, '') = '')
+  UNION ALL SELECT source_file, 'rejected' FROM punch_screened WHERE len(reasons) > 0
+  UNION ALL
+  SELECT source_file, 'unreadable' FROM punch_typed
+  WHERE punch_apply_date IS NULL OR punch_in_datetime IS NULL OR punch_out_datetime IS NULL
+  UNION ALL
+  SELECT source_file, CASE
+    WHEN rn > 1 THEN 'superseded'
+    WHEN client_employee_id NOT IN (SELECT client_employee_id FROM stg_employees) THEN 'employee_rejected'
+    WHEN punch_apply_date NOT BETWEEN DATE '2025-01-01' AND DATE '2026-12-31' THEN 'outside_calendar'
+    ELSE 'counted' END
+  FROM punch_ranked
+)
+SELECT source_file, fate, count(*) AS raw_rows FROM fates GROUP BY ALL"""

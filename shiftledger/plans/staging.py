@@ -9,7 +9,10 @@ then the greatest file name, then the greatest raw values column by column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import cleanse as C
@@ -106,12 +109,13 @@ def known_employee_punches(raw_punches: DataFrame, raw_employees: DataFrame) ->
     return raw_punches.join(ids, "client_employee_id", "left_semi")
 
 
+def lacks_required_text() -> Column:
+    """Whether a raw punch has no work date, punch-in or punch-out."""
+    return reduce(or_, [C.is_blank(c) for c in _REQUIRED_PUNCH_TEXT])
+
+
 def _drop_blank_punches(df: DataFrame) -> DataFrame:
-    cond = None
-    for c in _REQUIRED_PUNCH_TEXT:
-        term = ~C.is_blank(c)
-        cond = term if cond is None else cond & term
-    return df.filter(cond)
+    return df.filter(~lacks_required_text())
 
 
 _PUNCH_PARSERS = {
@@ -213,21 +217,24 @@ def rejects_from_flagged(flagged: DataFrame) -> DataFrame:
         C.first_failure(F.col("_reasons"), raw_of).alias("raw_value"))
 
 
-def dedupe_punches(typed: DataFrame) -> DataFrame:
-    """Keep the latest accepted row per punch key.
+def ranked_punches(typed: DataFrame) -> DataFrame:
+    """Number the copies of each punch as ``_rank``; the accepted copy with rank 1 is the one to keep.
 
     Excluded rows rank after every accepted row of their key, so a key whose
-    best row is excluded has no accepted row at all; the filter after the
-    window drops them together with the duplicates.
+    best row is excluded has no accepted row at all.
     """
     raw_cols = [f"_raw_{c}" for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
     order = [F.col("_excluded").asc()] + greatest_first(["loaded_at", "source_file"] + raw_cols)
     # Accepted rows have a work date exactly as written, so the raw text stands
     # in for the typed date in the key (and matches the input partitioning).
     key = ["client_employee_id", "_raw_apply_date", "punch_in_datetime"]
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return (typed.withColumn("_rank", rank)
-            .filter((F.col("_rank") == 1) & ~F.col("_excluded"))
+    return typed.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+
+
+def dedupe_punches(typed: DataFrame) -> DataFrame:
+    """Keep the latest accepted row per punch key, without the columns that helped to find it."""
+    raw_cols = [f"_raw_{c}" for c in PUNCH_COLUMNS if c not in PUNCH_KEY]
+    return (ranked_punches(typed).filter((F.col("_rank") == 1) & ~F.col("_excluded"))
             .drop("_rank", "_excluded", "_reasons", "_raw_apply_date", "_raw_punch_in", *raw_cols))
 
 

@@ -24,7 +24,8 @@ CASES = [(getattr(reports, n, None) or getattr(lookups, n, None) or getattr(qual
                    "employee_timesheet_pages", "validate_changes", "edit_statuses", "soft_delete_employees",
                    "create_employees", "patch_employees", "apply_employee_edits", "employee_history",
                    "closed_month_adjustments", "roster_absences", "fact_attendance_fanout_reconcile",
-                   "overtime_hours_by_department", "team_attendance_by_manager"]]
+                   "overtime_hours_by_department", "team_attendance_by_manager",
+                   "double_clocked_periods", "hourly_staffing", "punch_row_accounting"]]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
