@@ -9,7 +9,7 @@ field) differs from an absent field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import cleanse as C
@@ -96,70 +96,88 @@ def _applied(edits: DataFrame, statuses: DataFrame, kind: str) -> DataFrame:
     return edits.join(ok, "change_id", "left_semi")
 
 
-def create_employees(edits: DataFrame, statuses: DataFrame) -> DataFrame:
-    """New dimension rows from applied creates."""
-    c = _applied(edits, statuses, "create")
-    today = F.to_date("changed_at")
-    recent = F.coalesce(F.col("recent_hire_date"), F.col("hire_date"))
-    derived = {
+def _created(change: Column) -> dict[str, Column]:
+    """The row that a create makes, as far as its fields are not NULL."""
+    recent = F.coalesce(change["recent_hire_date"], change["hire_date"])
+    return {
+        **{f: change[f] for f in ["client_employee_id", *PATCHABLE]},
         "recent_hire_date": recent,
-        "tenure": E.tenure_floored(recent, today),
-        "is_rehired": ~F.col("hire_date").eqNullSafe(recent),
+        "tenure": E.tenure_floored(recent, F.to_date(change["changed_at"])),
+        "is_rehired": ~change["hire_date"].eqNullSafe(recent),
         "term_date": F.lit(None),
         "is_active": F.lit(True),
         "is_early_attrition": F.lit(False),
-        "loaded_at": F.col("changed_at"),
         "source_file": F.lit("api"),
     }
-    return c.select(*[derived.get(f.name, F.col(f.name) if f.name in c.columns else F.lit(None))
-                      .cast(f.dataType).alias(f.name) for f in DIM_EMPLOYEES.fields])
+
+
+def _patched(row: Column, change: Column) -> dict[str, Column]:
+    """The fields of a row after a patch; tenure and flags follow only the dates that it sets."""
+    listed = {f: F.coalesce(F.array_contains(change["set_fields"], F.lit(f)), F.lit(False)) for f in PATCHABLE}
+    new = {f: F.when(listed[f], change[f]).otherwise(row[f]) for f in PATCHABLE}
+    start, term = F.coalesce(new["recent_hire_date"], new["hire_date"]), new["term_date"]
+    redo = (listed["term_date"] | listed["recent_hire_date"]) & start.isNotNull()
+    tenure = E.tenure_floored(start, F.coalesce(term, F.to_date(change["changed_at"])))
+    early = F.coalesce(F.datediff(term, start) < E.EARLY_ATTRITION_DAYS, F.lit(False))
+    rehired = new["recent_hire_date"].isNotNull() & ~new["hire_date"].eqNullSafe(new["recent_hire_date"])
+    return {
+        **new,
+        "tenure": F.when(redo, tenure).otherwise(row["tenure"]),
+        "is_early_attrition": F.when(redo, early).otherwise(row["is_early_attrition"]),
+        "is_rehired": F.when(listed["hire_date"] | listed["recent_hire_date"], rehired).otherwise(row["is_rehired"]),
+    }
+
+
+def _deleted(row: Column, change: Column) -> dict[str, Column]:
+    """The fields that a soft delete changes: an open employment ends on the day of the change."""
+    today, recent = F.to_date(change["changed_at"]), row["recent_hire_date"]
+    redo = row["term_date"].isNull() & recent.isNotNull()
+    early = F.datediff(today, recent) < E.EARLY_ATTRITION_DAYS
+    return {
+        "tenure": F.when(redo, E.tenure_floored(recent, today)).otherwise(row["tenure"]),
+        "is_early_attrition": F.when(redo, early).otherwise(row["is_early_attrition"]),
+        "term_date": F.coalesce(row["term_date"], today),
+        "is_active": F.lit(False),
+    }
+
+
+def _dim_row(fields: dict[str, Column], change: Column, row: Column | None = None) -> list[Column]:
+    """Dimension columns from the changed ``fields``, else those of ``row``, loaded at the time of the change."""
+    fields = {**fields, "loaded_at": change["changed_at"]}
+    return [(fields[f.name] if f.name in fields else row[f.name]).cast(f.dataType).alias(f.name) for f in DIM_EMPLOYEES.fields]
+
+
+def row_after(row: Column, change: Column) -> Column:
+    """An employee's dimension row, as a struct, after one applied change of any kind."""
+    kinds = {"create": _dim_row(_created(change), change), "patch": _dim_row(_patched(row, change), change, row)}
+    after = F.struct(*_dim_row(_deleted(row, change), change, row))
+    for kind, fields in kinds.items():
+        after = F.when(change["change_kind"] == kind, F.struct(*fields)).otherwise(after)
+    return after
+
+
+def _met(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each change, as a struct, beside the row of its employee."""
+    rows = dim.select("client_employee_id", F.struct(*DIM_COLUMNS).alias("row"))
+    return rows.join(changes.select("client_employee_id", F.struct(*changes.columns).alias("change")), "client_employee_id")
+
+
+def create_employees(edits: DataFrame, statuses: DataFrame) -> DataFrame:
+    """New dimension rows from applied creates."""
+    c = _applied(edits, statuses, "create").select(F.struct(*edits.columns).alias("change"))
+    return c.select(*_dim_row(_created(F.col("change")), F.col("change")))
 
 
 def patch_employees(edits: DataFrame, statuses: DataFrame, dim: DataFrame) -> DataFrame:
     """Full dimension rows after applying each applied patch."""
-    p = _applied(edits, statuses, "patch").select(
-        "client_employee_id", "changed_at", "set_fields",
-        *[F.col(f).alias(f"_new_{f}") for f in PATCHABLE])
-    j = dim.join(p, "client_employee_id")
-    listed = {f: F.coalesce(F.array_contains("set_fields", F.lit(f)), F.lit(False)) for f in PATCHABLE}
-    for f in PATCHABLE:
-        j = j.withColumn(f, F.when(listed[f], F.col(f"_new_{f}")).otherwise(F.col(f)))
-    today = F.to_date("changed_at")
-    start = F.coalesce(F.col("recent_hire_date"), F.col("hire_date"))
-    term = F.col("term_date")
-    dates_set = listed["term_date"] | listed["recent_hire_date"]
-    tenure = (F.when(dates_set & term.isNotNull() & start.isNotNull(), E.tenure_floored(start, term))
-              .when(dates_set & term.isNull() & start.isNotNull(), E.tenure_floored(start, today))
-              .otherwise(F.col("tenure")))
-    early = (F.when(dates_set & term.isNotNull() & start.isNotNull(),
-                    F.datediff(term, start) < E.EARLY_ATTRITION_DAYS)
-             .when(dates_set & term.isNull() & start.isNotNull(), F.lit(False))
-             .otherwise(F.col("is_early_attrition")))
-    rehire_set = listed["hire_date"] | listed["recent_hire_date"]
-    rehired = (F.when(rehire_set, F.when(F.col("recent_hire_date").isNull(), F.lit(False))
-                      .otherwise(~F.col("hire_date").eqNullSafe(F.col("recent_hire_date"))))
-               .otherwise(F.col("is_rehired")))
-    j = (j.withColumn("tenure", tenure.cast("int")).withColumn("is_early_attrition", early)
-         .withColumn("is_rehired", rehired).withColumn("loaded_at", F.col("changed_at")))
-    return j.select(*[F.col(f.name).cast(f.dataType) for f in DIM_EMPLOYEES.fields])
+    row, change = F.col("row"), F.col("change")
+    return _met(dim, _applied(edits, statuses, "patch")).select(*_dim_row(_patched(row, change), change, row))
 
 
 def soft_delete_employees(edits: DataFrame, statuses: DataFrame, dim: DataFrame) -> DataFrame:
     """Full dimension rows after applying each applied delete."""
-    d = _applied(edits, statuses, "delete").select("client_employee_id", "changed_at")
-    j = dim.join(d, "client_employee_id")
-    open_ = F.col("term_date").isNull()
-    today = F.to_date("changed_at")
-    recent = F.col("recent_hire_date")
-    recompute = open_ & recent.isNotNull()
-    j = (j.withColumn("tenure", F.when(recompute, E.tenure_floored(recent, today)).otherwise(F.col("tenure")))
-         .withColumn("is_early_attrition",
-                     F.when(recompute, F.datediff(today, recent) < E.EARLY_ATTRITION_DAYS)
-                     .otherwise(F.col("is_early_attrition")))
-         .withColumn("term_date", F.when(open_, today).otherwise(F.col("term_date")))
-         .withColumn("is_active", F.lit(False))
-         .withColumn("loaded_at", F.col("changed_at")))
-    return j.select(*[F.col(f.name).cast(f.dataType) for f in DIM_EMPLOYEES.fields])
+    row, change = F.col("row"), F.col("change")
+    return _met(dim, _applied(edits, statuses, "delete")).select(*_dim_row(_deleted(row, change), change, row))
 
 
 def apply_edits(dim: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -171,3 +189,37 @@ def apply_edits(dim: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]
     changed = patched.select("client_employee_id").unionByName(deleted.select("client_employee_id"))
     kept = dim.join(changed, "client_employee_id", "left_anti")
     return kept.unionByName(patched).unionByName(deleted).unionByName(created), statuses
+
+
+def outcomes_in_order(edits: DataFrame, dim: DataFrame) -> DataFrame:
+    """All changes with their ``outcome`` when each meets the dimension as the ones before it left it.
+
+    Deleted employees stay in the dimension, so an employee is there from the first valid create on.
+    That needs one grouped minimum, whatever the number of changes.
+    """
+    place = F.struct("changed_at", "change_id")
+    checked = edits.join(validate_changes(edits).select("change_id", "valid"), "change_id")
+    created = checked.where("valid AND change_kind = 'create'").groupBy("client_employee_id").agg(F.min(place).alias("_created"))
+    known = dim.select("client_employee_id", F.lit(True).alias("_known"))
+    present = F.col("_known").isNotNull() | F.coalesce(F.col("_created") < place, F.lit(False))
+    creates = F.col("change_kind") == "create"
+    outcome = (F.when(~F.col("valid"), "invalid").when(creates & present, "already_there")
+               .when(~creates & ~present, "not_found").otherwise("applied"))
+    return checked.join(created, "client_employee_id", "left").join(known, "client_employee_id", "left") \
+        .select(*edits.columns, outcome.alias("outcome"))
+
+
+def apply_in_order(dim: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dimension after all changes, each applied on top of the one before, and every change's outcome.
+
+    An employee's changes are folded over its row in order; employees without changes are not shuffled
+    with them.
+    """
+    outcomes = outcomes_in_order(edits, dim)
+    place = ["changed_at", "change_id"]
+    change = F.struct(*place, *[c for c in edits.columns if c not in place])
+    changes = outcomes.where("outcome = 'applied'").groupBy("client_employee_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    rows = changes.join(dim.select("client_employee_id", F.struct(*DIM_COLUMNS).alias("row")), "client_employee_id", "left")
+    edited = rows.select(F.aggregate("changes", F.col("row"), row_after).alias("row")).select("row.*")
+    kept = dim.select(*DIM_COLUMNS).join(changes, "client_employee_id", "left_anti")
+    return kept.unionByName(edited), outcomes.select("change_id", "client_employee_id", "change_kind", "changed_at", "outcome")
