@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def anti_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``target`` whose key (null-safely) is not in ``keys_df``."""
+def _join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str], how: str) -> DataFrame:
     k = keys_df.select(*keys).dropDuplicates()
     aliased = k.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
     cond = reduce(lambda a, b: a & b, [target[c].eqNullSafe(aliased[f"_k_{c}"]) for c in keys])
-    return target.join(aliased, cond, "left_anti")
+    return target.join(aliased, cond, how)
+
+
+def anti_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``target`` whose key (null-safely) is not in ``keys_df``."""
+    return _join_keys(target, keys_df, keys, "left_anti")
+
+
+def semi_join_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``target`` whose key (null-safely) is in ``keys_df``."""
+    return _join_keys(target, keys_df, keys, "left_semi")
 
 
 def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,9 +19,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WHOLE = "all"
@@ -113,6 +115,13 @@ class TableStore:
         e = self.entry(name)
         return sorted(e["parts"]) if e else []
 
+    def parts_of_files(self, name: str, files: DataFrame) -> list[str]:
+        """Parts of ``name`` with rows from these source files."""
+        rows = self.read(name).select("source_file", F.col("_metadata.file_path").alias("place"))
+        places = [unquote(urlparse(r.place).path) for r in rows.join(files, "source_file", "left_semi").select("place").distinct().collect()]
+        folders = {k: urlparse(v).path.rstrip("/") for k, v in self.entry(name)["parts"].items()}
+        return sorted(k for k, folder in folders.items() if any(p == folder or p.startswith(f"{folder}/") for p in places))
+
     # -------------------------------------------------------------- writes
 
     def write_parts(self, name: str, df: DataFrame, part_col: str | None = None,
@@ -144,7 +153,8 @@ class TableStore:
         write, or None to move only the cursor), and optionally ``part_col`` (partitioned table), ``replace``
         (the parts that ``df`` fully replaces; default: all parts),
         ``keep_parts`` (True to add parts rather than replace), ``append``
-        (add ``df`` as a new part of an unpartitioned table) and ``cursor``.
+        (add ``df`` as a new part of an unpartitioned table, in place of those
+        that ``replace`` names) and ``cursor``.
         ``before_commit`` is called after all data is written and before the
         commit record (for progress reporting).
         """
@@ -159,7 +169,7 @@ class TableStore:
                 continue
             written = self.write_parts(name, df, change.get("part_col"), append=bool(change.get("append")))
             if change.get("keep_parts") or change.get("append"):
-                parts = {**old, **written}
+                parts = {k: v for k, v in old.items() if k not in change.get("replace", ())} | written
             elif change.get("replace") is not None:
                 dropped = set(change["replace"])
                 parts = {k: v for k, v in old.items() if k not in dropped}
