@@ -12,15 +12,23 @@ of payload, and the size and digest of the payload up to there.  A payload of
 any size passes through a task in pieces of that size, and the row marked
 ``last`` has its full size and digest.  A revisit has one row without payload.
 
+Archives of other writers can be read too, compressed (``.gz``) or not.  Of HTTP
+records the payload is the stored body, of all others (``warcinfo``, ``metadata``)
+the whole block.  ``page_id`` and ``refers_to`` are null for ids that are no page's;
+``record_id`` and ``refers_to_record`` have them as written.  ``intact`` tells whether
+the payload has its declared SHA-1 digest, and is null where none is declared.
+
 Null payloads count as empty.  A null address is left out of the record.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -39,7 +47,7 @@ _ID = "<urn:page:{}>"
 _CHUNKS = pa.schema([
     ("page_id", pa.int64()), ("chunk", pa.int64()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
     ("payload_digest", pa.string()), ("last", pa.bool_()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-    ("intact", pa.bool_())])
+    ("intact", pa.bool_()), ("record_id", pa.string()), ("refers_to_record", pa.string()), ("url", pa.string())])
 
 
 def _base32(digest: bytes) -> str:
@@ -97,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         F.max("page_id").alias("head"), F.count("*").alias("n")).where("n > 1").select("sha1", "head"), "same-payloads")
     planned = keyed.join(same, "sha1", "left").select(
         "page_id", "url", "sha1", F.when(F.col("head") != F.col("page_id"), F.col("head")).alias("refers_to"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("written_at"), "payload")
+        F.lit(f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}").alias("written_at"), "payload")
     return staged(planned.mapInArrow(_write(folder), "path string, records long"), "archives")
 
 
@@ -105,41 +113,68 @@ def _records(stream: io.BufferedReader) -> Iterator[dict[str, str]]:
     """Header fields of each record; the caller reads the block before it goes on."""
     while line := stream.readline():
         if line.strip():
-            fields = {}
+            fields, name = {}, ""
             while (line := stream.readline()).strip():
-                name, _, value = line.decode().partition(":")
-                fields[name.lower()] = value.strip()
+                text = line.decode(errors="replace")
+                if text[0] in " \t":  # a long value goes on in the next line
+                    fields[name] += " " + text.strip()
+                    continue
+                name, _, value = text.partition(":")
+                name = name.strip().lower()
+                fields[name] = value.strip()
             yield fields
 
 
 def _number(record_id: str | None) -> int | None:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">")) if record_id and record_id != _ID.format(None) else None
+    """The page that a record id stands for, if any."""
+    page = re.fullmatch(_ID.format(r"(-?\d+)"), record_id or "")
+    return int(page[1]) if page else None
+
+
+def _declared_sha1(fields: dict[str, str]) -> str | None:
+    """The payload's declared SHA-1 in base32, from either of its usual spellings."""
+    kind, _, value = fields.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return _base32(bytes.fromhex(value)) if re.fullmatch("[0-9A-Fa-f]{40}", value) else value.upper() or None
+
+
+def _pieces(stream: io.BufferedReader, left: int, most: int) -> Iterator[bytes]:
+    """The next ``left`` bytes in pieces of at most ``most``; one empty piece if there are none."""
+    while True:
+        piece = stream.read(min(left, most))
+        if left and not piece:
+            raise EOFError("a record ends early")
+        left -= len(piece)
+        yield piece
+        if not left:
+            return
 
 
 def _chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
     for fields in _records(stream):
-        page, kind = _number(fields["warc-record-id"]), fields["warc-type"]
-        declared = fields["warc-payload-digest"].removeprefix("sha1:")
+        page, kind, declared = _number(fields.get("warc-record-id")), fields.get("warc-type"), _declared_sha1(fields)
+        refers_to = fields.get("warc-refers-to")
+        names = fields.get("warc-record-id"), refers_to, fields.get("warc-target-uri")
         left = int(fields["content-length"])
-        while (line := stream.readline()) != b"\r\n":
-            left -= len(line)
-        left -= 2
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            while left and (line := stream.readline(left)):
+                left -= len(line)
+                if not line.strip():
+                    break
         if kind == "revisit":
-            yield page, 0, None, int(fields["x-payload-length"]), declared, True, kind, _number(fields["warc-refers-to"]), True
+            for _ in _pieces(stream, left, chunk_bytes):
+                pass
+            size = fields.get("x-payload-length")
+            yield page, 0, None, size and int(size), declared, True, kind, _number(refers_to), declared and True, *names
             continue
-        digest, size, number = hashlib.sha1(), 0, 0
-        while True:
-            piece = stream.read(min(left, chunk_bytes))
-            if left and not piece:
-                raise EOFError(f"record of page {page} ends early")
-            left -= len(piece)
+        digest, size = hashlib.sha1(), 0
+        whole = left
+        for number, piece in enumerate(_pieces(stream, left, chunk_bytes)):
             size += len(piece)
             digest.update(piece)
-            so_far = _base32(digest.digest())
-            yield page, number, piece, size, so_far, not left, kind, None, bool(left) or so_far == declared
-            number += 1
-            if not left:
-                break
+            so_far, last = _base32(digest.digest()), size == whole
+            yield page, number, piece, size, so_far, last, kind, None, declared and (not last or so_far == declared), *names
 
 
 def _read(chunk_bytes: int):
@@ -152,7 +187,7 @@ def _read(chunk_bytes: int):
                 system, place = pa.fs.FileSystem.from_uri(path)
                 with system.open_input_stream(place, compression=None) as raw:
                     held, size = [], 0
-                    for row in _chunks(io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 16), chunk_bytes):
+                    for row in _chunks(io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, 1 << 16), chunk_bytes):
                         held.append(row)
                         size += len(row[2] or b"") + 200
                         if size > 8 * CHUNK:
@@ -167,7 +202,7 @@ def _read(chunk_bytes: int):
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK) -> DataFrame:
     """Read WARC files (path) as a table of payload chunks with running size and digest."""
     kinds = ("page_id long, chunk long, payload binary, payload_bytes long, payload_digest string, last boolean, "
-             "record_type string, refers_to long, intact boolean")
+             "record_type string, refers_to long, intact boolean, record_id string, refers_to_record string, url string")
     files = max(1, archives.count())
     return archives.select("path").repartition(files).mapInArrow(_read(chunk_bytes), kinds)
 
