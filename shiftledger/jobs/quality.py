@@ -22,7 +22,7 @@ def quality_checks_dim_employees(spark: SparkSession, root: str) -> DataFrame:
 def quality_checks_fact_attendance(spark: SparkSession, root: str) -> DataFrame:
     """The twenty-two attendance-fact tests, graded."""
     dim = M.materialized(M.dim_employees(spark, root))
-    fact = marts.build_fact_attendance(M.stg_timesheets(spark, root), dim.select("client_employee_id"))
+    fact = M.materialized(marts.build_fact_attendance(M.stg_timesheets(spark, root), dim.select("client_employee_id")))
     return Q.fact_attendance_checks(fact, dim, M.dim_date(spark))
 
 
@@ -31,5 +31,5 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     stg_ts = M.materialized(M.stg_timesheets(spark, root))
     stg_emp = M.materialized(M.stg_employees(spark, root))
     dim = M.materialized(marts.build_dim_employees(stg_emp, M.DEFAULT_AS_OF))
-    fact = marts.build_fact_attendance(stg_ts, dim.select("client_employee_id"))
+    fact = M.materialized(marts.build_fact_attendance(stg_ts, dim.select("client_employee_id")))
     return Q.quality_report(stg_ts, stg_emp, dim, fact, M.dim_date(spark))

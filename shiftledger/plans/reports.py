@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions import calendar as cal
 from shiftledger.functions import cleanse as C
 from shiftledger.functions.wall_clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, elapsed_micros
-from shiftledger.operators.merge import ntz_literal
+from shiftledger.operators.merge import ntz_literal, semi_join_keys
 from shiftledger.plans.marts import in_calendar
 from shiftledger.schemas import EMPLOYEE_COLUMNS, PUNCH_COLUMNS
 
@@ -160,14 +160,15 @@ def punch_sequence_anomalies(stg: DataFrame) -> DataFrame:
 
 
 def pay_code_usage(stg: DataFrame) -> DataFrame:
-    """How often each pay code element appears, on how many punches and employees."""
-    key = ["client_employee_id", "punch_apply_date", "punch_in_datetime"]
-    per_punch = (stg.select(*key, F.explode("pay_code").alias("pay_code"))
-                 .groupBy("pay_code", *key).agg(F.count(F.lit(1)).alias("n")))
-    return per_punch.groupBy("pay_code").agg(
-        F.sum("n").alias("occurrences"),
-        F.count(F.lit(1)).alias("punches"),
-        F.count_distinct("client_employee_id").alias("employees"))
+    """How often each pay code element appears, on how many punches and employees.
+
+    Repeats within a punch are counted in its own list, so only sums per code and employee are shuffled.
+    """
+    per_punch = stg.select("client_employee_id", "pay_code", F.explode(F.array_distinct("pay_code")).alias("code")) \
+        .withColumn("n", F.size(F.filter("pay_code", lambda c: c.eqNullSafe(F.col("code")))))
+    per_employee = per_punch.groupBy("code", "client_employee_id").agg(F.sum("n").alias("n"), F.count("*").alias("punches"))
+    return per_employee.groupBy(F.col("code").alias("pay_code")).agg(
+        F.sum("n").alias("occurrences"), F.sum("punches").alias("punches"), F.count("client_employee_id").alias("employees"))
 
 
 def timesheet_summary_all(stg: DataFrame) -> DataFrame:
@@ -294,16 +295,19 @@ def orphan_punches(punch_feed: DataFrame, employee_feed: DataFrame) -> DataFrame
 
 
 def punch_resend_conflicts(punch_feed: DataFrame) -> DataFrame:
-    """Punches sent more than once, whether copies disagree and which one staging keeps."""
+    """Punches sent more than once, whether copies disagree and which one staging keeps.
+
+    Distinct counts multiply their input, so they see only punches that have copies.
+    """
     key = ["client_employee_id", "punch_apply_date", "punch_in_datetime"]
     others = [c for c in PUNCH_COLUMNS if c not in key]
-    agg = punch_feed.groupBy(*key).agg(
+    repeated = punch_feed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+    agg = semi_join_keys(punch_feed, repeated, key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*others)).alias("versions"),
         F.count_distinct("source_file").alias("files"),
         F.max(F.struct("loaded_at", "source_file")).alias("_kept"))
-    return (agg.filter(F.col("copies") >= 2)
-            .select(*key, "copies", "versions", "files", F.col("_kept.source_file").alias("kept_source_file")))
+    return agg.select(*key, "copies", "versions", "files", F.col("_kept.source_file").alias("kept_source_file"))
 
 
 def department_name_cleanup(employee_feed: DataFrame) -> DataFrame:
