@@ -99,10 +99,10 @@ def stg_timesheets_build(spark: SparkSession, root: str) -> DataFrame:
     quarantined rejects in one commit, and returns the published table.
     """
     store = _new_store(spark, "stg-timesheets")
-    flagged = materialized(staging.flagged_punches(punch_feed(spark, root), employee_ids(spark, root)))
-    staged = staging.dedupe_punches(flagged).withColumn(I.MONTH, I.month_label(F.col("punch_apply_date")))
+    settled = materialized(staging.settled_punches(punch_feed(spark, root), employee_ids(spark, root)))
+    staged = staging.staged_from_settled(settled).withColumn(I.MONTH, I.month_label(F.col("punch_apply_date")))
     store.publish({I.STG_TIMESHEETS: {"df": staged, "part_col": I.MONTH},
-                   I.STG_TIMESHEETS_REJECTS: {"df": staging.rejects_from_flagged(flagged)}})
+                   I.STG_TIMESHEETS_REJECTS: {"df": staging.rejects_from_settled(settled)}})
     return store.read(I.STG_TIMESHEETS)
 
 

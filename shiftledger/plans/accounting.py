@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.plans.marts import in_calendar
-from shiftledger.plans.staging import flagged_punches, lacks_required_text, ranked_punches
+from shiftledger.plans.staging import lacks_required_text, ranked_punches
 
 
 def punch_row_accounting(raw_punches: DataFrame, raw_employees: DataFrame, dim_employees: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def punch_row_accounting(raw_punches: DataFrame, raw_employees: DataFrame, dim_e
         .agg(F.count("*").alias("n")).join(known, "client_employee_id", "left") \
         .select("source_file", "n", F.when(F.col("known").isNull(), "unknown_employee").when(F.col("blank"), "blank").alias("fate"))
 
-    staged = ranked_punches(flagged_punches(raw_punches, raw_employees))
+    staged = ranked_punches(raw_punches, raw_employees)
     fate = (F.when(F.size("_reasons") > 0, "rejected").when(F.col("_excluded"), "unreadable")
             .when(F.col("_rank") > 1, "superseded").when(in_calendar(F.col("punch_apply_date")), "counted")
             .otherwise("outside_calendar"))

@@ -69,8 +69,8 @@ def model_changes(store: TableStore, employees: Replacement, punches: Replacemen
         corrected.join(turned, ID, "left_semi").select(*RAW_DAY)).dropDuplicates())
     raw_punches = materialized(semi_join_keys(corrected, raw_days, RAW_DAY))
     known = employees.corrected().select(*ID).dropDuplicates()
-    flagged = materialized(staging.flagged_punches(raw_punches, known))
-    staged_punches = materialized(staging.dedupe_punches(flagged))
+    settled = materialized(staging.settled_punches(raw_punches, known))
+    staged_punches = staging.staged_from_settled(settled)
     # The work date of a staged punch is written as it is typed, so the typed days cover all staged rows of the raw ones.
     days = checkpointed(raw_days.select(*ID, parse_iso_date("punch_apply_date").alias("punch_apply_date")).where("punch_apply_date IS NOT NULL"))
     months = _part_months(days)
@@ -93,7 +93,7 @@ def model_changes(store: TableStore, employees: Replacement, punches: Replacemen
         I.DIM_EMPLOYEES: {"df": new_dim},
         I.STG_TIMESHEETS: {"df": others(I.STG_TIMESHEETS, days, RAW_DAY, months).unionByName(staged_punches).withColumn(I.MONTH, month),
                            "part_col": I.MONTH, "replace": months},
-        I.STG_TIMESHEETS_REJECTS: {"df": others(I.STG_TIMESHEETS_REJECTS, raw_days, RAW_DAY).unionByName(staging.rejects_from_flagged(flagged))},
+        I.STG_TIMESHEETS_REJECTS: {"df": others(I.STG_TIMESHEETS_REJECTS, raw_days, RAW_DAY).unionByName(staging.rejects_from_settled(settled))},
         I.WAITING_PUNCHES: {"df": others(I.WAITING_PUNCHES, raw_days, RAW_DAY).unionByName(waiting.select(*S.WAITING_PUNCHES.fieldNames()))
                             .withColumn("_since", F.col("since")), "part_col": "_since"},
         I.FACT_ATTENDANCE: {"df": others(I.FACT_ATTENDANCE, fact_days, ["client_employee_id", "date_key"], months).unionByName(fact)

@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, no row-at-a-time Python, dedup limits before the shuffle."""
 
 from shiftledger.jobs import models
+from shiftledger.plans import staging
+from shiftledger.session import materialized
 
 
 def plan(df):
@@ -27,6 +29,15 @@ def test_staging_shuffles_raw_punches_once(spark, small_root):
     assert "RoundRobinPartitioning" not in text
 
 
+def test_punches_are_stored_sorted_out(spark, small_root):
+    """Storing staged punches and rejects takes one shuffle of the raw punches, and none of the typed ones."""
+    settled = staging.settled_punches(models.punch_feed(spark, small_root), models.employee_ids(spark, small_root))
+    assert plan(settled).count("hashpartitioning(client_employee_id#") == 2
+    stored = materialized(settled)
+    assert "Exchange" not in plan(staging.staged_from_settled(stored)) + plan(staging.rejects_from_settled(stored))
+    assert stored.count() == models.stg_timesheets(spark, small_root).count() + models.stg_timesheets_rejects(spark, small_root).count()
+
+
 def test_scan_reads_only_needed_columns(spark, small_root):
     text = plan(models.employee_ids(spark, small_root))
     assert "ReadSchema: struct<client_employee_id:string>" in text
