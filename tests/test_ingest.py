@@ -164,3 +164,11 @@ def test_refresh_keeps_what_it_refuses(spark, store, tmp_path):
     assert [r.reasons for r in store.read(I.STG_TIMESHEETS_REJECTS).collect()] == [["hours_worked"]]
     assert [r.client_employee_id for r in store.read(I.STG_EMPLOYEES_REJECTS).collect()] == ["000002"]
     assert store.read(I.STG_TIMESHEETS).count() == 1
+
+
+def test_appended_metadata_stays_in_few_parts(spark):
+    s = TableStore(spark, new_run_dir(spark, "test-appended"))
+    for i in range(7):
+        s.publish({"ops.log": s.appended("ops.log", spark.range(i, i + 1), most_parts=3)})
+        assert len(s.parts("ops.log")) <= 3
+    assert sorted(r.id for r in s.read("ops.log").collect()) == list(range(7))
