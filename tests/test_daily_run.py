@@ -139,3 +139,12 @@ def test_stream_loads_in_landing_order(spark, store, tmp_path, files_per_batch):
     land(tmp_path, "timesheet_0.csv", PUNCH, 3)
     assert run() == [*want, "timesheet_0.csv"]
     assert store.read(SI.OUTCOMES).count() == 9
+
+
+def test_stream_lists_a_backlog_once(spark, store, tmp_path, monkeypatch):
+    calls, list_files = [], SI.inbox.list_files
+    monkeypatch.setattr(SI.inbox, "list_files", lambda *args: calls.append(args) or list_files(*args))
+    for n in range(3):
+        land(tmp_path, f"timesheet_{n}.csv", PUNCH, n)
+    SI.stream_inbox(spark, store, str(tmp_path), new_run_dir(spark, "test-progress"), 1).awaitTermination()
+    assert len(calls) == 1 and store.read(SI.OUTCOMES).where("status = 'loaded'").count() == 3
