@@ -1,5 +1,7 @@
 """Incremental refreshes end equal to full builds; a repeated refresh changes nothing."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from compare import spark_rows
 from shiftledger.jobs import models as M
 from shiftledger.jobs import refresh as R
 from shiftledger.plans import incremental as I
-from shiftledger.session import new_run_dir
+from shiftledger.session import materialized_within, new_run_dir, shared_dir
 from shiftledger.sources.store import TableStore
 
 
@@ -79,3 +81,11 @@ def test_rebuild_after_reset(spark, small_root):
     warehouse.reset_tables(store)
     I.refresh_models(store, *feeds, "2026-12-31")
     assert sorted(spark_rows(store.read(I.FACT_ATTENDANCE)), key=_key) == sorted(before, key=_key)
+
+
+def test_rows_materialized_within_a_block_leave_no_folder(spark):
+    root = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    with materialized_within(spark.range(5)) as kept:
+        assert kept.count() == 5 and len(set(os.listdir(root)) - before) == 1
+    assert set(os.listdir(root)) == before
