@@ -11,6 +11,9 @@ its own ranges are fetched and sorted, however deep it lies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ MAX_PAGE_SIZE = 100
 # Punches of a day are counted and sorted by parts of this many minutes.
 PART_MINUTES = 10
 
+# Employees are counted and sorted by ranges of up to 2 ** RANGE_BITS ids.
+RANGE_BITS = 10
+
 
 def with_paging(req: DataFrame) -> DataFrame:
     page = F.coalesce(F.col("page"), F.lit(1))
@@ -77,64 +83,78 @@ _EMPLOYEE_TEXTS = ["fullname", "work_email", "client_employee_id", "job_title"]
 
 
 def _employee_asks(requests: DataFrame) -> DataFrame:
-    """Requests with their filters and ``ask``, a text that equal filters share."""
-    filters = F.struct(contains_pattern(F.nullif("department", F.lit(""))).alias("department"),
-                       F.col("is_active").alias("active"),
-                       contains_pattern(F.nullif("search", F.lit(""))).alias("text"))
-    return requests.select("request_id", "_page", "_size", filters.alias("_filters")) \
-        .withColumn("ask", F.to_json("_filters"))
+    """Requests with their filters and ``ask``, a text that equal filters share.
 
+    ``term`` and ``unit`` are the patterns of the search and the department, '' where there is none.
+    """
+    pattern = {name: F.coalesce(contains_pattern(F.nullif(c, F.lit(""))), F.lit("")) for name, c in (("term", "search"), ("unit", "department"))}
+    asked = requests.select("request_id", "_page", "_size", pattern["term"].alias("term"), pattern["unit"].alias("unit"),
+                            F.col("is_active").alias("active"))
+    return materialized(asked.withColumn("ask", F.to_json(F.struct("term", "unit", "active"))))
 
-def _passes(filters) -> object:
-    """Whether an employee passes a struct of filters, of which a NULL one is absent."""
-    found = [text_match(F.col(c), filters["text"]) for c in _EMPLOYEE_TEXTS]
-    return ((filters["department"].isNull() | text_match(F.col("department_name"), filters["department"]))
-            & (filters["active"].isNull() | F.coalesce(F.col("is_active") == filters["active"], F.lit(False)))
-            & (filters["text"].isNull() | found[0] | found[1] | found[2] | found[3]))
 
+def _matches_of(patterns: DataFrame, name: str, rows: DataFrame, key: str, texts: list[str]) -> DataFrame:
+    """Rows with each pattern (column ``name``) that one of their texts matches.
 
-def _employee_matches(asked: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every ask with the employees that pass its filters, and the range of ids that each lies in.
+    A pattern without any text to look for differs from others only in its wildcards.  Such patterns are
+    few, so each row is checked against all of them.
+    """
+    has_text = F.size(pattern_pieces(F.col(name))) > 0
+    found = candidates(rows, key, texts, patterns.where(has_text).select(F.col(name).alias("ask"), F.col(name).alias("pattern")))
+    wild = F.array(*(F.lit(r[0]) for r in patterns.where(~has_text).collect())).cast("array<string>")
+    pairs = rows.join(found.withColumnRenamed("ask", name), key).select(*rows.columns, name) \
+        .unionByName(rows.withColumn(name, F.explode(wild)))
+    return pairs.where(reduce(or_, [text_match(F.col(c), F.col(name)) for c in texts]))
 
-    Asks with a search term find their employees by a piece of the term, those with only a department
-    term by the names it matches.  What is left has no text to look for; such asks differ only in the
-    active flag and in numbers of wildcards, so they are few and each employee is checked against all.
+
+class _EmployeeSearch:
+    """What many employee searches match, worked out once for each term and each department pattern.
+
+    ``people`` has every employee once for each term that they match, and once for no term.  A search is
+    their rows with its term, its departments and its active flag, so counts come from sums over these.
     """
-    cols = dim.select("client_employee_id", "fullname", "department_name", "is_active", "work_email", "job_title")
-    people = materialized(cols.repartitionByRange("client_employee_id").withColumn("_range", F.spark_partition_id()))
-    asks = materialized(asked.select("ask", "_filters").dropDuplicates(["ask"]).withColumn("_by", F.when(
-        F.size(pattern_pieces(F.col("_filters.text"))) > 0, "text").when(
-        F.size(pattern_pieces(F.col("_filters.department"))) > 0, "department").otherwise("none")))
-    by_text, by_department = (asks.where(F.col("_by") == by).select("ask", "_filters", F.col(f"_filters.{by}").alias("pattern"))
-                              for by in ("text", "department"))
-    found = candidates(people, "client_employee_id", _EMPLOYEE_TEXTS, by_text)
-    names = people.select("department_name").where("department_name IS NOT NULL").distinct()
-    named = candidates(names, "department_name", ["department_name"], by_department)
-    others = asks.where("_by = 'none'").select("ask", "_filters")
-    every = F.lit(None).cast(f"array<struct<ask: string, _filters: {others.schema['_filters'].dataType.simpleString()}>>")
-    if rows := others.collect():
-        every = F.array(*(F.struct(F.lit(r.ask).alias("ask"), F.struct(*(
-            F.lit(r._filters[c]).cast(t).alias(c) for c, t in (("department", "string"), ("active", "boolean"), ("text", "string"))))
-            .alias("_filters")) for r in rows))
-    pairs = people.join(found, "client_employee_id").join(by_text.drop("pattern"), "ask") \
-        .unionByName(people.join(named, "department_name").join(by_department.drop("pattern"), "ask")) \
-        .unionByName(people.withColumn("_one", F.explode(every)).select(*people.columns, "_one.ask", "_one._filters"))
-    return pairs.where(_passes(F.col("_filters"))).drop("_filters", "work_email", "job_title")
+
+    def __init__(self, asked: DataFrame, dim: DataFrame):
+        self.asks = asked.select("ask", "term", "unit", "active").distinct()
+        tasks = dim.sparkSession.sparkContext.defaultParallelism
+        in_order = dim.select("client_employee_id", "fullname", "department_name", "is_active", "work_email", "job_title") \
+            .repartitionByRange(tasks, "client_employee_id").sortWithinPartitions("client_employee_id")
+        # Numbers rise with the id, so numbers that share all but the last bits are a range of ids.
+        everyone = materialized(in_order.withColumn("_row", F.monotonically_increasing_id()))
+        terms, units = (asked.select(c).where(F.col(c) != "").distinct() for c in ("term", "unit"))
+        self.people = materialized(_matches_of(terms, "term", everyone, "_row", _EMPLOYEE_TEXTS)
+                                   .unionByName(everyone.withColumn("term", F.lit("")))
+                                   .withColumn("_range", F.shiftright("_row", RANGE_BITS)).drop("_row", "work_email", "job_title"))
+        names = everyone.select("department_name").where("department_name IS NOT NULL").distinct()
+        self.departments = materialized(_matches_of(units, "unit", names, "department_name", ["department_name"]))
+
+    def of(self, searches: DataFrame, people: DataFrame, on: list[str]) -> DataFrame:
+        """Join ``searches`` (term, unit, active, ``on``) with the rows that they match."""
+        by_department = searches.where("unit != ''").join(self.departments, "unit").join(people, ["term", "department_name", *on])
+        others = searches.where("unit = ''").join(people, ["term", *on])
+        return by_department.unionByName(others).where("active IS NULL OR active = is_active")
+
+    def counts(self, ranges: list[str]) -> DataFrame:
+        """Matches of each ask as ``n``, also by range if ``ranges`` names it."""
+        cells = self.people.groupBy("term", "department_name", "is_active", *ranges).agg(F.count(F.lit(1)).alias("n"))
+        return self.of(self.asks, cells, []).groupBy("ask", *ranges).agg(F.sum("n").alias("n"))
 
 
 def list_employees_pages(req: DataFrame, dim: DataFrame) -> DataFrame:
+    """The page of each search; equal pages of equal searches are fetched once."""
     asked = _employee_asks(valid_requests(req, "list_employees"))
-    matches = materialized(_employee_matches(asked, dim))
-    counts = with_rows_before(matches.groupBy("ask", "_range").agg(F.count(F.lit(1)).alias("n")), ["ask"], [F.col("_range")])
-    needed = holding_page(asked.drop("_filters").join(counts, "ask"))
-    page = page_rows(matches.join(needed, ["ask", "_range"]), ["request_id", "_range"], [F.col("client_employee_id")])
-    return page.select("request_id", "position", "client_employee_id", "fullname",
-                       "department_name", "is_active")
+    search = _EmployeeSearch(asked, dim)
+    counts = with_rows_before(search.counts(["_range"]), ["ask"], [F.col("_range")])
+    page = ["ask", "_page", "_size"]
+    needed = holding_page(asked.select(*page, "term", "unit", "active").distinct().join(counts, "ask"))
+    rows = page_rows(search.of(needed, search.people, ["_range"]), [*page, "_range"], [F.col("client_employee_id")])
+    return rows.join(asked.select("request_id", *page), page).select(
+        "request_id", "position", "client_employee_id", "fullname", "department_name", "is_active")
 
 
 def list_employees_totals(req: DataFrame, dim: DataFrame) -> DataFrame:
     asked = _employee_asks(valid_requests(req, "list_employees"))
-    counts = _employee_matches(asked, dim).groupBy("ask").agg(F.count(F.lit(1)).alias("total"))
+    counts = _EmployeeSearch(asked, dim).counts([]).withColumnRenamed("n", "total")
     out = asked.join(counts, "ask", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     pages = F.when(total == 0, F.lit(0)).otherwise(F.ceil(total / F.col("_size"))).cast("long")

@@ -71,6 +71,21 @@ def test_searches(spark, dim):
         assert not re.search("NestedLoop|Cartesian", df._jdf.queryExecution().toString())
 
 
+def crowd(spark, n):
+    """Made-up employees, all alike but for the department."""
+    return spark.range(n).selectExpr("lpad(id, 6, '0') AS client_employee_id", "'Ann Lee' AS fullname", "concat('Ward ', id % 50) AS department_name",
+                                     "true AS is_active", "CAST(NULL AS STRING) AS work_email", "'Nurse' AS job_title")
+
+
+def test_a_page_is_cut_from_a_small_range_of_employees(spark):
+    req = spark.createDataFrame([request(1, page=30, page_size=100)], REQUESTS)
+    dim = crowd(spark, 5000)
+    search = L._EmployeeSearch(L._employee_asks(L.with_paging(req)), dim)
+    assert search.people.groupBy("term", "_range").count().agg({"count": "max"}).first()[0] <= 1024
+    page = [(r.position, r.client_employee_id) for r in L.list_employees_pages(req, dim).orderBy("position").collect()]
+    assert page == [(k, f"{k - 1:06d}") for k in range(2901, 3001)]
+
+
 def test_deep_pages_of_one_busy_day(spark):
     rng = random.Random(4)
     starts = sorted({rng.randrange(86_400) for _ in range(400)})
