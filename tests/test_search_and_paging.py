@@ -86,6 +86,15 @@ def test_a_page_is_cut_from_a_small_range_of_employees(spark):
     assert page == [(k, f"{k - 1:06d}") for k in range(2901, 3001)]
 
 
+def test_employees_are_matched_once_for_a_term_whatever_the_departments(spark):
+    req = spark.createDataFrame([request(k, search="nurse", department=f"ward {k}") for k in range(50)], REQUESTS)
+    dim = crowd(spark, 200)
+    search = L._EmployeeSearch(L._employee_asks(L.with_paging(req)), dim)
+    assert search.people.count() == 2 * 200
+    assert {r.request_id: r.total for r in L.list_employees_totals(req, dim).collect()} == {
+        k: 44 if 1 <= k <= 4 else 4 for k in range(50)}
+
+
 def test_deep_pages_of_one_busy_day(spark):
     rng = random.Random(4)
     starts = sorted({rng.randrange(86_400) for _ in range(400)})
