@@ -14,6 +14,7 @@ from shiftledger.plans import incremental as I
 from shiftledger.plans import ingest as P
 from shiftledger.schemas import BRONZE_EMPLOYEES, BRONZE_TIMESHEETS, PROCESSED_FILES, PUNCH_COLUMNS
 from shiftledger.session import new_run_dir
+from shiftledger.sources.inbox import tokenize
 from shiftledger.sources.store import TableStore
 
 TS_HEADER = "|".join(PUNCH_COLUMNS)
@@ -172,3 +173,18 @@ def test_appended_metadata_stays_in_few_parts(spark):
         s.publish({"ops.log": s.appended("ops.log", spark.range(i, i + 1), most_parts=3)})
         assert len(s.parts("ops.log")) <= 3
     assert sorted(r.id for r in s.read("ops.log").collect()) == list(range(7))
+
+
+def test_line_breaks_and_late_bad_bytes_in_files_of_many_pieces(spark):
+    # Made-up files, longer than one piece of reading; the second one is corrupted on purpose at its end.
+    rows = ["k,v"] + [f'{k},"a\r\nb é|"' for k in range(9000)]
+    good = "\r\n".join(rows).encode()
+    files = spark.createDataFrame([("good", good), ("bad", good + b"\xff"), ("none", None)], "path string, content binary")
+    tokens = tokenize(files)
+    # Files leave their Arrow batch one at a time; as pandas rows, all of them would be copied at once.
+    assert "MapInArrow" in tokens._jdf.queryExecution().toString()
+    found = {}
+    for r in tokens.collect():
+        found.setdefault(r.path, []).append((r.kind, r.fields))
+    assert found["good"] == [("header", ["k", "v"])] + [("record", [str(k), "a\r\nb é|"]) for k in range(9000)]
+    assert found["bad"] == [("invalid", ["not UTF-8"])] and found["none"] == [("empty", None)]
