@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from shiftledger.jobs import models as M
 from shiftledger.plans import incremental as I
+from shiftledger.plans.ingest import TIMESHEETS
 from shiftledger.session import new_run_dir
 from shiftledger.sources.store import TableStore
 from shiftledger.streaming.attendance import stream_attendance
@@ -39,3 +40,14 @@ def test_tied_and_late_files_lose_no_punch(spark, small_root):
     assert len(partial) < len(whole)
     assert run(progress) == whole
     assert run(new_run_dir(spark, "progress")) == whole
+
+
+def test_many_small_files_come_in_one_batch(spark, small_root):
+    folders = [new_run_dir(spark, "landing") for _ in range(2)]
+    emp, pun = M.employee_feed(spark, small_root), M.punch_feed(spark, small_root)
+    emp.repartition(20).write.parquet(folders[0])
+    pun.coalesce(1).write.parquet(folders[1])
+    store = TableStore(spark, new_run_dir(spark, "stream"))
+    stream_attendance(spark, store, *folders, new_run_dir(spark, "progress"), "2026-12-31").awaitTermination()
+    assert store.cursor(TIMESHEETS)["epoch"] == 0
+    assert store.read(I.FACT_ATTENDANCE).count() == M.attendance_from_raw(emp, pun).count()
