@@ -99,10 +99,9 @@ def stg_timesheets_build(spark: SparkSession, root: str) -> DataFrame:
     quarantined rejects in one commit, and returns the published table.
     """
     store = _new_store(spark, "stg-timesheets")
-    settled = materialized(staging.settled_punches(punch_feed(spark, root), employee_ids(spark, root)))
-    staged = staging.staged_from_settled(settled).withColumn(I.MONTH, I.month_label(F.col("punch_apply_date")))
-    store.publish({I.STG_TIMESHEETS: {"df": staged, "part_col": I.MONTH},
-                   I.STG_TIMESHEETS_REJECTS: {"df": staging.rejects_from_settled(settled)}})
+    staged, rejects = I.first_staged_punches(
+        store, staging.settled_punches(punch_feed(spark, root), employee_ids(spark, root)))
+    store.publish({I.STG_TIMESHEETS: staged, I.STG_TIMESHEETS_REJECTS: {"df": rejects}})
     return store.read(I.STG_TIMESHEETS)
 
 

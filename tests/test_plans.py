@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, no row-at-a-time Python, dedup limits before the shuffle."""
 
+from pyspark.sql import functions as F
+
 from shiftledger.jobs import models
 from shiftledger.plans import staging
 from shiftledger.session import materialized
@@ -41,3 +43,9 @@ def test_punches_are_stored_sorted_out(spark, small_root):
 def test_scan_reads_only_needed_columns(spark, small_root):
     text = plan(models.employee_ids(spark, small_root))
     assert "ReadSchema: struct<client_employee_id:string>" in text
+
+
+def test_staging_tasks_follow_the_number_of_punches(spark, small_root, monkeypatch):
+    monkeypatch.setattr(staging, "PUNCHES_PER_TASK", 100, raising=False)
+    held = models.stg_timesheets(spark, small_root).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held < 400
