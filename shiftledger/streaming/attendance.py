@@ -5,8 +5,8 @@ column per feed, so each micro-batch carries whatever employee and timesheet
 rows arrived together.  A micro-batch first appends its rows to the raw tables
 in one atomic commit that records the stream and the batch number (a replayed
 batch is not appended twice), then refreshes every model from its own rows.
-They are read back from the raw tables: a streaming batch's own plan would read
-its files again for every model, without adaptive execution or known sizes.
+They are read back from the raw tables, since every use of a streaming batch
+works it out again from its files.
 Files may tie in load time or arrive out of order: punches that came before
 their employee are picked up when the employee arrives, the later copy of a
 punch stays, and whole employee-days are recomputed, so the final fact equals
