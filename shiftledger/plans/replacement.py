@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shiftledger import schemas as S
 from shiftledger.functions import calendar as cal
 from shiftledger.functions.cleanse import parse_iso_date
-from shiftledger.operators.merge import anti_join_keys, semi_join_keys
+from shiftledger.operators.merge import anti_join_few, anti_join_keys, semi_join_few, semi_join_keys
 from shiftledger.plans import incremental as I
 from shiftledger.plans import marts, staging
 from shiftledger.session import checkpointed, materialized
@@ -67,7 +67,7 @@ def model_changes(store: TableStore, employees: Replacement, punches: Replacemen
     corrected = punches.corrected()
     raw_days = checkpointed(punches.touched(RAW_DAY).unionByName(
         corrected.join(turned, ID, "left_semi").select(*RAW_DAY)).dropDuplicates())
-    raw_punches = materialized(semi_join_keys(corrected, raw_days, RAW_DAY))
+    raw_punches = materialized(semi_join_few(corrected, raw_days, RAW_DAY))
     known = employees.corrected().select(*ID).dropDuplicates()
     settled = materialized(staging.settled_punches(raw_punches, known))
     staged_punches = staging.staged_from_settled(settled)
@@ -83,7 +83,7 @@ def model_changes(store: TableStore, employees: Replacement, punches: Replacemen
     waiting = raw_punches.where("client_employee_id IS NOT NULL").join(known, ID, "left_anti").withColumn("since", F.lit(uuid.uuid4().hex))
 
     def others(name: str, keys: DataFrame, key: list[str], parts: list[str] | None = None) -> DataFrame:
-        return anti_join_keys(store.read(name, parts=parts), keys, key)
+        return (anti_join_keys if parts is None else anti_join_few)(store.read(name, parts=parts), keys, key)
 
     month = I.month_label(F.col("punch_apply_date"))
     fact_month = I.month_label(cal.date_from_key(F.col("date_key")))

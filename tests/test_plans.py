@@ -1,7 +1,10 @@
 """Plan shape: filters reach the scan, no row-at-a-time Python, dedup limits before the shuffle."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from rows import punches
 from shiftledger.jobs import models
 from shiftledger.plans import staging
 from shiftledger.session import materialized
@@ -40,6 +43,20 @@ def test_punches_are_stored_sorted_out(spark, small_root):
     assert stored.count() == models.stg_timesheets(spark, small_root).count() + models.stg_timesheets_rejects(spark, small_root).count()
 
 
+def test_punches_are_shuffled_with_their_texts_as_one(spark, small_root):
+    text = models.stg_timesheets(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Project \[client_employee_id#\d+, punch_apply_date#\d+, loaded_at#\d+, concat_ws\(", text)
+
+
+def test_joined_texts_come_back_exactly(spark):
+    """Texts made up of the very marks that joined texts are written with, beside NULL and empty ones."""
+    texts = ["", None, "\x1e", "\x1f", "\x1en", "\x1ee", "\x1em\x1f", "\x1f\x1e\x1e", "a|b\n\r,\"é"]
+    rows = [{"client_employee_id": str(i), "pay_code": a, "home_department_name": b, "source_file": c or "f"}
+            for i, (a, b, c) in enumerate((a, b, c) for a in texts for b in texts for c in texts)]
+    raw = punches(spark, *rows)
+    assert sorted(map(repr, staging._partitioned_by_day(raw, 3).collect())) == sorted(map(repr, raw.collect()))
+
+
 def test_scan_reads_only_needed_columns(spark, small_root):
     text = plan(models.employee_ids(spark, small_root))
     assert "ReadSchema: struct<client_employee_id:string>" in text

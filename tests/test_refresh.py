@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from shiftledger.jobs import models as M
 from shiftledger.jobs import refresh as R
+from shiftledger.operators import merge
 from shiftledger.plans import incremental as I
 from shiftledger.session import materialized_within, new_run_dir, shared_dir
 from shiftledger.sources.store import TableStore
@@ -83,6 +84,15 @@ def test_rebuild_after_reset(spark, small_root):
     assert sorted(spark_rows(store.read(I.FACT_ATTENDANCE)), key=_key) == sorted(before, key=_key)
 
 
+def test_joins_of_large_tables_shuffle_only_likely_rows(spark):
+    large = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).cast("int").alias("a"), F.col("id").cast("string").alias("b"))
+    keys = spark.createDataFrame([(None, "0"), (7, "7"), (7, "7"), (8, "9"), (-1, "1")], "a long, b string")
+    kept, gone = merge.semi_join_few(large, keys, ["a", "b"]), merge.anti_join_few(large, keys, ["a", "b"])
+    assert sorted(map(str, kept.collect())) == ["Row(a=7, b='7')", "Row(a=None, b='0')"]
+    assert gone.count() == 19_998 and gone.distinct().count() == 19_998 and gone.where("b IN ('0', '7')").isEmpty()
+    assert merge._with_likely(large, keys, ["a", "b"]).where("_likely").count() < 10
+
+
 def test_rows_materialized_within_a_block_leave_no_folder(spark):
     root = shared_dir(spark).removeprefix("file:")
     before = set(os.listdir(root))
