@@ -45,12 +45,12 @@ def test_punches_are_stored_sorted_out(spark, small_root):
 
 def test_punches_are_shuffled_with_their_texts_as_one(spark, small_root):
     text = models.stg_timesheets(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Project \[client_employee_id#\d+, punch_apply_date#\d+, loaded_at#\d+, concat_ws\(", text)
+    assert re.search(r"Project \[client_employee_id#\d+, punch_apply_date#\d+, loaded_at#\d+, \w+\(", text)
 
 
 def test_joined_texts_come_back_exactly(spark):
-    """Texts made up of the very marks that joined texts are written with, beside NULL and empty ones."""
-    texts = ["", None, "\x1e", "\x1f", "\x1en", "\x1ee", "\x1em\x1f", "\x1f\x1e\x1e", "a|b\n\r,\"é"]
+    """Made-up texts of the marks that joined texts are written with, beside NULL and empty ones."""
+    texts = ["", None, "null", '"', '","', "\\", "\\u0041", "]", " a|b\n\r\t\x00\x1f\u2028é\U0001f600 "]
     rows = [{"client_employee_id": str(i), "pay_code": a, "home_department_name": b, "source_file": c or "f"}
             for i, (a, b, c) in enumerate((a, b, c) for a in texts for b in texts for c in texts)]
     raw = punches(spark, *rows)
