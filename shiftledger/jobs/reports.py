@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.jobs import models as M
-from shiftledger.plans import accounting, adjustments, history, marts, payroll, presence, reconcile, roster
+from shiftledger.plans import accounting, adjustments, history, marts, payroll, presence, reconcile, roster, staging
 from shiftledger.plans import reports as R
 from shiftledger.sources.tables import PUNCH_FEED, SHIFT_ROSTER, read_table
 
@@ -229,7 +229,7 @@ def team_attendance_by_manager(spark: SparkSession, root: str) -> DataFrame:
 
 def double_clocked_periods(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which an employee was clocked in more than once, so that payroll pays them once."""
-    return presence.double_clocked_periods(M.stg_timesheets(spark, root))
+    return presence.double_clocked_periods(M.stg_timesheets(spark, root), staging.tasks_for(M.punch_feed(spark, root)))
 
 
 def hourly_staffing(spark: SparkSession, root: str) -> DataFrame:

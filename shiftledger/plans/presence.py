@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.wall_clock import MICROS_PER_HOUR, micros
 from shiftledger.plans.reports import AGENCY_BADGE
+from shiftledger.session import materialized
 
 # Longer punches are faults of the clock.
 LONGEST_PUNCH = 24 * MICROS_PER_HOUR
@@ -48,16 +49,22 @@ def _wall_time(at: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, F.lit(0), seconds)
 
 
-def double_clocked_periods(punches: DataFrame) -> DataFrame:
+def _spread(punches: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Punches hash-partitioned on ``keys`` over ``tasks``, if given; the sorts by more columns that follow reuse that."""
+    return punches.repartition(tasks, *keys) if tasks else punches
+
+
+def double_clocked_periods(punches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Periods in which an employee has two or more punches open, with the time clocked beyond once.
 
     The shared agency badge is left out: its punches are different people's.  Periods meet their punches
     again by employee and chain of overlapping punches, so nobody's whole history is compared with itself.
+    Both sides come from punches stored once, and ``tasks`` keeps the memory of a task the same however many punches there are.
     """
     keys = ["client_employee_id", "chain"]
-    own = _timed(punches.where(F.col("client_employee_id") != AGENCY_BADGE)) \
-        .select("client_employee_id", "department_name", "from", "to")
-    chained = _chained(own, ["client_employee_id"])
+    own = materialized(_timed(punches.where(F.col("client_employee_id") != AGENCY_BADGE))
+                       .select("client_employee_id", "department_name", "from", "to"))
+    chained = _chained(_spread(own, tasks, "client_employee_id"), ["client_employee_id"])
     in_order = Window.partitionBy(*keys).orderBy("at")
     doubled = F.col("open") >= 2
     begins = doubled & (F.coalesce(F.lag("open").over(in_order), F.lit(0)) < 2)
@@ -73,17 +80,17 @@ def double_clocked_periods(punches: DataFrame) -> DataFrame:
         "punches", "departments", (F.col("beyond_once") / MICROS_PER_HOUR).alias("double_hours"))
 
 
-def hourly_staffing(punches: DataFrame) -> DataFrame:
+def hourly_staffing(punches: DataFrame, tasks: int | None = None) -> DataFrame:
     """People at work per department and clock hour: the most at one moment, and their hours together.
 
     Overlapping punches of an employee in a department are one presence.  Each punch of the shared agency
-    badge is a person, which also spreads the badge's many punches over all tasks.
+    badge is a person, which also spreads the badge's many punches over all ``tasks``.
     """
     shared = F.col("client_employee_id") == AGENCY_BADGE
     person = {"badge_date": F.when(shared, F.col("punch_apply_date")), "badge_time": F.when(shared, F.col("punch_in_datetime"))}
     keys = ["department_name", "client_employee_id", *person]
     people = _timed(punches).withColumns(person).select(*keys, "from", "to")
-    present = _chained(people, keys).groupBy(*keys, "chain").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    present = _chained(_spread(people, tasks, *keys), keys).groupBy(*keys, "chain").agg(F.min("from").alias("from"), F.max("to").alias("to"))
 
     def hour_of(at: Column) -> Column:
         return F.floor(at / MICROS_PER_HOUR)

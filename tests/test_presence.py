@@ -38,6 +38,14 @@ def test_people_at_work_by_the_hour(spark):
     assert got == {("Ward", 3, 23): (3, 3600 + 900 + 899), ("Ward", 4, 0): (1, 3600), (None, 3, 8): (1, 0.5)}
 
 
+def test_presence_is_worked_out_in_the_given_number_of_tasks(spark):
+    staged = _staged(spark, punch(), punch(start="09:00:00"))
+    for report in (double_clocked_periods, hourly_staffing):
+        made = report(staged, tasks=5)
+        assert "5), REPARTITION_BY_NUM" in made._jdf.queryExecution().executedPlan().toString()
+        assert made.exceptAll(report(staged)).isEmpty() and not made.isEmpty()
+
+
 def test_every_raw_row_has_one_fate(spark):
     people = employees(spark, {}, {"client_employee_id": "2", "dob": "unknown"})
     raw = punches(
