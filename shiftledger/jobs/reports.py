@@ -234,7 +234,7 @@ def double_clocked_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_staffing(spark: SparkSession, root: str) -> DataFrame:
     """People at work per department and clock hour, at the peak and on average."""
-    return presence.hourly_staffing(_counted_punches(spark, root))
+    return presence.hourly_staffing(_counted_punches(spark, root), staging.tasks_for(M.punch_feed(spark, root)))
 
 
 def punch_row_accounting(spark: SparkSession, root: str) -> DataFrame:
